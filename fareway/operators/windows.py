@@ -60,12 +60,13 @@ def previous_in_key(df: DataFrame, key: str, ts: str, bucket: Column,
     rows = df.withColumn(b, bucket)
     edges = (rows.groupBy(key, b).agg(F.max(ts).alias("_bucket_last"))
              .withColumn("_carry", F.lag("_bucket_last").over(Window.partitionBy(key).orderBy(b)))
-             .select(key, b, "_carry"))
+             .select(F.col(key).alias("_edge_key"), F.col(b).alias("_edge_bucket"), "_carry"))
     w = Window.partitionBy(key, b).orderBy(ts)
     within = rows.withColumn(name, F.lag(ts).over(w))
-    joined = within.join(lookup_side(edges), [key, b], "left")
+    on = F.col(key).eqNullSafe(F.col("_edge_key")) & (F.col(b) == F.col("_edge_bucket"))
+    joined = within.join(lookup_side(edges), on, "left")
     return (joined.withColumn(name, F.coalesce(F.col(name), F.col("_carry")))
-            .drop(b, "_carry"))
+            .drop(b, "_carry", "_edge_key", "_edge_bucket"))
 
 
 def win_running_sum(df: DataFrame, col: str, partition: Sequence, order: Sequence[Column],
