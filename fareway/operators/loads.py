@@ -21,7 +21,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fareway.operators.relational import lookup_side
 
 _VERSION_PREFIX = "v"
 
@@ -190,7 +189,7 @@ def load_delete_insert(df: DataFrame, target: VersionedTable, key: str,
     current = target.read(schema or df.schema)
     batch = df.select(*current.columns)
     keys = batch.select(key).distinct()
-    kept = current.join(lookup_side(keys), key, "left_anti")
+    kept = current.join(keys, key, "left_anti")
     target.replace(kept.unionByName(batch))
 
 

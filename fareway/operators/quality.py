@@ -16,7 +16,6 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fareway.operators.relational import lookup_side
 
 RESULT_SCHEMA = "check_name string, column_name string, violations bigint, passed boolean"
 
@@ -105,7 +104,7 @@ def check_suite(df: DataFrame, checks: Sequence[Check]) -> DataFrame:
         elif c.parent is not None:
             keys = c.parent.select(F.col(c.parent_field).alias("_k")).distinct()
             dup = (df.filter(F.col(c.column).isNotNull())
-                   .join(lookup_side(keys), F.col(c.column) == F.col("_k"), "left_anti")
+                   .join(keys, F.col(c.column) == F.col("_k"), "left_anti")
                    .agg(F.count(F.lit(1)).alias("violations")))
         else:
             continue

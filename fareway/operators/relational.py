@@ -122,7 +122,14 @@ def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> bool:
 
 
 def lookup_side(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark a lookup for broadcast if its size is proven small, else leave it to a shuffle join."""
+    """Mark a stored lookup table for broadcast if its size is proven small, else leave it
+    to a shuffle join.
+
+    Meant for lookups read from storage, where the check reads at most
+    ``max_rows + 1`` rows.  Sides derived by aggregation are joined plainly
+    instead: adaptive execution measures them after their shuffle and
+    broadcasts them then if they turn out small.
+    """
     return F.broadcast(df) if fits_broadcast(df, max_rows) else df
 
 
@@ -205,11 +212,11 @@ def agg_share(df: DataFrame, key: str, count_name: str = "trips",
               share_name: str = "share_pct", scale: int = 2) -> DataFrame:
     """Each group's row count and its percentage of all rows.
 
-    The total is a scalar subquery: Spark computes it once (a partial count per
-    task) and uses it as a constant, with no join and no single-task window.
+    The total is a scalar subquery over the grouped counts (Spark reuses their
+    shuffle), used as a constant: no join and no single-task window.
     """
     grouped = df.groupBy(key).agg(F.count(F.lit(1)).alias(count_name))
-    total = df.agg(F.count(F.lit(1))).scalar()
+    total = grouped.agg(F.sum(count_name)).scalar()
     return grouped.withColumn(share_name,
                               F.round(F.lit(100.0) * F.col(count_name) / total, scale))
 

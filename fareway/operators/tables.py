@@ -25,17 +25,25 @@ def sink_parquet(df: DataFrame, path: str, n_files: int | None = None,
 
 
 def write_partitioned(df: DataFrame, path: str, partition_cols: Sequence[str],
-                      sort_cols: Sequence[str] = (), mode: str = "overwrite") -> None:
-    """Write one folder per partition value, each partition's rows clustered and sorted.
-
-    Rows are shuffled by the partition columns first so that every partition
-    value is written by one task (few, large files instead of tasks x values
-    small ones); within a file rows are sorted by ``sort_cols`` so Parquet
-    row-group statistics let later filters skip blocks.
+                      sort_cols: Sequence[str] = (), mode: str = "overwrite",
+                      spread_cols: Sequence[str] = (), dynamic: bool = False) -> None:
+    """Write one folder per partition value, rows clustered by partition and sorted within files.
+
+    Rows are range-partitioned on (partition columns, sort columns, spread
+    columns): each task writes a contiguous key range, so a partition value
+    lands in few large files, and a value holding a large share of the rows is
+    split across several tasks at sampled boundaries of the remaining columns
+    instead of overloading one.  Within a file rows are sorted by
+    ``sort_cols`` so Parquet row-group statistics let later filters skip
+    blocks.  ``dynamic`` replaces only the partitions present in ``df``.
     """
-    out = df.repartition(*[F.col(c) for c in partition_cols])
+    keys = [*partition_cols, *sort_cols, *spread_cols]
+    out = df.repartitionByRange(*[F.col(c) for c in keys])
     out = out.sortWithinPartitions(*partition_cols, *sort_cols)
-    out.write.mode(mode).partitionBy(*partition_cols).parquet(path)
+    w = out.write.mode(mode)
+    if dynamic:
+        w = w.option("partitionOverwriteMode", "dynamic")
+    w.partitionBy(*partition_cols).parquet(path)
 
 
 def table_partitioned(df: DataFrame, path: str, ts_col: str, grain: str = "day",
@@ -48,7 +56,7 @@ def table_partitioned(df: DataFrame, path: str, ts_col: str, grain: str = "day",
         "month": F.trunc(F.col(ts_col).cast("date"), "month"),
         "year": F.year(F.col(ts_col)),
     }[grain]
-    write_partitioned(df.withColumn(part, expr), path, [part], sort_cols)
+    write_partitioned(df.withColumn(part, expr), path, [part], sort_cols, spread_cols=[ts_col])
     return part
 
 

@@ -14,8 +14,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fareway.operators.relational import lookup_side
-
 
 def win_row_number(df: DataFrame, partition: Sequence, order: Sequence[Column],
                    name: str = "row_number") -> DataFrame:
@@ -54,7 +52,8 @@ def previous_in_key(df: DataFrame, key: str, ts: str, bucket: Column,
     Rows are windowed per (key, bucket) so that a hot key is spread over many
     tasks.  A bucket's first row takes the largest ``ts`` of the key's previous
     non-empty bucket, found from a per-(key, bucket) aggregate that is tiny
-    next to the rows.  ``bucket`` must be monotone in ``ts``.
+    next to the rows (adaptive execution broadcasts it when small).  ``bucket``
+    must be monotone in ``ts``.
     """
     b = "_bucket"
     rows = df.withColumn(b, bucket)
@@ -64,7 +63,7 @@ def previous_in_key(df: DataFrame, key: str, ts: str, bucket: Column,
     w = Window.partitionBy(key, b).orderBy(ts)
     within = rows.withColumn(name, F.lag(ts).over(w))
     on = F.col(key).eqNullSafe(F.col("_edge_key")) & (F.col(b) == F.col("_edge_bucket"))
-    joined = within.join(lookup_side(edges), on, "left")
+    joined = within.join(edges, on, "left")
     return (joined.withColumn(name, F.coalesce(F.col(name), F.col("_carry")))
             .drop(b, "_carry", "_edge_key", "_edge_bucket"))
 
@@ -91,8 +90,9 @@ def win_percentile_cont(df: DataFrame, col: str, p: float, partition: Sequence[s
     hot group never gathers its rows in one place) and joined back on the group.
     """
     per_group = df.groupBy(*partition).agg(F.percentile(col, p).alias(name))
-    return df.join(lookup_side(per_group), list(partition), "left") if partition else \
-        df.withColumn(name, df.agg(F.percentile(col, p)).scalar())
+    if not partition:
+        return df.withColumn(name, df.agg(F.percentile(col, p)).scalar())
+    return df.join(per_group, list(partition), "left")
 
 
 def dedup_latest(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:

@@ -19,6 +19,7 @@ from fareway.functions import scalar as S
 from fareway.operators import loads as L
 from fareway.operators import quality as Q
 from fareway.operators import relational as R
+from fareway.operators.tables import write_partitioned
 from fareway.operators.windows import dedup_latest
 from fareway.session import work_dir
 from fareway.sources.tables import FHV, GREEN, PAYMENTS, YELLOW, read_table
@@ -366,10 +367,10 @@ def reload_files(df: DataFrame, path: str, file_col: str = "source_file") -> Non
     target rows; other files are untouched.
 
     The target is partitioned by file, so this is a dynamic partition overwrite:
-    only the reloaded files' folders are rewritten.
+    only the reloaded files' folders are rewritten.  Range partitioning on
+    (file, pickup time) spreads a large file over several writing tasks.
     """
-    (df.repartition(file_col).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(file_col).parquet(path))
+    write_partitioned(df, path, [file_col], spread_cols=["pickup_datetime"], dynamic=True)
 
 
 def file_reload_delete_insert(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:

@@ -158,7 +158,7 @@ def convert_trip_files_to_parquet(spark: SparkSession, data_dir: str, output: st
     service, year and month (overwriting), and return it read back."""
     path = output or f"{work_dir(spark, 'convert_trip_files')}/trips"
     write_partitioned(typed_trip_files(spark, data_dir), path,
-                      ["service_type", "file_year", "file_month"])
+                      ["service_type", "file_year", "file_month"], spread_cols=["pickup_datetime"])
     return spark.read.parquet(path).select(*CONVERTED_COLUMNS)
 
 
@@ -184,7 +184,7 @@ FROM green_trips
 def write_day_partitioned_trips(spark: SparkSession, data_dir: str, path: str) -> None:
     """All yellow rows partitioned by pickup date, sorted by vendor within each day's files."""
     y = read_table(spark, data_dir, YELLOW).withColumn("pickup_date", F.to_date("tpep_pickup_datetime"))
-    write_partitioned(y, path, ["pickup_date"], ["VendorID"])
+    write_partitioned(y, path, ["pickup_date"], ["VendorID"], spread_cols=["tpep_pickup_datetime"])
 
 
 def partitioned_trip_table(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
