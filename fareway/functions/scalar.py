@@ -42,7 +42,7 @@ def plain_text(c: ColumnOrName, dtype: T.DataType) -> Column:
         return F.date_format(c, "yyyy-MM-dd HH:mm:ss")
     if isinstance(dtype, (T.DoubleType, T.FloatType)):
         dec = c.try_cast("decimal(38,12)").cast("string")
-        trimmed = F.regexp_replace(F.regexp_replace(dec, r"0+$", ""), r"\.$", "")
+        trimmed = F.rtrim(F.rtrim(dec, F.lit("0")), F.lit("."))
         return F.when(dec.isNull() & c.isNotNull(), c.cast("string")).otherwise(trimmed)
     return c.cast("string")
 

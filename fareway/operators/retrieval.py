@@ -49,26 +49,52 @@ def embed_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     return unit.select(id_col, vector_to_array("_unit", "float32").alias("embedding"))
 
 
+def squared_norm_of_tokens(toks: F.Column) -> F.Column:
+    """Sum of squared term counts of a token array, computed in the row (no shuffle).
+
+    The tokens are sorted and runs of equal tokens are folded: each run of
+    length r adds r^2.
+    """
+    init = F.struct(F.lit(None).cast("string").alias("prev"), F.lit(0).cast("bigint").alias("run"),
+                    F.lit(0).cast("bigint").alias("acc"))
+
+    def step(acc, t):
+        same = acc["prev"].eqNullSafe(t)
+        return F.struct(t.alias("prev"),
+                        F.when(same, acc["run"] + 1).otherwise(F.lit(1).cast("bigint")).alias("run"),
+                        F.when(same, acc["acc"]).otherwise(acc["acc"] + acc["run"] * acc["run"]).alias("acc"))
+
+    return F.aggregate(F.array_sort(toks), init, step, lambda acc: acc["acc"] + acc["run"] * acc["run"])
+
+
 def cosine_top_k(questions: DataFrame, docs: DataFrame, k: int = 3,
                  q_id: str = "item_id", q_text: str = "text",
                  d_id: str = "doc_id", d_text: str = "text") -> DataFrame:
     """For each question, the ``k`` documents with the highest cosine similarity of term
     counts (0 when either vector is empty), ties by smaller document id.
 
-    Dot products and norms are integer sums, so equal documents get exactly
-    equal scores.  Questions with fewer than ``k`` documents sharing a term are
-    filled with the smallest-id documents at similarity 0.
+    Plan: the questions' term counts are small and broadcast (after a size
+    check).  Each document is tokenized once; its squared norm is folded inside
+    the row, and its token occurrences are joined to the broadcast question
+    terms, so dot(q, d) = sum over d's tokens of q's count of that token is a
+    partial aggregation by (question, document) -- documents are never
+    shuffled, only their per-question partial sums.  Dot products and norms are
+    integer sums, so equal documents get exactly equal scores.  Questions with
+    fewer than ``k`` documents sharing a term are filled with the smallest-id
+    documents at similarity 0.
     """
     qc = term_counts(questions, q_id, q_text)
-    dc = term_counts(docs, d_id, d_text)
     if not fits_broadcast(qc, BROADCAST_ROW_LIMIT):
         raise ValueError("question term vectors exceed the broadcast limit; split the questions")
     qn = squared_norms(qc, q_id)
-    dn = squared_norms(dc, d_id)
-    dots = (dc.join(F.broadcast(qc.withColumnRenamed("n", "qn_")), "term")
-            .groupBy(q_id, d_id).agg(F.sum(F.col("n") * F.col("qn_")).alias("dot")))
+    # The norm is a column of the document row before the explode, so it is
+    # computed once per document rather than once per token.
+    toks = (docs.select(d_id, tokens(F.col(d_text)).alias("_toks"))
+            .withColumn("d2", squared_norm_of_tokens(F.col("_toks"))))
+    occurrences = toks.select(d_id, "d2", F.explode("_toks").alias("term"))
+    dots = (occurrences.join(F.broadcast(qc.withColumnRenamed("n", "qn_")), "term")
+            .groupBy(q_id, d_id, "d2").agg(F.sum("qn_").alias("dot")))
     scored = (dots.join(F.broadcast(qn.withColumnRenamed("norm2", "q2")), q_id)
-              .join(dn.withColumnRenamed("norm2", "d2"), d_id)
               .select(q_id, d_id, (F.col("dot") / F.sqrt(F.col("q2") * F.col("d2"))).alias("similarity")))
     order = [F.col("similarity").desc(), F.col(d_id).asc()]
     w = Window.partitionBy(q_id).orderBy(*order)

@@ -36,7 +36,12 @@ class Replay:
         self.checkpoint = f"{self.base}/checkpoint"
 
     def feed(self, first: int = 0, last: int | None = None) -> None:
-        stage_topic_replay(self.records, self.topic, self.bounds, first, last)
+        """Stage slices ``first..last``; the records are read once for all slices."""
+        self.records.persist()
+        try:
+            stage_topic_replay(self.records, self.topic, self.bounds, first, last)
+        finally:
+            self.records.unpersist()
 
     def stream(self) -> DataFrame:
         return read_topic_stream(self.spark, self.topic)
