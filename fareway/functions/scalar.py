@@ -154,3 +154,35 @@ def snake_case(name: str) -> str:
     s = _CAMEL.sub(r"\1_\2", s)
     s = re.sub(r"[^0-9a-zA-Z]+", "_", s)
     return re.sub(r"_+", "_", s).strip("_").lower()
+
+
+def safe_divide(a: ColumnOrName, b: ColumnOrName) -> Column:
+    """``a / b``, NULL when ``b`` is zero."""
+    return F.try_divide(_col(a), _col(b))
+
+
+def format_wall_clock(ts: ColumnOrName, pattern: str = "yyyy-MM-dd HH:mm:ss") -> Column:
+    """Timestamp as text in ``pattern``."""
+    return F.date_format(_col(ts), pattern)
+
+
+def base_code_label_py(code: str | None) -> str | None:
+    """Python form of :func:`base_code_label`, for use as a scalar UDF."""
+    if code is None:
+        return None
+    digits = code.strip()[1:]
+    if not digits.isdigit():
+        return None
+    n = int(digits)
+    prefix = "s/" if n % 7 == 0 else "a/" if n % 3 == 0 else "e/"
+    return f"{prefix}{n:03x}"
+
+
+def base_code_label_udf() -> Column:
+    """The base-code label as an Arrow-batched Python UDF (the native expression is faster)."""
+    return F.udf(base_code_label_py, "string", useArrow=True)
+
+
+def register_sql_macro(spark, name: str, args: str, returns: str, body: str) -> None:
+    """A reusable SQL expression: ``CREATE TEMPORARY FUNCTION name(args) RETURNS type RETURN body``."""
+    spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {name}({args}) RETURNS {returns} RETURN {body}")

@@ -113,3 +113,14 @@ def table_describe(spark: SparkSession, database: str | None = None) -> DataFram
 
 def with_columns_in_order(df: DataFrame, columns: Sequence[str | Column]) -> DataFrame:
     return df.select(*columns)
+
+
+def sink_dataset_layout(tables: Mapping[str, DataFrame], root: str, dataset: str,
+                        mode: str = "overwrite") -> dict[str, str]:
+    """Write several named tables as Parquet under ``<root>/<dataset>/<table>``; returns their paths."""
+    paths = {}
+    for name, df in tables.items():
+        path = f"{root.rstrip('/')}/{dataset}/{name}"
+        df.write.mode(mode).parquet(path)
+        paths[name] = path
+    return paths

@@ -5,6 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from fareway import schemas
 from fareway.functions import scalar as S
@@ -145,7 +146,7 @@ def typed_trip_files(spark: SparkSession, data_dir: str) -> DataFrame:
     parts = {}
     for service, table, schema, prefix in (("yellow", YELLOW, schemas.YELLOW_TRIPS, "tpep"),
                                            ("green", GREEN, schemas.GREEN_TRIPS, "lpep")):
-        declared = schema.add("source_file", "string")
+        declared = T.StructType(schema.fields + [T.StructField("source_file", T.StringType())])
         df = spark.read.schema(declared).parquet(table_path(data_dir, table))
         parts[service] = _shared_names(df, prefix)
     both = R.union_with_defaults(parts, tag_col="service_type")

@@ -535,3 +535,57 @@ SELECT 'vendor', v, CASE v WHEN 1 THEN 'Creative Mobile Technologies' WHEN 2 THE
 FROM (SELECT DISTINCT VendorID AS v FROM (SELECT VendorID FROM yellow_trips UNION ALL
       SELECT VendorID FROM green_trips) WHERE VendorID IS NOT NULL)
 """
+
+
+# ------------------------------------------------------------ more rankings
+
+def longest_distance_days(spark: SparkSession, data_dir: str, k: int = 10,
+                          max_distance: float = 100.0) -> DataFrame:
+    """Pickup days ranked by their longest trip distance under ``max_distance`` miles, top ``k``.
+
+    Also reports the overall maximum beside each day.  Ties in distance go to
+    the earlier date.
+    """
+    y = read_table(spark, data_dir, YELLOW).filter(F.col("trip_distance") < max_distance)
+    per_day = y.groupBy(F.to_date("tpep_pickup_datetime").alias("pickup_date")).agg(
+        F.max("trip_distance").alias("max_distance"))
+    top = R.top_k(per_day, [F.col("max_distance").desc(), F.col("pickup_date").asc()], k)
+    overall = y.agg(F.max("trip_distance")).scalar()
+    return top.withColumn("overall_max_distance", overall)
+
+
+LONGEST_DISTANCE_DAYS_SQL = """
+WITH d AS (SELECT CAST(tpep_pickup_datetime AS DATE) AS pickup_date, max(trip_distance) AS max_distance
+           FROM yellow_trips WHERE trip_distance < 100 GROUP BY 1)
+SELECT pickup_date, max_distance,
+       CAST(row_number() OVER (ORDER BY max_distance DESC, pickup_date) AS INTEGER) AS rank,
+       (SELECT max(trip_distance) FROM yellow_trips WHERE trip_distance < 100) AS overall_max_distance
+FROM d ORDER BY rank LIMIT 10
+"""
+
+
+def zone_revenue_ranking_by_day(spark: SparkSession, data_dir: str, day: str = "2022-11-15",
+                                k: int = 10) -> DataFrame:
+    """Pickup zone names ranked by one day's total revenue (yellow and green), top ``k``.
+
+    Zones without trips that day do not appear; equal names from different
+    zones are one group.  Ties by name.
+    """
+    d = F.lit(dt.date.fromisoformat(day))
+    parts = [df.filter(F.to_date("pickup_datetime") == d).select("PULocationID", "total_amount")
+             for df in trips_by_service(spark, data_dir).values()]
+    per_id = parts[0].unionByName(parts[1]).groupBy("PULocationID").agg(F.sum("total_amount").alias("revenue"))
+    zones = read_table(spark, data_dir, ZONES).select(F.col("LocationID").alias("PULocationID"), "Zone")
+    per_name = R.join_broadcast(per_id, zones, "PULocationID").groupBy("Zone").agg(
+        F.sum("revenue").alias("revenue"))
+    return R.top_k(per_name, [F.col("revenue").desc(), F.col("Zone").asc()], k)
+
+
+ZONE_REVENUE_RANKING_BY_DAY_SQL = """
+WITH t AS (SELECT PULocationID, total_amount FROM yellow_trips WHERE CAST(tpep_pickup_datetime AS DATE) = DATE '2022-11-15'
+           UNION ALL
+           SELECT PULocationID, total_amount FROM green_trips WHERE CAST(lpep_pickup_datetime AS DATE) = DATE '2022-11-15'),
+c AS (SELECT z.Zone, sum(total_amount) AS revenue FROM t JOIN taxi_zones z ON t.PULocationID = z.LocationID GROUP BY 1)
+SELECT Zone, revenue, CAST(row_number() OVER (ORDER BY revenue DESC, Zone COLLATE "C") AS INTEGER) AS rank
+FROM c ORDER BY rank LIMIT 10
+"""
