@@ -161,13 +161,14 @@ def _has_duplicate_keys(df: DataFrame, keys: Sequence[str]) -> bool:
 
 
 def load_merge_upsert(df: DataFrame, target: VersionedTable, keys: Sequence[str],
-                      schema: T.StructType | None = None) -> None:
+                      schema: T.StructType | None = None, keys_unique: bool = False) -> None:
     """Update target rows whose keys match the batch and insert the rest.
 
     A batch repeating a key is rejected before anything is written, so the
-    target stays as it was.
+    target stays as it was.  ``keys_unique`` skips that check for batches whose
+    keys are unique by construction (a streaming aggregate's update output).
     """
-    if _has_duplicate_keys(df, keys):
+    if not keys_unique and _has_duplicate_keys(df, keys):
         raise DuplicateKeys(f"batch repeats keys {list(keys)}")
     current = target.read(schema or df.schema)
     batch = df.select(*current.columns)

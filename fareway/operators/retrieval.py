@@ -64,7 +64,7 @@ def squared_norm_of_tokens(toks: F.Column) -> F.Column:
                         F.when(same, acc["run"] + 1).otherwise(F.lit(1).cast("bigint")).alias("run"),
                         F.when(same, acc["acc"]).otherwise(acc["acc"] + acc["run"] * acc["run"]).alias("acc"))
 
-    return F.aggregate(F.array_sort(toks), init, step, lambda acc: acc["acc"] + acc["run"] * acc["run"])
+    return F.aggregate(F.sort_array(toks), init, step, lambda acc: acc["acc"] + acc["run"] * acc["run"])
 
 
 def cosine_top_k(questions: DataFrame, docs: DataFrame, k: int = 3,
@@ -74,11 +74,11 @@ def cosine_top_k(questions: DataFrame, docs: DataFrame, k: int = 3,
     counts (0 when either vector is empty), ties by smaller document id.
 
     Plan: the questions' term counts are small and broadcast (after a size
-    check).  Each document is tokenized once; its squared norm is folded inside
-    the row, and its token occurrences are joined to the broadcast question
-    terms, so dot(q, d) = sum over d's tokens of q's count of that token is a
-    partial aggregation by (question, document) -- documents are never
-    shuffled, only their per-question partial sums.  Dot products and norms are
+    check).  Each document is tokenized once and its squared norm folded inside
+    the row; its tokens are kept only if some question uses them, counted per
+    (document, term), and joined to the broadcast question terms, so dot
+    products are sums by (question, document).  Documents themselves are never
+    shuffled, only (document, term) counts and per-question partial sums.  Dot products and norms are
     integer sums, so equal documents get exactly equal scores.  Questions with
     fewer than ``k`` documents sharing a term are filled with the smallest-id
     documents at similarity 0.
@@ -91,25 +91,30 @@ def cosine_top_k(questions: DataFrame, docs: DataFrame, k: int = 3,
     # computed once per document rather than once per token.
     toks = (docs.select(d_id, tokens(F.col(d_text)).alias("_toks"))
             .withColumn("d2", squared_norm_of_tokens(F.col("_toks"))))
-    occurrences = toks.select(d_id, "d2", F.explode("_toks").alias("term"))
-    dots = (occurrences.join(F.broadcast(qc.withColumnRenamed("n", "qn_")), "term")
-            .groupBy(q_id, d_id, "d2").agg(F.sum("qn_").alias("dot")))
+    # explode_outer: a plain explode would make Spark re-derive the tokens in a
+    # pushed-down "non-empty" filter, splitting every text twice.
+    occurrences = toks.select(d_id, "d2", F.explode_outer("_toks").alias("term"))
+    # Only terms some question uses can add to a dot product; count those per
+    # document (combined inside each task), then pair them with the questions.
+    vocab = F.broadcast(qc.select("term").distinct())
+    pairs = (occurrences.join(vocab, "term", "left_semi")
+             .groupBy(d_id, "d2", "term").agg(F.count(F.lit(1)).alias("n")))
+    dots = (pairs.join(F.broadcast(qc.withColumnRenamed("n", "qn_")), "term")
+            .groupBy(q_id, d_id, "d2").agg(F.sum(F.col("n") * F.col("qn_")).alias("dot")))
     scored = (dots.join(F.broadcast(qn.withColumnRenamed("norm2", "q2")), q_id)
               .select(q_id, d_id, (F.col("dot") / F.sqrt(F.col("q2") * F.col("d2"))).alias("similarity")))
+    # Zero-similarity candidates: the 2k smallest document ids for every question,
+    # so a question sharing terms with fewer than k documents still gets k rows.
+    smallest = (docs.select(d_id).orderBy(F.col(d_id).asc()).limit(2 * k)
+                .agg(F.sort_array(F.collect_list(d_id)).alias("ids")).scalar())
+    zeros = questions.select(q_id).distinct().select(
+        q_id, F.explode(smallest).alias(d_id), F.lit(0.0).alias("similarity"))
     order = [F.col("similarity").desc(), F.col(d_id).asc()]
     w = Window.partitionBy(q_id).orderBy(*order)
-    best = scored.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
-
-    # Fill ranks with zero-similarity documents (smallest ids first) where needed.
-    smallest = (docs.select(d_id).orderBy(F.col(d_id).asc()).limit(2 * k)
-                .agg(F.array_sort(F.collect_list(d_id)).alias("ids")).scalar())
-    have = best.groupBy(q_id).agg(F.collect_list(d_id).alias("have"))
-    fill = (questions.select(q_id).distinct().join(have, q_id, "left")
-            .withColumn("have", F.coalesce("have", F.array().cast("array<bigint>")))
-            .filter(F.size("have") < k)
-            .select(q_id, "have", F.posexplode(F.slice(
-                F.array_except(smallest, F.col("have")), 1, k)).alias("i", d_id))
-            .select(q_id, d_id, F.lit(0.0).alias("similarity"),
-                    (F.size("have") + F.col("i") + 1).alias("rank"))
-            .filter(F.col("rank") <= k))
-    return best.unionByName(fill).select(q_id, F.col("rank").cast("int").alias("rank"), d_id, "similarity")
+    # A document may appear twice (scored and as a zero candidate): keep the top
+    # 3k rows per question (limited per task before the shuffle), drop those
+    # repeats, then rank.
+    head = (scored.unionByName(zeros).withColumn("_r", F.row_number().over(w))
+            .filter(F.col("_r") <= 3 * k).groupBy(q_id, d_id).agg(F.max("similarity").alias("similarity")))
+    best = head.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
+    return best.select(q_id, F.col("rank").cast("int").alias("rank"), d_id, "similarity")

@@ -34,7 +34,11 @@ class BatchAppendSink:
 
 
 class UpsertSink:
-    """Merge each micro-batch into a keyed table: changed keys updated, new keys inserted."""
+    """Merge each micro-batch into a keyed table: changed keys updated, new keys inserted.
+
+    Meant for the output of a streaming aggregation grouped by ``keys``, whose
+    micro-batches hold each key at most once.
+    """
 
     def __init__(self, table: VersionedTable, keys: Sequence[str]):
         self.table = table
@@ -44,7 +48,7 @@ class UpsertSink:
         batch.persist()
         try:
             if not batch.isEmpty():
-                load_merge_upsert(batch, self.table, self.keys)
+                load_merge_upsert(batch, self.table, self.keys, keys_unique=True)
         finally:
             batch.unpersist()
 
