@@ -318,17 +318,40 @@ MERGE_TARGET_COLUMNS = ["unique_row_id", "filename", "VendorID", "tpep_pickup_da
 
 
 def monthly_backfill(spark: SparkSession, data_dir: str, target_path: str, staging_root: str,
-                     files: list[str] | None = None) -> None:
+                     files: list[str] | None = None, files_per_batch: int | None = None) -> None:
     """Backfill monthly yellow files into the hash-keyed target, insert-only.
 
-    The files are truncate-loaded into a staging table with their row hash and
-    file name, then merged into the target exactly as if loaded one file at a
-    time in month order: for every hash, all copies from the earliest file
-    holding it, and nothing for hashes the target already has.
+    Files are taken in month order, ``files_per_batch`` at a time (all at once
+    by default).  Each batch is truncate-loaded into a staging table with its
+    row hash and file name, then merged into the target exactly as if its files
+    were loaded one at a time in month order: for every hash, all copies from
+    the earliest file holding it, and nothing for hashes the target already
+    has.  Smaller batches bound the staging table on very large backfills.
     """
     y = read_table(spark, data_dir, YELLOW)
-    if files is not None:
-        y = y.filter(F.col("source_file").isin(files))
+    if files is None and files_per_batch is None:
+        _backfill_batch(spark, y, target_path, staging_root)
+        return
+    if files is None:
+        names = [r[0] for r in y.select("source_file").distinct().collect()]
+    else:
+        names = list(files)
+    names.sort(key=lambda n: (file_month_key(n), n))
+    step = files_per_batch or len(names)
+    for i in range(0, len(names), step):
+        _backfill_batch(spark, y.filter(F.col("source_file").isin(names[i:i + step])), target_path,
+                        staging_root)
+
+
+def file_month_key(name: str) -> str:
+    """``YYYY-MM`` named in a monthly file name ('' if none), for month ordering."""
+    import re
+
+    m = re.search(r"(\d{4}-\d{2})", name)
+    return m.group(1) if m else ""
+
+
+def _backfill_batch(spark: SparkSession, y: DataFrame, target_path: str, staging_root: str) -> None:
     staged = y.select(S.row_hash(YELLOW_HASH_COLUMNS).alias("unique_row_id"),
                       F.col("source_file").alias("filename"),
                       S.file_month_start("source_file").alias("file_month"),

@@ -94,3 +94,13 @@ def test_backfill_equals_loading_files_one_by_one(spark, scratch):
         L.load_merge_insert(df.filter(F.col("f") == f), seq, "k")
     L.backfill_insert_only(df, f"{scratch}/set", "k", "f")
     assert _rows(spark.read.parquet(seq)) == _rows(spark.read.parquet(f"{scratch}/set"))
+
+
+def test_monthly_backfill_in_batches_equals_all_at_once(spark, sf001, scratch):
+    from fareway.plans import elt
+    a, b = f"{scratch}/a", f"{scratch}/b"
+    elt.monthly_backfill(spark, sf001, a, f"{scratch}/sa")
+    elt.monthly_backfill(spark, sf001, b, f"{scratch}/sb", files_per_batch=5)
+    elt.monthly_backfill(spark, sf001, b, f"{scratch}/sb", files_per_batch=7)
+    ra, rb = spark.read.parquet(a), spark.read.parquet(b)
+    assert ra.count() == rb.count() and ra.exceptAll(rb).count() == 0
