@@ -180,12 +180,13 @@ def monthly_paths(template: str, service: str, start: dt.date, end: dt.date) ->
 
 
 def scan_monthly_files(spark: SparkSession, template: str, schemas: Mapping[str, T.StructType],
-                       start: dt.date, end: dt.date, fmt: str = "csv") -> DataFrame:
-    """Read one file per service and month; missing files are skipped.
+                       start: dt.date, end: dt.date, fmt: str = "csv", lineage: str = "file_name") -> DataFrame:
+    """Read one file (or folder of part files) per service and month; missing ones are skipped.
 
     Each service is one multi-path scan against its declared schema, tagged
-    with its service name and the file each row came from; services are
-    unioned by name.  No files at all gives an empty frame.
+    with its service name and the file each row came from (``lineage``:
+    ``file_name`` or the full ``file_path``); services are unioned by name.
+    No files at all gives an empty frame.
     """
     parts = []
     for service, schema in schemas.items():
@@ -197,7 +198,7 @@ def scan_monthly_files(spark: SparkSession, template: str, schemas: Mapping[str,
         else:
             df = spark.read.schema(schema).format(fmt).load(paths)
         parts.append(df.withColumns({"service_type": F.lit(service),
-                                     "source_file": F.col("_metadata.file_name")}))
+                                     "source_file": F.col(f"_metadata.{lineage}")}))
     if not parts:
         merged = T.StructType([])
         for schema in schemas.values():
@@ -213,13 +214,18 @@ def scan_monthly_files(spark: SparkSession, template: str, schemas: Mapping[str,
 
 
 def convert_csv_to_parquet(spark: SparkSession, template: str, schemas: Mapping[str, T.StructType],
-                           start: dt.date, end: dt.date, dst: str) -> DataFrame:
-    """Monthly raw CSV to typed Parquet laid out by service, year and month of the file name."""
+                           start: dt.date, end: dt.date, dst: str, spread_col: str | None = None) -> DataFrame:
+    """Monthly raw CSV to typed Parquet laid out by service, year and month of the file.
+
+    The period comes from the ``YYYY-MM`` in each file's path, so rows reported
+    late stay with their file.  Overwrites ``dst``.
+    """
     from fareway.functions.scalar import file_period
     from fareway.operators.tables import write_partitioned
 
-    df = scan_monthly_files(spark, template, schemas, start, end)
+    df = scan_monthly_files(spark, template, schemas, start, end, lineage="file_path")
     year, month = file_period("source_file")
     write_partitioned(df.withColumns({"file_year": year, "file_month": month}), dst,
-                      ["service_type", "file_year", "file_month"])
+                      ["service_type", "file_year", "file_month"],
+                      spread_cols=[spread_col] if spread_col else ())
     return spark.read.parquet(dst)
