@@ -84,6 +84,11 @@ def project_lineage(df: DataFrame, service: str | None = None,
 
 # -------------------------------------------------------------------- filters
 
+def filter_compare(df: DataFrame, predicate: Column | str) -> DataFrame:
+    """Keep rows meeting a comparison (``=, !=, <, <=, >, >=`` combined with AND)."""
+    return df.filter(predicate)
+
+
 def filter_time_range(df: DataFrame, col: str, start, end) -> DataFrame:
     """Half-open range ``start <= col < end``."""
     c = F.col(col)
