@@ -189,8 +189,8 @@ def load_delete_insert(df: DataFrame, target: VersionedTable, key: str,
     """Delete every target row whose ``key`` occurs in the batch, then insert the batch."""
     current = target.read(schema or df.schema)
     batch = df.select(*current.columns)
-    keys = batch.select(key).distinct()
-    kept = current.join(keys, key, "left_anti")
+    keys = batch.select(F.col(key).alias("_batch_key")).distinct()
+    kept = current.join(keys, F.col(key).eqNullSafe(F.col("_batch_key")), "left_anti")
     target.replace(kept.unionByName(batch))
 
 

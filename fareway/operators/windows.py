@@ -87,12 +87,19 @@ def win_percentile_cont(df: DataFrame, col: str, p: float, partition: Sequence[s
     """Exact linearly interpolated percentile of ``col`` per group, repeated on each row.
 
     Computed as a grouped aggregate (value counts merge partially per task, so a
-    hot group never gathers its rows in one place) and joined back on the group.
+    hot group never gathers its rows in one place) and joined back on the group
+    (NULL keys form a group of their own).
     """
-    per_group = df.groupBy(*partition).agg(F.percentile(col, p).alias(name))
     if not partition:
         return df.withColumn(name, df.agg(F.percentile(col, p)).scalar())
-    return df.join(per_group, list(partition), "left")
+    keys = [f"_group_{i}" for i in range(len(partition))]
+    per_group = df.groupBy(*[F.col(c).alias(k) for c, k in zip(partition, keys)]).agg(
+        F.percentile(col, p).alias(name))
+    on = None
+    for c, k in zip(partition, keys):
+        e = F.col(c).eqNullSafe(F.col(k))
+        on = e if on is None else on & e
+    return df.join(per_group, on, "left").drop(*keys)
 
 
 def dedup_latest(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
