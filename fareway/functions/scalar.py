@@ -186,3 +186,9 @@ def base_code_label_udf() -> Column:
 def register_sql_macro(spark, name: str, args: str, returns: str, body: str) -> None:
     """A reusable SQL expression: ``CREATE TEMPORARY FUNCTION name(args) RETURNS type RETURN body``."""
     spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {name}({args}) RETURNS {returns} RETURN {body}")
+
+
+def hour_start(ts: ColumnOrName) -> Column:
+    """Wall-clock timestamp truncated to the hour (``timestamp_ntz``), independent of the session zone."""
+    c = _col(ts)
+    return F.make_timestamp_ntz(F.year(c), F.month(c), F.dayofmonth(c), F.hour(c), F.lit(0), F.lit(0))

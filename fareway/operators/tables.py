@@ -12,6 +12,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fareway.functions.scalar import hour_start
+
 
 def sink_parquet(df: DataFrame, path: str, n_files: int | None = None,
                  mode: str = "errorifexists") -> None:
@@ -52,7 +54,7 @@ def table_partitioned(df: DataFrame, path: str, ts_col: str, grain: str = "day",
     part = name or f"pickup_{grain}"
     expr = {
         "day": F.to_date(F.col(ts_col)),
-        "hour": F.date_trunc("hour", F.col(ts_col)).cast("timestamp_ntz"),
+        "hour": hour_start(ts_col),
         "month": F.trunc(F.col(ts_col).cast("date"), "month"),
         "year": F.year(F.col(ts_col)),
     }[grain]

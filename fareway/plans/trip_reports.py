@@ -29,7 +29,7 @@ def _month_start(c) -> F.Column:
 
 
 def _hour_start(c) -> F.Column:
-    return F.date_trunc("hour", c).cast("timestamp_ntz")
+    return S.hour_start(c)
 
 
 def trips_by_service(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:

@@ -100,3 +100,14 @@ def test_json_encode_keeps_nulls_and_nan(spark):
     text = df.select(J.encode_json({"a": F.col("a"), "b": J.nan_to_null(F.col("b")),
                                     "c": F.col("c")}).alias("j")).first().j
     assert json.loads(text) == {"a": 1, "b": None, "c": None}
+
+
+def test_hour_start_keeps_wall_clock_in_any_session_zone(spark):
+    prev = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        # 02:30 on this day does not exist in New York (clocks jump to 03:00).
+        df = spark.createDataFrame([(dt.datetime(2022, 3, 13, 2, 30, 15),)], "t timestamp_ntz")
+        assert df.select(S.hour_start("t")).first()[0] == dt.datetime(2022, 3, 13, 2, 0, 0)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", prev)
