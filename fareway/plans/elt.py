@@ -77,7 +77,7 @@ def clean_trips(raw: DataFrame, payments: DataFrame, start: str, end: str) -> Da
     return best.select(*STAGING_COLUMNS)
 
 
-STAGED_TRIPS_SQL = """
+STAGED_TRIPS_SQL_TEMPLATE = """
 WITH raw AS (
   SELECT tpep_pickup_datetime AS pickup_datetime, tpep_dropoff_datetime AS dropoff_datetime,
          PULocationID AS pu_location_id, DOLocationID AS do_location_id, passenger_count, trip_distance,
@@ -90,7 +90,7 @@ WITH raw AS (
 f AS (
   SELECT r.*, p.payment_type_name, regexp_extract(source_file, '(\\d{4}-\\d{2})', 1) AS file_month
   FROM raw r LEFT JOIN payment_types p ON r.payment_type = p.payment_type_id
-  WHERE pickup_datetime >= TIMESTAMP '2022-01-01' AND pickup_datetime < TIMESTAMP '2024-01-01'
+  WHERE pickup_datetime >= TIMESTAMP '{start}' AND pickup_datetime < TIMESTAMP '{end}'
     AND fare_amount >= 0),
 d AS (
   SELECT *, row_number() OVER (
@@ -105,6 +105,14 @@ FROM d WHERE rn = 1
 """
 
 
+def staged_trips_sql(start: str, end: str) -> str:
+    """DuckDB SQL of the staged trips of one interval."""
+    return STAGED_TRIPS_SQL_TEMPLATE.replace("{start}", start).replace("{end}", end)
+
+
+STAGED_TRIPS_SQL = staged_trips_sql(DEFAULT_START, DEFAULT_END)
+
+
 # ------------------------------------------------------------------ report
 
 def _money(c: str, scale: int) -> F.Column:
@@ -135,8 +143,8 @@ def report_checks() -> list[Q.Check]:
             Q.non_negative("total_distance"), Q.non_negative("total_fare"),
             Q.non_negative("total_tips"), Q.non_negative("total_revenue")]
 
-DAILY_TRIP_REPORT_SQL = f"""
-WITH s AS ({STAGED_TRIPS_SQL})
+DAILY_TRIP_REPORT_SQL_TEMPLATE = """
+WITH s AS ({staged})
 SELECT CAST(pickup_datetime AS DATE) AS trip_date, taxi_type,
        coalesce(payment_type_name, 'Unknown') AS payment_type_name,
        count(*) AS trip_count, CAST(sum(passenger_count) AS BIGINT) AS total_passengers,
@@ -152,6 +160,14 @@ FROM s GROUP BY 1, 2, 3
 """
 
 
+def daily_report_sql(start: str, end: str) -> str:
+    """DuckDB SQL of the daily report of one interval."""
+    return DAILY_TRIP_REPORT_SQL_TEMPLATE.replace("{staged}", staged_trips_sql(start, end))
+
+
+DAILY_TRIP_REPORT_SQL = daily_report_sql(DEFAULT_START, DEFAULT_END)
+
+
 # --------------------------------------------------------- the interval run
 
 class IntervalRun:
@@ -306,6 +322,17 @@ def daily_report_upsert(spark: SparkSession, data_dir: str, root: str | None = N
     return target.read()
 
 
+DAILY_REPORT_UPSERT_SQL = f"""
+WITH t AS ({daily_report_sql("2022-01-01 00:00:00", "2022-07-01 00:00:00")}),
+b AS ({daily_report_sql("2022-06-01 00:00:00", "2023-01-01 00:00:00")})
+SELECT trip_date, taxi_type, payment_type_name, trip_count, total_fare FROM t
+WHERE NOT EXISTS (SELECT 1 FROM b WHERE b.trip_date = t.trip_date AND b.taxi_type = t.taxi_type
+                  AND b.payment_type_name = t.payment_type_name)
+UNION ALL
+SELECT trip_date, taxi_type, payment_type_name, trip_count, total_fare FROM b
+"""
+
+
 # ------------------------------------------------------------ file loads
 
 YELLOW_HASH_COLUMNS = [("VendorID", T.IntegerType()), ("tpep_pickup_datetime", T.TimestampNTZType()),

@@ -407,6 +407,17 @@ def base_code_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return bases.withColumn("base_id", S.base_code_label("dispatching_base_num"))
 
 
+BASE_CODE_LABELS_SQL = """
+WITH b AS (SELECT DISTINCT dispatching_base_num FROM fhv_trips WHERE dispatching_base_num IS NOT NULL),
+n AS (SELECT dispatching_base_num, TRY_CAST(substr(trim(dispatching_base_num), 2) AS BIGINT) AS n FROM b)
+SELECT dispatching_base_num,
+       CASE WHEN n IS NOT NULL THEN
+         (CASE WHEN n % 7 = 0 THEN 's/' WHEN n % 3 = 0 THEN 'a/' ELSE 'e/' END) || lower(format('{:03x}', n))
+       END AS base_id
+FROM n
+"""
+
+
 def approx_distinct_routes(spark: SparkSession, data_dir: str, lg_k: int = 14) -> DataFrame:
     """Approximate distinct (pickup, dropoff) zone pairs per pickup month.
 

@@ -50,6 +50,8 @@ CASES = {
     "stream_window_summary": (streams.stream_window_summary, streams.STREAM_WINDOW_SUMMARY_SQL),
     "tip_model_feature_info": (models.tip_model_feature_info, models.TIP_MODEL_FEATURE_INFO_SQL),
     "document_context_retrieval": (models.document_context_retrieval, models.DOCUMENT_CONTEXT_RETRIEVAL_SQL),
+    "daily_report_upsert": (elt.daily_report_upsert, elt.DAILY_REPORT_UPSERT_SQL),
+    "base_code_labels": (trip_reports.base_code_labels, trip_reports.BASE_CODE_LABELS_SQL),
     "longest_distance_days": (trip_reports.longest_distance_days, trip_reports.LONGEST_DISTANCE_DAYS_SQL),
     "zone_revenue_ranking_by_day": (trip_reports.zone_revenue_ranking_by_day,
                                     trip_reports.ZONE_REVENUE_RANKING_BY_DAY_SQL),

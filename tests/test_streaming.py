@@ -129,3 +129,32 @@ def test_published_messages_parse_back(spark, sf001):
     assert all(r.key == str(json.loads(r.value)["PULocationID"]) for r in out)
     want = sorted(int(s.tpep_pickup_datetime.replace(tzinfo=UTC).timestamp() * 1000) for s in src)
     assert sorted(p["tpep_pickup_datetime"] for p in parsed) == want
+
+
+def test_sessions_lie_inside_all_record_sessions(spark, sf001):
+    from fareway.sources.tables import RIDE_MESSAGES, read_table
+    got = streams.zone_session_counts(spark, sf001).collect()
+    events = RD.decode_green(read_table(spark, sf001, RIDE_MESSAGES))
+    full = RD.zone_sessions(events, "5 minutes").collect()
+    final_wm = events.agg(F.max("event_time")).first()[0] - dt.timedelta(seconds=5)
+    by_zone = {}
+    for s in full:
+        by_zone.setdefault(s.PULocationID, []).append(s)
+    assert got
+    for r in got:
+        assert r.window_end <= final_wm
+        outer = [s for s in by_zone[r.PULocationID]
+                 if s.window_start <= r.window_start and r.window_end <= s.window_end]
+        assert len(outer) == 1 and r.num_trips <= outer[0].num_trips
+
+
+def test_hourly_tips_at_most_all_records(spark, sf001):
+    from fareway.sources.tables import RIDE_MESSAGES, read_table
+    got = streams.hourly_tip_totals(spark, sf001).collect()
+    events = RD.decode_green(read_table(spark, sf001, RIDE_MESSAGES))
+    full = {r.window_start: r.total_tip for r in RD.tumbling_totals(events, "1 hour", "tip_amount", "total_tip").collect()}
+    final_wm = events.agg(F.max("event_time")).first()[0] - dt.timedelta(seconds=5)
+    assert got
+    for r in got:
+        assert r.window_start + dt.timedelta(hours=1) <= final_wm
+        assert r.total_tip <= full[r.window_start] + 1e-9
