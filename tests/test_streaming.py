@@ -158,3 +158,20 @@ def test_hourly_tips_at_most_all_records(spark, sf001):
     for r in got:
         assert r.window_start + dt.timedelta(hours=1) <= final_wm
         assert r.total_tip <= full[r.window_start] + 1e-9
+
+
+def test_passthrough_restart_has_no_loss_or_repeats(spark, sf001, scratch):
+    from fareway.sources.tables import RIDE_MESSAGES, read_table
+    r = streams.Replay(spark, sf001, "passthrough", root=scratch)
+    sink = streams.PassthroughSink(r.base)
+    half = len(r.bounds) // 2
+    r.feed(0, half - 1)
+    streams.run_until_drained(r.stream(), sink, r.checkpoint, "append")
+    r.feed(half)
+    streams.run_until_drained(r.stream(), sink, r.checkpoint, "append")
+    got = sink.events.read(spark).select(*streams.PASSTHROUGH_COLUMNS)
+    want = RD.decode_rides(read_table(spark, sf001, RIDE_MESSAGES))
+    assert got.count() == want.count()
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+    bad = RD.quarantine(read_table(spark, sf001, RIDE_MESSAGES)).count()
+    assert sink.quarantine.read(spark).count() == bad
