@@ -17,7 +17,7 @@ from fareway.operators import relational as R
 from fareway.operators import windows as W
 from fareway.operators.tables import sink_parquet
 from fareway.session import use_utc, work_dir
-from fareway.sources.tables import FHV, GREEN, PAYMENTS, YELLOW, ZONES, read_table
+from fareway.sources.tables import FHV, GREEN, YELLOW, ZONES, read_table
 
 _AMOUNTS = ["fare_amount", "extra", "mta_tax", "tip_amount", "tolls_amount",
             "improvement_surcharge", "total_amount", "congestion_surcharge"]
