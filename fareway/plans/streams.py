@@ -121,10 +121,11 @@ FROM d WHERE pickup_datetime IS NOT NULL GROUP BY 1, 2
 
 # ------------------------------------------------------------ hourly upserts
 
-def _hourly_upsert(r: Replay, delay: str | None, table: VersionedTable) -> None:
+def _hourly_upsert(r: Replay, delay: str | None, table: VersionedTable,
+                   checkpoint: str | None = None) -> None:
     rides = RD.with_event_time(RD.decode_rides(r.stream()), delay)
     run_until_drained(RD.hourly_zone_revenue(rides), UpsertSink(table, WINDOW_KEY),
-                      r.checkpoint, "update")
+                      checkpoint or r.checkpoint, "update")
 
 
 def hourly_zone_revenue_upsert(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
@@ -157,6 +158,9 @@ def hourly_upsert_restart(spark: SparkSession, data_dir: str, root: str | None =
 
     The checkpoint holds the processed files and the open window state, so no
     record is counted twice and the final table equals an uninterrupted run.
+    A last run under a new checkpoint starts over from the first record; the
+    upsert sink rewrites each window with the same totals, so the table stays
+    the same.
     """
     r = Replay(spark, data_dir, "hourly_upsert_restart", root=root)
     table = VersionedTable(spark, f"{r.base}/hourly_zone_revenue")
@@ -165,6 +169,7 @@ def hourly_upsert_restart(spark: SparkSession, data_dir: str, root: str | None =
     _hourly_upsert(r, None, table)
     r.feed(half)
     _hourly_upsert(r, None, table)
+    _hourly_upsert(r, None, table, checkpoint=f"{r.base}/checkpoint_fresh")
     return table.read()
 
 
