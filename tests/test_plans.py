@@ -43,3 +43,11 @@ def test_second_rank_limits_groups_before_shuffle(spark, sf001):
 def test_filters_are_pushed_to_the_scan(spark, sf001):
     df = read_table(spark, sf001, YELLOW).filter(F.col("fare_amount") == 0).select("VendorID")
     assert "PushedFilters: [IsNotNull(fare_amount), EqualTo(fare_amount,0.0)]" in _plan(df)
+
+
+def test_native_jobs_have_no_python_evaluation(spark, sf001):
+    for df in (trip_reports.base_code_labels(spark, sf001), trip_reports.zone_pickup_gaps(spark, sf001),
+               trip_reports.top_tip_dropoff_zone(spark, sf001)):
+        plan = _plan(df)
+        assert "EvalPython" not in plan and "MapInPandas" not in plan
+    assert "MapInPandas" in _plan(trip_reports.predicted_trip_duration(spark, sf001))
