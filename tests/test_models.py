@@ -23,8 +23,9 @@ def test_tip_model_beats_the_mean_and_explains_additively(spark, sf001):
     total = F.aggregate(F.col("contributions"), F.lit(0.0), lambda acc, c: acc + c["value"])
     worst = scored.select(F.max(F.abs(F.lit(exp.baseline) + total - F.col("prediction")))).first()[0]
     assert worst < 1e-6
-    tops = scored.select("top_features").limit(50).collect()
-    assert all(len(r.top_features) == 3 and set(r.top_features) <= set(models.TIP_SPEC.sources) for r in tops)
+    for r in scored.select("contributions", "top_features").limit(50).collect():
+        ranked = sorted(r.contributions, key=lambda c: (-abs(c.value), c.feature))
+        assert r.top_features == [c.feature for c in ranked[:3]]
 
 
 def test_metrics_row_and_saved_model_reload(spark, sf001, scratch):
