@@ -22,7 +22,7 @@ TOKEN_PATTERN = r"[^\p{L}\p{Nd}]+"
 def tokens(text: F.Column) -> F.Column:
     """Lower-cased tokens of a text (empty array for NULL or no tokens)."""
     parts = F.split(F.lower(F.coalesce(text, F.lit(""))), TOKEN_PATTERN)
-    return F.filter(parts, lambda t: t != "")
+    return F.array_remove(parts, "")
 
 
 def term_counts(df: DataFrame, id_col: str, text_col: str) -> DataFrame:
