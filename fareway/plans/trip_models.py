@@ -230,7 +230,7 @@ def yellow_trip_checks(zones: DataFrame, payments: DataFrame) -> list[Q.Check]:
         Q.relationships("PULocationID", zones, "LocationID"),
         Q.relationships("DOLocationID", zones, "LocationID"),
         Q.relationships("payment_type", payments, "payment_type_id"),
-        Q.custom_rows("dropoff_after_pickup",
+        Q.custom_rows("custom",
                       F.col("tpep_dropoff_datetime") < F.col("tpep_pickup_datetime"),
                       "tpep_dropoff_datetime"),
     ]
@@ -257,7 +257,7 @@ SELECT * FROM (VALUES
      AND DOLocationID NOT IN (SELECT LocationID FROM taxi_zones))),
  ('relationships', 'payment_type', (SELECT count(*) FROM yellow_trips WHERE payment_type IS NOT NULL
      AND payment_type NOT IN (SELECT payment_type_id FROM payment_types))),
- ('dropoff_after_pickup', 'tpep_dropoff_datetime',
+ ('custom', 'tpep_dropoff_datetime',
      (SELECT count(*) FROM yellow_trips WHERE tpep_dropoff_datetime < tpep_pickup_datetime))
 ) t(check_name, column_name, violations)
 SELECT check_name, column_name, violations, violations = 0 AS passed FROM t
