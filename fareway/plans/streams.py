@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from fareway.operators import relational as R
 from fareway.operators.loads import VersionedTable
 from fareway.session import use_utc, work_dir
 from fareway.sources.tables import RIDE_MESSAGES, YELLOW, read_table
@@ -199,6 +200,19 @@ def zone_session_counts(spark: SparkSession, data_dir: str, root: str | None = N
     return sink.read(spark)
 
 
+def longest_zone_sessions(spark: SparkSession, data_dir: str, k: int = 10,
+                          root: str | None = None) -> DataFrame:
+    """The ``k`` longest green-trip sessions (end minus start), with zone and trip count.
+
+    Reads the output of the session stream; ties by earlier start, then zone.
+    """
+    sessions = zone_session_counts(spark, data_dir, root)
+    minutes = (F.unix_seconds("window_end") - F.unix_seconds("window_start")) / F.lit(60.0)
+    ranked = sessions.withColumn("duration_minutes", minutes)
+    return R.top_k(ranked, [F.col("duration_minutes").desc(), F.col("window_start").asc(),
+                            F.col("PULocationID").asc_nulls_last()], k)
+
+
 def hourly_tip_totals(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Total tips per hour across all zones from the green-trip stream."""
     r = Replay(spark, data_dir, "hourly_tip_totals", root=root)

@@ -51,3 +51,14 @@ def test_native_jobs_have_no_python_evaluation(spark, sf001):
         plan = _plan(df)
         assert "EvalPython" not in plan and "MapInPandas" not in plan
     assert "MapInPandas" in _plan(trip_reports.predicted_trip_duration(spark, sf001))
+
+
+def test_hot_key_operators_combine_before_the_shuffle(spark):
+    from fareway.operators import windows as W
+    # One key holds a third of the rows.
+    df = spark.range(3000).select((F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id"))).alias("k"),
+                                  (F.col("id") % 97).alias("v"))
+    dedup = _plan(W.dedup_latest(df, ["k"], ["v"]))
+    assert "partial_max" in dedup and dedup.index("partial_max") > dedup.index("Exchange")
+    pct = _plan(W.win_percentile_cont(df, "v", 0.9, ["k"], "p"))
+    assert "partial_percentile" in pct

@@ -175,3 +175,10 @@ def test_passthrough_restart_has_no_loss_or_repeats(spark, sf001, scratch):
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
     bad = RD.quarantine(read_table(spark, sf001, RIDE_MESSAGES)).count()
     assert sink.quarantine.read(spark).count() == bad
+
+
+def test_longest_sessions_are_the_top_of_all_sessions(spark, sf001):
+    top = streams.longest_zone_sessions(spark, sf001, k=5).collect()
+    assert [r.rank for r in top] == [1, 2, 3, 4, 5]
+    durations = [r.duration_minutes for r in top]
+    assert durations == sorted(durations, reverse=True) and all(d >= 5 for d in durations)
