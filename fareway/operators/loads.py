@@ -11,6 +11,9 @@ content again.  One writer per table is assumed.
 
 Append-style loads (append, insert-only merge, incremental) add files to the
 live version in place, which Spark commits per job.
+
+Large tables replaced by time interval are day-partitioned instead
+(``DayPartitionedTable``): a run rewrites only the days it touches.
 """
 
 from __future__ import annotations
@@ -259,3 +262,70 @@ def backfill_insert_only(batch: DataFrame, target_path: str, key: str, order: st
                 .filter(F.col(order) == F.col("_first")).drop("_first"))
     load_merge_insert(earliest, target_path, key) if path_exists(spark, target_path) else \
         earliest.write.mode("append").parquet(target_path)
+
+
+# ------------------------------------------------------- day-partitioned tables
+
+class DayPartitionedTable:
+    """A Parquet table partitioned by day whose days are replaced a range at a time.
+
+    Replacing days is a dynamic partition overwrite, so a run rewrites only the
+    days it touches, however large the table.  Every replaced day also gets one
+    marker row, so a day left with no rows is still overwritten (emptied);
+    ``read`` drops the markers.  Interval bounds on whole days make a replace
+    restartable from its source rows alone.
+    """
+
+    MARKER = "_day_marker"
+
+    def __init__(self, spark: SparkSession, path: str, day_col: str = "part_date"):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.day_col = day_col
+
+    def exists(self) -> bool:
+        return path_exists(self.spark, self.path)
+
+    def read(self, schema: T.StructType | None = None, days=None) -> DataFrame:
+        """Rows of the table (only ``days`` when given; other days' folders are not read)."""
+        if not self.exists():
+            if schema is None:
+                raise FileNotFoundError(f"table {self.path} has not been written")
+            return self.spark.createDataFrame([], schema)
+        df = self.spark.read.parquet(self.path)
+        if days is not None:
+            df = df.filter(F.col(self.day_col).isin(list(days)))
+        return df.filter(F.col(self.MARKER).isNull()).drop(self.MARKER, self.day_col)
+
+    def replace_days(self, df: DataFrame, days, spread_cols: Sequence[str] = ()) -> None:
+        """Make ``days`` hold exactly the rows of ``df`` (whose day column is derived by the caller).
+
+        Rows are range-partitioned on the day and ``spread_cols`` so that each
+        day is written by few tasks and a very large day by several.
+        """
+        days = list(days)
+        marker_rows = self.spark.createDataFrame([(d,) for d in days], f"{self.day_col} date").withColumn(
+            self.MARKER, F.lit(True))
+        rows = df.withColumn(self.MARKER, F.lit(None).cast("boolean"))
+        out = rows.unionByName(marker_rows, allowMissingColumns=True)
+        out = out.repartitionByRange(F.col(self.day_col), *[F.col(c) for c in spread_cols])
+        (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(self.day_col).parquet(self.path))
+
+
+def load_time_interval_by_day(df: DataFrame, table: DayPartitionedTable, time_col: str, start, end,
+                              schema: T.StructType | None = None) -> None:
+    """Interval replace on a day-partitioned table: only the days overlapping
+    ``[start, end)`` are read and rewritten."""
+    import datetime as dt
+
+    lo = dt.datetime.fromisoformat(str(start))
+    hi = dt.datetime.fromisoformat(str(end)) - dt.timedelta(microseconds=1)
+    days = [lo.date() + dt.timedelta(days=i) for i in range((hi.date() - lo.date()).days + 1)]
+    lo_c, hi_c = F.lit(start).cast("timestamp_ntz"), F.lit(end).cast("timestamp_ntz")
+    inside = (F.col(time_col) >= lo_c) & (F.col(time_col) < hi_c)
+    current = table.read(schema or df.schema, days=days)
+    kept = current.filter(~inside)
+    new = df.select(*current.columns).filter(inside)
+    merged = kept.unionByName(new).withColumn(table.day_col, F.to_date(time_col))
+    table.replace_days(merged, days, spread_cols=[time_col])

@@ -177,7 +177,7 @@ class IntervalRun:
         self.spark = spark
         self.raw_path = f"{root}/raw_trips"
         self.lookup = L.VersionedTable(spark, f"{root}/payment_lookup")
-        self.staging = L.VersionedTable(spark, f"{root}/staging_trips")
+        self.staging = L.DayPartitionedTable(spark, f"{root}/staging_trips")
         self.report = L.VersionedTable(spark, f"{root}/trips_report")
 
     def ingest(self, data_dir: str) -> None:
@@ -197,17 +197,18 @@ class IntervalRun:
         """Replace ``[start, end)`` of the staging table with the cleaned raw rows."""
         raw = self.spark.read.parquet(self.raw_path)
         clean = clean_trips(raw, self.lookup.read(), start, end)
-        L.load_time_interval(clean, self.staging, "pickup_datetime", start, end, STAGING_SCHEMA)
+        L.load_time_interval_by_day(clean, self.staging, "pickup_datetime", start, end, STAGING_SCHEMA)
 
     def staging_checks(self) -> DataFrame:
-        return Q.check_suite(self.staging.read(), [Q.row_count_at_least(1)])
+        return Q.check_suite(self.staging.read(STAGING_SCHEMA), [Q.row_count_at_least(1)])
 
     def build_report(self, start: str, end: str) -> None:
         """Replace the report rows of the interval's pickup dates from the staged trips."""
-        staged = R.filter_time_range(self.staging.read(), "pickup_datetime",
+        lo, hi = interval_dates(start, end)
+        days = [lo + dt.timedelta(days=i) for i in range((hi - lo).days)]
+        staged = R.filter_time_range(self.staging.read(STAGING_SCHEMA, days=days), "pickup_datetime",
                                      F.lit(start).cast("timestamp_ntz"), F.lit(end).cast("timestamp_ntz"))
         report = daily_report(staged)
-        lo, hi = interval_dates(start, end)
         inside = (F.col("trip_date") >= F.lit(lo)) & (F.col("trip_date") < F.lit(hi))
         current = self.report.read(report.schema)
         self.report.replace(current.filter(~inside).unionByName(report.filter(inside)))
@@ -241,7 +242,7 @@ def staged_trips_interval_load(spark: SparkSession, data_dir: str, start: str =
             f.result()
     run.stage(start, end)
     Q.require_passed(run.staging_checks(), "staging")
-    return run.staging.read()
+    return run.staging.read(STAGING_SCHEMA).select(*STAGING_COLUMNS)
 
 
 def daily_trip_report(spark: SparkSession, data_dir: str, start: str = DEFAULT_START,

@@ -104,3 +104,22 @@ def test_monthly_backfill_in_batches_equals_all_at_once(spark, sf001, scratch):
     elt.monthly_backfill(spark, sf001, b, f"{scratch}/sb", files_per_batch=7)
     ra, rb = spark.read.parquet(a), spark.read.parquet(b)
     assert ra.count() == rb.count() and ra.exceptAll(rb).count() == 0
+
+
+def test_day_partitioned_interval_replace_rewrites_only_its_days(spark, scratch):
+    d = dt.datetime
+    schema = "ts timestamp_ntz, v int"
+    t = L.DayPartitionedTable(spark, f"{scratch}/days")
+    base = spark.createDataFrame([(d(2022, 1, 5, 1), 1), (d(2022, 2, 5), 2), (d(2022, 3, 1), 3)], schema)
+    L.load_time_interval_by_day(base, t, "ts", "2022-01-01 00:00:00", "2022-04-01 00:00:00")
+    batch = spark.createDataFrame([(d(2022, 2, 7), 20), (d(2022, 4, 1), 99)], schema)
+    for _ in range(2):
+        L.load_time_interval_by_day(batch, t, "ts", "2022-02-01 00:00:00", "2022-03-01 00:00:00")
+        assert _rows(t.read()) == [(d(2022, 1, 5, 1), 1), (d(2022, 2, 7), 20), (d(2022, 3, 1), 3)]
+    L.load_time_interval_by_day(spark.createDataFrame([], schema), t, "ts",
+                                "2022-02-01 00:00:00", "2022-03-01 00:00:00")
+    assert _rows(t.read()) == [(d(2022, 1, 5, 1), 1), (d(2022, 3, 1), 3)]
+    L.load_time_interval_by_day(spark.createDataFrame([(d(2022, 1, 5, 3), 7)], schema), t, "ts",
+                                "2022-01-05 02:00:00", "2022-01-05 04:00:00")
+    assert _rows(t.read()) == [(d(2022, 1, 5, 1), 1), (d(2022, 1, 5, 3), 7), (d(2022, 3, 1), 3)]
+    assert _rows(t.read(days=[dt.date(2022, 3, 1)])) == [(d(2022, 3, 1), 3)]
