@@ -50,7 +50,8 @@ class VersionedTable:
         self.spark = spark
         self.path = path.rstrip("/")
 
-    def _versions(self) -> list[int]:
+    def _version_dirs(self) -> list[int]:
+        """Numbers of all version folders, committed or not (one listing call)."""
         fs, p = _fs(self.spark, self.path)
         if not fs.exists(p):
             return []
@@ -58,20 +59,26 @@ class VersionedTable:
         for st in fs.listStatus(p):
             name = st.getPath().getName()
             if st.isDirectory() and name.startswith(_VERSION_PREFIX) and name[1:].isdigit():
-                if fs.exists(self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(
-                        st.getPath(), "_SUCCESS")):
-                    out.append(int(name[1:]))
+                out.append(int(name[1:]))
         return sorted(out)
 
+    def _committed(self, n: int) -> bool:
+        fs, p = _fs(self.spark, f"{self._folder(n)}/_SUCCESS")
+        return bool(fs.exists(p))
+
     def _folder(self, n: int) -> str:
         return f"{self.path}/{_VERSION_PREFIX}{n:08d}"
 
-    def exists(self) -> bool:
-        return bool(self._versions())
-
     def live_folder(self) -> str | None:
-        v = self._versions()
-        return self._folder(v[-1]) if v else None
+        """The newest committed version (checked newest first, so the cost does not grow
+        with the number of versions)."""
+        for n in reversed(self._version_dirs()):
+            if self._committed(n):
+                return self._folder(n)
+        return None
+
+    def exists(self) -> bool:
+        return self.live_folder() is not None
 
     def read(self, schema: T.StructType | None = None) -> DataFrame:
         """The live version; an empty frame of ``schema`` if nothing was committed yet."""
@@ -92,14 +99,9 @@ class VersionedTable:
         ``df`` may read the live version: it is written to a new folder, never
         over the one it reads.
         """
-        v = self._versions()
-        nxt = (v[-1] + 1) if v else 1
-        folder = self._folder(nxt)
-        fs, p = _fs(self.spark, folder)
-        while fs.exists(p):  # an uncommitted attempt; never reuse or remove it
-            nxt += 1
-            folder = self._folder(nxt)
-            fs, p = _fs(self.spark, folder)
+        dirs = self._version_dirs()
+        # Past the newest folder, committed or not: a failed attempt is never reused or removed.
+        folder = self._folder((dirs[-1] + 1) if dirs else 1)
         out = df.coalesce(n_files) if n_files else df
         w = out.write.mode("errorifexists")
         if partition_by:
