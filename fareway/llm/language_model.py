@@ -18,7 +18,7 @@ from fareway.llm.staging import staged
 from fareway.llm.words import LOWER, span_hashes, spans, text_bytes
 from fareway.sources.tables import read_table
 
-DEPTH = 4
+DEPTH = 5
 #: Word keys are negative and gram keys are not; the end of a text is a word of its own.
 END = -1
 _WORD = np.uint64(1 << 63)

@@ -75,7 +75,8 @@ def pack_documents(documents: DataFrame, document: str = "doc_id", source: str =
     like copies.
     """
     squeezed = F.lower(F.regexp_replace(F.trim(F.col(text)), r"[\x20\x09-\x0D]+", " "))
-    sized = staged(documents.select(F.col(document).alias("doc"), F.xxhash64(F.coalesce(source, F.lit(""))).alias("source"),
+    sized = staged(documents.select(F.col(document).alias("doc"), F.monotonically_increasing_id().alias("row"),
+                                    F.xxhash64(F.coalesce(source, F.lit(""))).alias("source"),
                                     F.xxhash64(squeezed).alias("cluster"), word_count(text).alias("words")), "pack-sizes")
     shards = max(1, -(-sized.count() // shard_rows))
     full = F.floor(F.col("words") / capacity)
@@ -92,7 +93,7 @@ def pack_documents(documents: DataFrame, document: str = "doc_id", source: str =
                   f"doc {doc_type}, shard bigint, start bigint, size bigint, bin bigint, n_pieces bigint")
               .select("doc", "start", "size", F.format_string("%d-%d", "shard", "bin").alias("sequence"), "n_pieces"))
     whole = pieces.where("alone").select("doc", "start", "size", F.when(
-        F.col("size") > 0, F.concat_ws("-", F.lit("full"), "doc", "piece", F.hex("cluster"))).alias("sequence"), "n_pieces")
+        F.col("size") > 0, F.format_string("full-%d-%d", "row", "piece")).alias("sequence"), "n_pieces")
     return packed.unionByName(whole).withColumnRenamed("doc", document)
 
 
