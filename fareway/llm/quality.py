@@ -19,13 +19,13 @@ STOP_WORDS = ("the", "of", "and", "to", "a", "in", "is", "that", "for", "it",
 
 #: What a rule can limit, from the columns that ``measured`` adds.
 RATIOS = {
-    "words": F.col("n_words"),
-    "mean_word_length": F.col("word_chars") / F.col("n_words"),
-    "marks_per_word": F.col("n_marks") / F.col("n_words"),
+    "words": "n_words",
+    "mean_word_length": "word_chars / n_words",
+    "marks_per_word": "n_marks / n_words",
     # One is added so that a short text without any is not refused.
-    "stop_word_share": (F.col("n_stop_words") + 1) / F.col("n_words"),
-    "distinct_word_share": F.col("n_distinct_words") / F.sqrt("n_words"),
-    "repeated_line_share": F.col("n_dup_lines") / F.col("n_lines"),
+    "stop_word_share": "(n_stop_words + 1) / n_words",
+    "distinct_word_share": "n_distinct_words / sqrt(n_words)",
+    "repeated_line_share": "n_dup_lines / n_lines",
 }
 
 
@@ -94,8 +94,8 @@ def measured(documents: DataFrame, text: str = "text", window: int = 8) -> DataF
 
 def passes(rules: tuple[Rule, ...] = RULES) -> Column:
     """The rule table as one boolean expression over the measured columns."""
-    limits = [RATIOS[r.ratio] >= r.low for r in rules if r.low is not None]
-    limits += [RATIOS[r.ratio] <= r.high for r in rules if r.high is not None]
+    limits = [F.expr(RATIOS[r.ratio]) >= r.low for r in rules if r.low is not None]
+    limits += [F.expr(RATIOS[r.ratio]) <= r.high for r in rules if r.high is not None]
     return reduce(lambda a, b: a & b, limits, F.lit(True))
 
 
