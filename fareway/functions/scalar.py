@@ -30,6 +30,21 @@ def concat_strict(*cols: ColumnOrName) -> Column:
     return F.concat(*[_col(c) for c in cols])
 
 
+def _plain_decimal(c: Column) -> Column:
+    """Every digit of a floating-point number's shortest text, without an exponent."""
+    text = c.cast("string")
+    sign = F.when(text.startswith("-"), F.lit("-")).otherwise(F.lit(""))
+    digits = F.rtrim(F.replace(F.regexp_extract(text, r"^-?([0-9.]+)E", 1), F.lit("."), F.lit("")), F.lit("0"))
+    power = F.regexp_extract(text, r"E(-?[0-9]+)$", 1).try_cast("int")
+    whole = power + 1
+    expanded = (F.when(power < 0, F.concat(F.lit("0."), F.repeat(F.lit("0"), -power - 1), digits))
+                .when(F.length(digits) <= whole, F.rpad(digits, whole, F.lit("0")))
+                .otherwise(F.concat(F.substring(digits, F.lit(1), whole), F.lit("."),
+                                    F.substring(digits, whole + 1, F.length(digits)))))
+    return (F.when(c == 0, F.lit("0")).when(power.isNotNull(), F.concat(sign, expanded))
+            .otherwise(F.rtrim(F.rtrim(text, F.lit("0")), F.lit("."))))
+
+
 def plain_text(c: ColumnOrName, dtype: T.DataType) -> Column:
     """Text form of a value for hashing.
 
@@ -38,12 +53,12 @@ def plain_text(c: ColumnOrName, dtype: T.DataType) -> Column:
     and strings as they are.
     """
     c = _col(c)
-    if isinstance(dtype, (T.TimestampType, T.TimestampNTZType)):
+    if isinstance(dtype, T.TimestampNTZType):
+        return F.substring_index(c.cast("string"), ".", 1)
+    if isinstance(dtype, T.TimestampType):
         return F.date_format(c, "yyyy-MM-dd HH:mm:ss")
     if isinstance(dtype, (T.DoubleType, T.FloatType)):
-        dec = c.try_cast("decimal(38,12)").cast("string")
-        trimmed = F.rtrim(F.rtrim(dec, F.lit("0")), F.lit("."))
-        return F.when(dec.isNull() & c.isNotNull(), c.cast("string")).otherwise(trimmed)
+        return _plain_decimal(c)
     return c.cast("string")
 
 
@@ -86,7 +101,7 @@ def decode(c: ColumnOrName, mapping: Mapping, default: ColumnOrName | None = Non
 
 def seconds_between(start: ColumnOrName, end: ColumnOrName) -> Column:
     """Exact elapsed seconds (fractional) between two wall-clock timestamps."""
-    return F.timestamp_diff("MICROSECOND", _col(start), _col(end)) / F.lit(1_000_000.0)
+    return (_col(end) - _col(start)).cast("interval second").cast("decimal(18,6)").cast("double")
 
 
 def duration(start: ColumnOrName, end: ColumnOrName, unit: str = "seconds") -> Column:
@@ -97,7 +112,8 @@ def duration(start: ColumnOrName, end: ColumnOrName, unit: str = "seconds") -> C
 
 def wall_clock_epoch_millis(ts: ColumnOrName) -> Column:
     """Epoch milliseconds of a wall-clock timestamp read as UTC, independent of session zone."""
-    return F.timestamp_diff("MILLISECOND", _epoch_ntz(), _col(ts).cast(T.TimestampNTZType()))
+    since = (_col(ts).cast(T.TimestampNTZType()) - _epoch_ntz()).cast("interval second")
+    return F.floor(since.cast("decimal(18,6)") * 1000).cast("bigint")
 
 
 def instant_from_millis(ms: ColumnOrName) -> Column:
@@ -107,13 +123,16 @@ def instant_from_millis(ms: ColumnOrName) -> Column:
 
 def instant_from_utc_text(text: ColumnOrName, pattern: str = "yyyy-MM-dd HH:mm:ss") -> Column:
     """Parse wall-clock text as a UTC instant; unparseable text gives NULL."""
-    ntz = F.try_to_timestamp(_col(text), F.lit(pattern)).cast(T.TimestampNTZType())
-    micros = F.timestamp_diff("MICROSECOND", _epoch_ntz(), ntz)
-    return F.timestamp_micros(micros)
+    since = (parse_wall_clock(text, pattern) - _epoch_ntz()).cast("interval second")
+    return F.timestamp_micros((since.cast("decimal(18,6)") * 1_000_000).cast("bigint"))
 
 
 def parse_wall_clock(text: ColumnOrName, pattern: str = "yyyy-MM-dd HH:mm:ss") -> Column:
     """Parse wall-clock text as ``timestamp_ntz``; unparseable text gives NULL."""
+    if pattern == "yyyy-MM-dd HH:mm:ss":
+        # A plain cast, unlike a pattern, does not pass through the session's time zone.
+        written = _col(text).rlike(r"\A\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\z")
+        return F.when(written, _col(text).try_cast(T.TimestampNTZType()))
     return F.try_to_timestamp(_col(text), F.lit(pattern)).cast(T.TimestampNTZType())
 
 
@@ -139,7 +158,8 @@ def base_code_label(code: ColumnOrName) -> Column:
     followed by n in lower-case hex with at least three digits:
     ``B02884 -> s/b44``, ``B00009 -> a/009``, ``B00010 -> e/00a``.
     """
-    n = F.substring(F.trim(_col(code)), 2, 1 << 20).try_cast("bigint")
+    trimmed = F.trim(_col(code))
+    n = F.substring(trimmed, F.lit(2), F.length(trimmed)).try_cast("bigint")
     prefix = F.when(n % 7 == 0, F.lit("s/")).when(n % 3 == 0, F.lit("a/")).otherwise(F.lit("e/"))
     return F.when(n.isNotNull(), F.concat(prefix, F.lower(F.format_string("%03x", n))))
 

@@ -151,8 +151,10 @@ def load_incremental(df: DataFrame, path: str, cursor: str, full_refresh: bool =
     if full_refresh or not path_exists(spark, path):
         df.write.mode("overwrite").parquet(path)
         return
-    high = spark.read.parquet(path).agg(F.max(cursor)).scalar()
-    df.filter(F.col(cursor) > high).write.mode("append").parquet(path)
+    high = spark.read.parquet(path).agg(F.max(cursor).alias("high")).first()["high"]
+    # A target without any cursor value has seen nothing yet.
+    newer = df if high is None else df.filter(F.col(cursor) > F.lit(high))
+    newer.write.mode("append").parquet(path)
 
 
 # ---------------------------------------------------------- staged rewrites

@@ -162,7 +162,7 @@ def check_expectations(df: DataFrame, rules: Sequence[tuple[str, Column]]) -> Da
 
 def expect_regex(col: str, pattern: str) -> Column:
     """Count of non-NULL values not matching ``pattern`` in full."""
-    return F.count_if(F.col(col).isNotNull() & ~F.col(col).rlike(f"^(?:{pattern})$"))
+    return F.count_if(F.col(col).isNotNull() & ~F.col(col).rlike(f"\\A(?:{pattern})\\z"))
 
 
 def expect_consistent_casing(col: str) -> Column:

@@ -1,9 +1,7 @@
 """Projections, filters, joins, aggregations, sorts and set operations.
 
-Thin, named compositions of the DataFrame API.  They exist so that jobs read as
-the steps they perform and so that the few policies that matter at scale live
-in one place: lookups are broadcast only after a bounded size check, and
-aggregations are written so Spark can combine partially before shuffling.
+Steps that several jobs share.  Join types are left to Spark, which knows the byte
+size of stored lookups and broadcasts the small ones.
 """
 
 from __future__ import annotations
@@ -14,26 +12,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Largest lookup (rows) that may be shipped whole to every task.
-BROADCAST_ROW_LIMIT = 1_000_000
-
 
 # ---------------------------------------------------------------- projections
 
-def project_columns(df: DataFrame, keep: Sequence[str] | None = None,
-                    rename: Mapping[str, str] | None = None,
-                    drop: Sequence[str] = ()) -> DataFrame:
-    """Select (and order) ``keep``, rename by mapping, and drop columns."""
-    out = df.select(*keep) if keep else df
-    if rename:
-        out = out.withColumnsRenamed(dict(rename))
-    return out.drop(*drop) if drop else out
-
-
-def project_derived(df: DataFrame, exprs: Mapping[str, Column]) -> DataFrame:
-    """Add or replace computed and constant columns."""
-    return df.withColumns(dict(exprs))
-
 
 def project_with_default(df: DataFrame, columns: Sequence[str], default: str = "N/A") -> DataFrame:
     """Keep a run-time list of fields; an absent field becomes ``default``.
@@ -53,41 +34,8 @@ def project_with_default(df: DataFrame, columns: Sequence[str], default: str = "
     return df.select(*out)
 
 
-def project_cast(df: DataFrame, types: Mapping[str, str | T.DataType], safe: bool = False) -> DataFrame:
-    """Cast columns; ``safe`` turns failed casts into NULL instead of errors."""
-    return df.withColumns({c: (F.col(c).try_cast(t) if safe else F.col(c).cast(t))
-                           for c, t in types.items()})
-
-
-def project_parse_datetimes(df: DataFrame, pattern: str | None = None) -> DataFrame:
-    """Parse every string column whose name contains ``datetime`` as ``timestamp_ntz``."""
-    conv = {}
-    for f in df.schema.fields:
-        if "datetime" in f.name.lower() and isinstance(f.dataType, T.StringType):
-            conv[f.name] = (F.to_timestamp_ntz(F.col(f.name), F.lit(pattern)) if pattern
-                            else F.to_timestamp_ntz(F.col(f.name)))
-    return df.withColumns(conv) if conv else df
-
-
-def project_lineage(df: DataFrame, service: str | None = None,
-                    extracted_at: str | None = None, file_col: str = "source_file") -> DataFrame:
-    """Stamp rows with the file they came from, their service and the extraction time."""
-    cols = {}
-    if file_col not in df.columns:
-        cols[file_col] = F.col("_metadata.file_name")
-    if service is not None:
-        cols["taxi_type"] = F.lit(service)
-    if extracted_at is not None:
-        cols["extracted_at"] = F.lit(extracted_at).cast("timestamp_ntz")
-    return df.withColumns(cols) if cols else df
-
-
 # -------------------------------------------------------------------- filters
 
-def filter_compare(df: DataFrame, predicate: Column | str) -> DataFrame:
-    """Keep rows meeting a comparison (``=, !=, <, <=, >, >=`` combined with AND)."""
-    return df.filter(predicate)
-
 
 def filter_time_range(df: DataFrame, col: str, start, end) -> DataFrame:
     """Half-open range ``start <= col < end``."""
@@ -95,123 +43,30 @@ def filter_time_range(df: DataFrame, col: str, start, end) -> DataFrame:
     return df.filter((c >= F.lit(start)) & (c < F.lit(end)))
 
 
-def filter_between(df: DataFrame, col: str, lo, hi) -> DataFrame:
-    """Inclusive range ``lo <= col <= hi``."""
-    return df.filter(F.col(col).between(F.lit(lo), F.lit(hi)))
-
-
-def filter_in(df: DataFrame, col: str, values: Iterable) -> DataFrame:
-    return df.filter(F.col(col).isin(list(values)))
-
-
-def filter_like(df: DataFrame, col: str, pattern: str) -> DataFrame:
-    return df.filter(F.col(col).like(pattern))
-
-
-def filter_not_null(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    cond = F.lit(True)
-    for c in cols:
-        cond = cond & F.col(c).isNotNull()
-    return df.filter(cond)
-
-
 # ---------------------------------------------------------------------- joins
 
-def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> bool:
-    """True if ``df`` has at most ``max_rows`` rows.
-
-    The check reads no more than ``max_rows + 1`` rows, so it stays cheap even
-    when the answer is no.
-    """
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def lookup_side(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark a stored lookup table for broadcast if its size is proven small, else leave it
-    to a shuffle join.
-
-    Meant for lookups read from storage, where the check reads at most
-    ``max_rows + 1`` rows.  Sides derived by aggregation are joined plainly
-    instead: adaptive execution measures them after their shuffle and
-    broadcasts them then if they turn out small.
-    """
-    return F.broadcast(df) if fits_broadcast(df, max_rows) else df
-
-
-def join_inner(left: DataFrame, right: DataFrame, on) -> DataFrame:
-    return left.join(right, on, "inner")
-
-
-def join_left(fact: DataFrame, lookup: DataFrame, on) -> DataFrame:
-    return fact.join(lookup, on, "left")
-
-
-def join_right(left: DataFrame, right: DataFrame, on) -> DataFrame:
-    return left.join(right, on, "right")
-
 
 def join_full_outer(a: DataFrame, b: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Full outer join on composite keys; key columns are merged, the absent side stays NULL."""
     return a.join(b, list(keys), "full_outer")
 
 
-def join_anti(left: DataFrame, right: DataFrame, on) -> DataFrame:
-    return left.join(right, on, "left_anti")
-
-
-def join_broadcast(large: DataFrame, small: DataFrame, on, how: str = "inner",
-                   max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Join without shuffling ``large`` when ``small`` is proven small."""
-    return large.join(lookup_side(small, max_rows), on, how)
-
-
-def join_sort_merge(a: DataFrame, b: DataFrame, on, how: str = "inner") -> DataFrame:
-    """Shuffle both sides on the key, sort and merge (for two large inputs)."""
-    return a.hint("merge").join(b, on, how)
-
-
 def join_role_playing(fact: DataFrame, dim: DataFrame, dim_key: str,
-                      roles: Mapping[str, str], how: str = "inner",
-                      max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+                      roles: Mapping[str, str], how: str = "inner") -> DataFrame:
     """Join one dimension once per role, e.g. as pickup zone and as dropoff zone.
 
     ``roles`` maps a fact column to the prefix given to the dimension's columns
     for that role (``{"PULocationID": "pickup_"}``).
     """
-    small = fits_broadcast(dim, max_rows)
     out = fact
     for fact_col, prefix in roles.items():
         aliased = dim.select(*[F.col(c).alias(prefix + c) for c in dim.columns])
-        side = F.broadcast(aliased) if small else aliased
-        out = out.join(side, F.col(fact_col) == F.col(prefix + dim_key), how)
+        out = out.join(aliased, F.col(fact_col) == F.col(prefix + dim_key), how)
     return out
 
 
 # --------------------------------------------------------------- aggregations
 
-def agg_global(df: DataFrame, measures: Sequence[Column]) -> DataFrame:
-    return df.agg(*measures)
-
-
-def agg_grouped(df: DataFrame, keys: Sequence, measures: Sequence[Column]) -> DataFrame:
-    return df.groupBy(*keys).agg(*measures)
-
-
-def agg_distinct(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    return df.select(*cols).distinct()
-
-
-def agg_count_distinct(df: DataFrame, col: str) -> DataFrame:
-    return df.agg(F.count_distinct(col).alias(f"distinct_{col}"))
-
-
-def agg_approx_distinct(df: DataFrame, cols: Sequence[str], keys: Sequence = (),
-                        rsd: float = 0.02, name: str = "approx_distinct") -> DataFrame:
-    """HyperLogLog++ estimate of distinct values (or tuples) per group."""
-    target = F.struct(*cols) if len(cols) > 1 else F.col(cols[0])
-    est = F.approx_count_distinct(target, rsd).alias(name)
-    return df.groupBy(*keys).agg(est) if keys else df.agg(est)
-
 
 def agg_share(df: DataFrame, key: str, count_name: str = "trips",
               share_name: str = "share_pct", scale: int = 2) -> DataFrame:
@@ -226,28 +81,8 @@ def agg_share(df: DataFrame, key: str, count_name: str = "trips",
                               F.round(F.lit(100.0) * F.col(count_name) / total, scale))
 
 
-def agg_reduce_by_key(df: DataFrame, keys: Sequence, value: str,
-                      predicate: Column | None = None) -> DataFrame:
-    """Filter, then per key the sum of ``value`` and the row count.
-
-    Spark plans this as a partial aggregate before the shuffle and a final one
-    after it, the map-side combine that a hand-written reduce-by-key does.
-    """
-    src = df.filter(predicate) if predicate is not None else df
-    return src.groupBy(*keys).agg(F.sum(value).alias("amount"),
-                                  F.count(F.lit(1)).alias("number_records"))
-
-
 # ------------------------------------------------------------ sorts and top-k
 
-def sort_rows(df: DataFrame, keys: Sequence[Column]) -> DataFrame:
-    return df.orderBy(*keys)
-
-
-def limit_rows(df: DataFrame, n: int) -> DataFrame:
-    """Any ``n`` rows, as a preview."""
-    return df.limit(n)
-
 
 def top_k(df: DataFrame, order: Sequence[Column], k: int, rank_name: str | None = "rank") -> DataFrame:
     """The first ``k`` rows in ``order``, optionally numbered 1..k.

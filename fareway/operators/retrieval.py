@@ -13,7 +13,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fareway.operators.relational import BROADCAST_ROW_LIMIT, fits_broadcast
+from fareway.session import work_dir
 
 # Maximal runs of Unicode letters or decimal digits.
 TOKEN_PATTERN = r"[^\p{L}\p{Nd}]+"
@@ -73,19 +73,20 @@ def cosine_top_k(questions: DataFrame, docs: DataFrame, k: int = 3,
     """For each question, the ``k`` documents with the highest cosine similarity of term
     counts (0 when either vector is empty), ties by smaller document id.
 
-    Plan: the questions' term counts are small and broadcast (after a size
-    check).  Each document is tokenized once and its squared norm folded inside
+    Plan: the questions' term counts are stored first, so Spark knows their size
+    and broadcasts them if they are small; any number of questions works.  Each document is tokenized once and its squared norm folded inside
     the row; its tokens are kept only if some question uses them, counted per
-    (document, term), and joined to the broadcast question terms, so dot
+    (document, term), and joined to the question terms, so dot
     products are sums by (question, document).  Documents themselves are never
     shuffled, only (document, term) counts and per-question partial sums.  Dot products and norms are
     integer sums, so equal documents get exactly equal scores.  Questions with
     fewer than ``k`` documents sharing a term are filled with the smallest-id
     documents at similarity 0.
     """
-    qc = term_counts(questions, q_id, q_text)
-    if not fits_broadcast(qc, BROADCAST_ROW_LIMIT):
-        raise ValueError("question term vectors exceed the broadcast limit; split the questions")
+    spark = docs.sparkSession
+    stored = f"{work_dir(spark, 'question-terms')}/terms"
+    term_counts(questions, q_id, q_text).write.parquet(stored)
+    qc = spark.read.parquet(stored)
     qn = squared_norms(qc, q_id)
     # The norm is a column of the document row before the explode, so it is
     # computed once per document rather than once per token.
@@ -96,12 +97,12 @@ def cosine_top_k(questions: DataFrame, docs: DataFrame, k: int = 3,
     occurrences = toks.select(d_id, "d2", F.explode_outer("_toks").alias("term"))
     # Only terms some question uses can add to a dot product; count those per
     # document (combined inside each task), then pair them with the questions.
-    vocab = F.broadcast(qc.select("term").distinct())
+    vocab = qc.select("term")
     pairs = (occurrences.join(vocab, "term", "left_semi")
              .groupBy(d_id, "d2", "term").agg(F.count(F.lit(1)).alias("n")))
-    dots = (pairs.join(F.broadcast(qc.withColumnRenamed("n", "qn_")), "term")
+    dots = (pairs.join(qc.withColumnRenamed("n", "qn_"), "term")
             .groupBy(q_id, d_id, "d2").agg(F.sum(F.col("n") * F.col("qn_")).alias("dot")))
-    scored = (dots.join(F.broadcast(qn.withColumnRenamed("norm2", "q2")), q_id)
+    scored = (dots.join(qn.withColumnRenamed("norm2", "q2"), q_id)
               .select(q_id, d_id, (F.col("dot") / F.sqrt(F.col("q2") * F.col("d2"))).alias("similarity")))
     # Zero-similarity candidates: the 2k smallest document ids for every question,
     # so a question sharing terms with fewer than k documents still gets k rows.

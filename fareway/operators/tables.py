@@ -11,6 +11,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from fareway.functions.scalar import hour_start
 
@@ -18,11 +19,7 @@ from fareway.functions.scalar import hour_start
 def sink_parquet(df: DataFrame, path: str, n_files: int | None = None,
                  mode: str = "errorifexists") -> None:
     """Write Parquet as ``n_files`` balanced files (1 = a single file) or as Spark partitions it."""
-    out = df
-    if n_files == 1:
-        out = df.coalesce(1)
-    elif n_files:
-        out = df.repartition(n_files)
+    out = df.repartition(n_files) if n_files else df
     out.write.mode(mode).parquet(path)
 
 
@@ -91,17 +88,16 @@ def table_view(df: DataFrame, name: str) -> DataFrame:
     return df
 
 
-def table_create(spark: SparkSession, name: str, schema: str, path: str,
+def table_create(spark: SparkSession, name: str, schema: str | StructType, path: str,
                  comments: Mapping[str, str] | None = None) -> None:
     """Create an empty typed Parquet table at ``path`` if absent, with column descriptions."""
-    cols = []
-    for part in schema.split(","):
-        col = part.strip()
-        cname = col.split()[0]
-        note = (comments or {}).get(cname)
-        cols.append(f"{col} COMMENT '{note}'" if note else col)
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({', '.join(cols)}) USING parquet "
-              f"LOCATION '{path}'")
+    columns = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    described = StructType([
+        StructField(c.name, c.dataType, c.nullable,
+                    c.metadata | ({"comment": comments[c.name]} if c.name in (comments or {}) else {}))
+        for c in columns.fields])
+    if not spark.catalog.tableExists(name):
+        spark.catalog.createTable(name, path=path, source="parquet", schema=described)
 
 
 def table_describe(spark: SparkSession, database: str | None = None) -> DataFrame:

@@ -193,7 +193,7 @@ def append_with_schema_evolution(df: DataFrame, root: str) -> DataFrame:
     same = None
     for n in reversed(versions):
         cur = spark.read.parquet(f"{root}/schema_v{n}")
-        if [f.name for f in cur.schema.fields] == [f.name for f in df.schema.fields]:
+        if cur.dtypes == df.dtypes:
             same = n
         break
     target = same if same is not None else ((versions[-1] + 1) if versions else 1)

@@ -71,7 +71,7 @@ def clean_trips(raw: DataFrame, payments: DataFrame, start: str, end: str) -> Da
     inside = R.filter_time_range(raw, "pickup_datetime", F.lit(start).cast("timestamp_ntz"),
                                  F.lit(end).cast("timestamp_ntz")).filter(F.col("fare_amount") >= 0)
     pay = payments.select(F.col("payment_type_id").alias("payment_type"), "payment_type_name")
-    named = R.join_broadcast(inside, pay, "payment_type", "left")
+    named = inside.join(pay, "payment_type", "left")
     cols = STAGING_COLUMNS + ["extracted_at"]
     best = dedup_latest(named.select(*cols), STAGING_KEY, ["extracted_at"])
     return best.select(*STAGING_COLUMNS)

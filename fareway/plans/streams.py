@@ -8,8 +8,11 @@ stream instead, the same query functions run continuously.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from fareway.operators import relational as R
 from fareway.operators.loads import VersionedTable
@@ -19,41 +22,47 @@ from fareway.sources.topics import arrival_bounds, read_topic_stream, stage_topi
 from fareway.streaming import rides as RD
 from fareway.streaming.sinks import BatchAppendSink, ReplaceSink, UpsertSink
 
-REPLAY_SLICES = 8
 WINDOW_KEY = ["window_start", "PULocationID"]
 
 
 class Replay:
     """A recorded topic staged for streaming, with the job's sink and checkpoint folders."""
 
-    def __init__(self, spark: SparkSession, data_dir: str, name: str, slices: int = REPLAY_SLICES,
-                 root: str | None = None):
+    def __init__(self, spark: SparkSession, data_dir: str, name: str, root: str | None = None):
         use_utc(spark)
         self.spark = spark
         self.base = root or work_dir(spark, name)
         self.records = read_table(spark, data_dir, RIDE_MESSAGES)
-        self.bounds = arrival_bounds(self.records, slices)
+        self.bounds = arrival_bounds(self.records)
         self.topic = f"{self.base}/topic"
         self.checkpoint = f"{self.base}/checkpoint"
 
     def feed(self, first: int = 0, last: int | None = None) -> None:
-        """Stage slices ``first..last``; the records are read once for all slices."""
-        self.records.persist()
-        try:
-            stage_topic_replay(self.records, self.topic, self.bounds, first, last)
-        finally:
-            self.records.unpersist()
+        """Stage slices ``first..last``."""
+        stage_topic_replay(self.records, self.topic, self.bounds, first, last)
 
     def stream(self) -> DataFrame:
         return read_topic_stream(self.spark, self.topic)
 
+    def play(self, query: Callable[[DataFrame], DataFrame], sink, mode: str,
+             first: int = 0, last: int | None = None) -> None:
+        """Stage slices ``first..last`` one by one and let the query drain each before the next.
+
+        Records thus arrive in order between micro-batches, while each slice is
+        written and read by many tasks.
+        """
+        for n in range(first, len(self.bounds) if last is None else last + 1):
+            self.feed(n, n)
+            run_until_drained(query(self.stream()), sink, self.checkpoint, mode)
+
 
 def run_until_drained(df: DataFrame, sink, checkpoint: str, mode: str,
-                      processing_time: str | None = None) -> None:
+                      processing_time: str | None = None) -> StreamingQuery:
     """Run a streaming query through ``sink`` (a foreachBatch function).
 
     With ``processing_time`` unset it processes everything available and
-    stops; otherwise it triggers on that interval until stopped.
+    stops; otherwise (for example ``10 seconds``) it triggers on that interval until
+    the returned query is stopped.
     """
     w = (df.writeStream.outputMode(mode).foreachBatch(sink)
          .option("checkpointLocation", checkpoint))
@@ -61,6 +70,7 @@ def run_until_drained(df: DataFrame, sink, checkpoint: str, mode: str,
     q = w.start()
     if processing_time is None:
         q.awaitTermination()
+    return q
 
 
 # --------------------------------------------------------------- pass-through
@@ -88,9 +98,8 @@ class PassthroughSink:
 def ride_event_passthrough(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Decode every ride message and append it, pickup as a UTC timestamp, to the events table."""
     r = Replay(spark, data_dir, "ride_event_passthrough", root=root)
-    r.feed()
     sink = PassthroughSink(r.base)
-    run_until_drained(r.stream(), sink, r.checkpoint, "append")
+    r.play(lambda topic: topic, sink, "append")
     return sink.events.read(spark).select(*PASSTHROUGH_COLUMNS)
 
 
@@ -122,11 +131,8 @@ FROM d WHERE pickup_datetime IS NOT NULL GROUP BY 1, 2
 
 # ------------------------------------------------------------ hourly upserts
 
-def _hourly_upsert(r: Replay, delay: str | None, table: VersionedTable,
-                   checkpoint: str | None = None) -> None:
-    rides = RD.with_event_time(RD.decode_rides(r.stream()), delay)
-    run_until_drained(RD.hourly_zone_revenue(rides), UpsertSink(table, WINDOW_KEY),
-                      checkpoint or r.checkpoint, "update")
+def _hourly_totals(topic: DataFrame, delay: str | None = None) -> DataFrame:
+    return RD.hourly_zone_revenue(RD.with_event_time(RD.decode_rides(topic), delay))
 
 
 def hourly_zone_revenue_upsert(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
@@ -134,9 +140,8 @@ def hourly_zone_revenue_upsert(spark: SparkSession, data_dir: str, root: str | N
     watermark, upserted on (window_start, PULocationID).  Late records of closed windows
     are dropped."""
     r = Replay(spark, data_dir, "hourly_zone_revenue_upsert", root=root)
-    r.feed()
     table = VersionedTable(spark, f"{r.base}/hourly_zone_revenue")
-    _hourly_upsert(r, RD.WATERMARK_DELAY, table)
+    r.play(lambda topic: _hourly_totals(topic, RD.WATERMARK_DELAY), UpsertSink(table, WINDOW_KEY), "update")
     return table.read()
 
 
@@ -147,9 +152,8 @@ def late_event_correction(spark: SparkSession, data_dir: str, root: str | None =
     rewrites that window's row, so the final table equals the batch aggregate.
     """
     r = Replay(spark, data_dir, "late_event_correction", root=root)
-    r.feed()
     table = VersionedTable(spark, f"{r.base}/hourly_zone_revenue")
-    _hourly_upsert(r, None, table)
+    r.play(_hourly_totals, UpsertSink(table, WINDOW_KEY), "update")
     return table.read()
 
 
@@ -166,27 +170,25 @@ def hourly_upsert_restart(spark: SparkSession, data_dir: str, root: str | None =
     r = Replay(spark, data_dir, "hourly_upsert_restart", root=root)
     table = VersionedTable(spark, f"{r.base}/hourly_zone_revenue")
     half = len(r.bounds) // 2
-    r.feed(0, half - 1)
-    _hourly_upsert(r, None, table)
-    r.feed(half)
-    _hourly_upsert(r, None, table)
-    _hourly_upsert(r, None, table, checkpoint=f"{r.base}/checkpoint_fresh")
+    sink = UpsertSink(table, WINDOW_KEY)
+    r.play(_hourly_totals, sink, "update", 0, half - 1)
+    r.play(_hourly_totals, sink, "update", half)
+    run_until_drained(_hourly_totals(r.stream()), sink, f"{r.base}/checkpoint_fresh", "update")
     return table.read()
 
 
 # ---------------------------------------------------- green-trip windows
 
-def _green_events(r: Replay) -> DataFrame:
-    return RD.with_event_time(RD.decode_green(r.stream()), RD.WATERMARK_DELAY, "event_time")
+def _green_events(topic: DataFrame) -> DataFrame:
+    return RD.with_event_time(RD.decode_green(topic), RD.WATERMARK_DELAY, "event_time")
 
 
 def five_minute_zone_counts(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Green trips per pickup zone in 5-minute tumbling windows; each window is appended
     once, after the 5-second watermark closes it."""
     r = Replay(spark, data_dir, "five_minute_zone_counts", root=root)
-    r.feed()
     sink = BatchAppendSink(f"{r.base}/five_minute_zone_counts")
-    run_until_drained(RD.tumbling_zone_counts(_green_events(r), "5 minutes"), sink, r.checkpoint, "append")
+    r.play(lambda topic: RD.tumbling_zone_counts(_green_events(topic), "5 minutes"), sink, "append")
     return sink.read(spark)
 
 
@@ -194,9 +196,8 @@ def zone_session_counts(spark: SparkSession, data_dir: str, root: str | None = N
     """Per pickup zone, sessions of green trips closing after more than 5 minutes without a
     trip, appended once the watermark passes their end."""
     r = Replay(spark, data_dir, "zone_session_counts", root=root)
-    r.feed()
     sink = BatchAppendSink(f"{r.base}/zone_sessions")
-    run_until_drained(RD.zone_sessions(_green_events(r), "5 minutes"), sink, r.checkpoint, "append")
+    r.play(lambda topic: RD.zone_sessions(_green_events(topic), "5 minutes"), sink, "append")
     return sink.read(spark)
 
 
@@ -216,19 +217,16 @@ def longest_zone_sessions(spark: SparkSession, data_dir: str, k: int = 10,
 def hourly_tip_totals(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Total tips per hour across all zones from the green-trip stream."""
     r = Replay(spark, data_dir, "hourly_tip_totals", root=root)
-    r.feed()
     sink = BatchAppendSink(f"{r.base}/hourly_tips")
-    run_until_drained(RD.tumbling_totals(_green_events(r), "1 hour", "tip_amount", "total_tip"),
-                      sink, r.checkpoint, "append")
+    r.play(lambda topic: RD.tumbling_totals(_green_events(topic), "1 hour", "tip_amount", "total_tip"), sink, "append")
     return sink.read(spark)
 
 
 def green_stream_running_count(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Drain the green-trip topic once, counting all messages, decodable ones, and long trips."""
     r = Replay(spark, data_dir, "green_stream_running_count", root=root)
-    r.feed()
     table = VersionedTable(spark, f"{r.base}/green_counts")
-    run_until_drained(RD.running_counts(r.stream()), ReplaceSink(table), r.checkpoint, "complete")
+    r.play(RD.running_counts, ReplaceSink(table), "complete")
     return table.read()
 
 
@@ -248,11 +246,9 @@ def sliding_hour_zone_counts(spark: SparkSession, data_dir: str, root: str | Non
     """Ride counts per pickup zone in 1-hour windows sliding every 15 minutes, with each
     zone's dense rank within its window (1 = busiest), over the whole topic."""
     r = Replay(spark, data_dir, "sliding_hour_zone_counts", root=root)
-    r.feed()
-    rides = RD.with_event_time(RD.decode_rides(r.stream()), None)
     table = VersionedTable(spark, f"{r.base}/sliding_counts")
-    run_until_drained(RD.sliding_zone_counts(rides, "1 hour", "15 minutes", "pickup_datetime"),
-                      UpsertSink(table, WINDOW_KEY), r.checkpoint, "update")
+    r.play(lambda topic: RD.sliding_zone_counts(RD.with_event_time(RD.decode_rides(topic), None), "1 hour", "15 minutes",
+                                                "pickup_datetime"), UpsertSink(table, WINDOW_KEY), "update")
     counts = table.read()
     w = Window.partitionBy("window_start").orderBy(F.col("num_trips").desc())
     return counts.withColumn("rank_in_window", F.dense_rank().over(w))

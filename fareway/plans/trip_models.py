@@ -107,7 +107,7 @@ def fact_trips(green: DataFrame, yellow: DataFrame, zones: DataFrame, payments:
                             {"PULocationID": "pickup_", "DOLocationID": "dropoff_"}, "inner")
     pay = payments.select(F.col("payment_type_id").alias("payment_type"),
                           F.col("payment_type_name").alias("payment_type_description"))
-    j = R.join_broadcast(j, pay, "payment_type", "left")
+    j = j.join(pay, "payment_type", "left")
     return j.select(
         "trip_id", "service_type", F.col("VendorID").alias("vendor_id"), "pickup_datetime",
         "dropoff_datetime", F.col("PULocationID").alias("pickup_location_id"),

@@ -130,12 +130,9 @@ def hourly_zone_revenue_report(spark: SparkSession, data_dir: str,
         "service_zone")
     cols = ["hour", "zone", "green_amount", "green_number_records", "yellow_amount",
             "yellow_number_records", "Borough", "zone_name", "service_zone"]
-    report = R.join_broadcast(joined, zones, "zone", "inner").select(*cols)
-    # Parquet column names must differ ignoring case, so the stored report keeps
-    # 'zone_name'; the returned frame names it 'Zone'.
+    report = joined.join(zones, "zone", "inner").select(*cols)
     report.write.mode("overwrite").parquet(f"{base}/revenue_report")
-    return spark.read.parquet(f"{base}/revenue_report").select(
-        *[F.col(c).alias("Zone") if c == "zone_name" else F.col(c) for c in cols])
+    return spark.read.parquet(f"{base}/revenue_report")
 
 
 HOURLY_ZONE_REVENUE_SQL = """
@@ -152,7 +149,7 @@ j AS (
          green_amount, green_number_records, yellow_amount, yellow_number_records
   FROM g FULL OUTER JOIN y ON g.hour = y.hour AND g.zone = y.zone)
 SELECT j.hour, j.zone, green_amount, green_number_records, yellow_amount, yellow_number_records,
-       z.Borough, z.Zone, z.service_zone
+       z.Borough, z.Zone AS zone_name, z.service_zone
 FROM j JOIN taxi_zones z ON j.zone = z.LocationID
 """
 
@@ -194,7 +191,7 @@ def zone_pickup_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     per_id = (read_table(spark, data_dir, FHV).groupBy("PULocationID")
               .agg(F.count(F.lit(1)).alias("trips")))
     zones = read_table(spark, data_dir, ZONES).select(F.col("LocationID").alias("PULocationID"), "Zone")
-    per_name = (R.join_broadcast(per_id, zones, "PULocationID")
+    per_name = (per_id.join(zones, "PULocationID")
                 .groupBy("Zone").agg(F.sum("trips").alias("trips")))
     return per_name.withColumn("rank", F.dense_rank().over(Window.orderBy(F.col("trips").asc())))
 
@@ -587,7 +584,7 @@ def zone_revenue_ranking_by_day(spark: SparkSession, data_dir: str, day: str = "
              for df in trips_by_service(spark, data_dir).values()]
     per_id = parts[0].unionByName(parts[1]).groupBy("PULocationID").agg(F.sum("total_amount").alias("revenue"))
     zones = read_table(spark, data_dir, ZONES).select(F.col("LocationID").alias("PULocationID"), "Zone")
-    per_name = R.join_broadcast(per_id, zones, "PULocationID").groupBy("Zone").agg(
+    per_name = per_id.join(zones, "PULocationID").groupBy("Zone").agg(
         F.sum("revenue").alias("revenue"))
     return R.top_k(per_name, [F.col("revenue").desc(), F.col("Zone").asc()], k)
 

@@ -40,10 +40,10 @@ _LATTICE = [("int", T.IntegerType()), ("bigint", T.LongType()), ("double", T.Dou
             ("timestamp_ntz", T.TimestampNTZType())]
 
 
-def infer_types(strings: DataFrame, sample_rows: int | None = 1000) -> T.StructType:
-    """Narrowest type per text column that every sampled non-empty value casts to.
+def infer_types(strings: DataFrame, sample_rows: int | None = None) -> T.StructType:
+    """Narrowest type per text column that every non-empty value casts to.
 
-    One aggregation over the first ``sample_rows`` rows (all rows if None);
+    One aggregation over all rows, or over the first ``sample_rows`` if given;
     the candidates are int, bigint, double and timestamp, else string.
     """
     sample = strings.limit(sample_rows) if sample_rows else strings
@@ -65,8 +65,8 @@ def infer_types(strings: DataFrame, sample_rows: int | None = 1000) -> T.StructT
 
 
 def scan_csv_inferred(spark: SparkSession, paths: str | Sequence[str],
-                      sample_rows: int | None = 1000) -> DataFrame:
-    """CSV typed by inference from the first ``sample_rows`` rows (or all rows)."""
+                      sample_rows: int | None = None) -> DataFrame:
+    """CSV typed by inference from all rows, or the first ``sample_rows`` if given."""
     strings = scan_csv_strings(spark, paths)
     return cast_strictly(strings, infer_types(strings, sample_rows))
 

@@ -3,36 +3,36 @@
 A live deployment reads a broker (``spark.readStream.format("kafka")``); the
 records it returns have the columns of ``schemas.TOPIC_RECORD``.  A recorded
 topic (records kept as a table) is replayed through Spark's file stream source:
-``stage_topic_replay`` writes the records as arrival-ordered slice files, one
-file per slice and slices in arrival order, and ``read_topic_stream`` reads
-them one file per micro-batch.  The file source's checkpointed log gives the
+``stage_topic_replay`` writes slices of arrival time, each with as many tasks as it
+has input splits, and a job drains one slice before the next is written.  The file source's checkpointed log gives the
 same resume-after-restart behaviour as broker offsets.
 """
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fareway.schemas import TOPIC_RECORD
 
 
-def arrival_bounds(records: DataFrame, slices: int) -> list[tuple]:
-    """Split the records' broker-time span into ``slices`` equal half-open ranges."""
+def arrival_bounds(records: DataFrame, step: timedelta = timedelta(days=2)) -> list[tuple]:
+    """Split the records' broker-time span into half-open ranges of ``step``, the last one open."""
     lo, hi = records.agg(F.min("timestamp"), F.max("timestamp")).first()
     if lo is None:
         return []
-    step = (hi - lo) / slices
+    slices = (hi - lo) // step + 1
     edges = [lo + step * i for i in range(slices)] + [None]
     return [(edges[i], edges[i + 1]) for i in range(slices)]
 
 
 def stage_topic_replay(records: DataFrame, folder: str, bounds: list[tuple],
                        first: int = 0, last: int | None = None) -> None:
-    """Write slices ``first..last`` of the records to ``folder``, one file per slice, in order.
+    """Write slices ``first..last`` of the records to ``folder``, in order.
 
-    A record belongs to the slice whose range holds its broker timestamp; within
-    a slice rows are in (partition, offset) order.  Slices are written one after
+    A record belongs to the slice whose range holds its broker timestamp.  Slices are written one after
     another so that their files' modification times follow arrival order.
     """
     last = len(bounds) - 1 if last is None else last
@@ -40,14 +40,13 @@ def stage_topic_replay(records: DataFrame, folder: str, bounds: list[tuple],
         cond = F.col("timestamp") >= F.lit(lo)
         if hi is not None:
             cond = cond & (F.col("timestamp") < F.lit(hi))
-        (records.filter(cond).coalesce(1).sortWithinPartitions("partition", "offset")
-         .write.mode("append").parquet(folder))
+        records.filter(cond).write.mode("append").parquet(folder)
 
 
-def read_topic_stream(spark: SparkSession, folder: str, files_per_batch: int = 1) -> DataFrame:
-    """Stream the staged topic records, ``files_per_batch`` slice files per micro-batch."""
-    return (spark.readStream.schema(TOPIC_RECORD).option("maxFilesPerTrigger", files_per_batch)
-            .parquet(folder))
+def read_topic_stream(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
+    """Stream the staged topic records: all new files in a micro-batch, or ``files_per_batch``."""
+    reader = spark.readStream.schema(TOPIC_RECORD)
+    return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(folder)
 
 
 def read_broker_stream(spark: SparkSession, servers: str, topics: str,

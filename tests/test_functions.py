@@ -111,3 +111,26 @@ def test_hour_start_keeps_wall_clock_in_any_session_zone(spark):
         assert df.select(S.hour_start("t")).first()[0] == dt.datetime(2022, 3, 13, 2, 0, 0)
     finally:
         spark.conf.set("spark.sql.session.timeZone", prev)
+
+
+def test_long_and_tiny_numbers_keep_every_digit(spark):
+    values = [0.30000000000000004, 0.3, 1e-13, -1.5e-9, 1.25e7, 123456789012.5, 1e22, -0.0, 10.0]
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i int, v double")
+    got = [r.t for r in df.orderBy("i").select(S.plain_text("v", T.DoubleType()).alias("t")).collect()]
+    assert got == ["0.30000000000000004", "0.3", "0.0000000000001", "-0.0000000015", "12500000",
+                   "123456789012.5", "1" + "0" * 22, "0", "10"]
+
+
+@pytest.mark.parametrize("zone", ["UTC", "America/New_York"])
+def test_wall_clock_times_ignore_the_session_zone(spark, zone):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", zone)
+    try:
+        # New York has no 02:30 on this day.
+        row = spark.sql("SELECT timestamp_ntz'2022-03-13 02:30:00' a, timestamp_ntz'2022-03-13 04:00:00' b").select(
+            S.duration("a", "b", "minutes").alias("minutes"), S.plain_text("a", T.TimestampNTZType()).alias("text"),
+            S.wall_clock_epoch_millis("a").alias("millis"),
+            S.parse_wall_clock(F.lit("2022-03-13 02:30:00")).cast("string").alias("parsed")).first()
+        assert tuple(row) == (90.0, "2022-03-13 02:30:00", 1647138600000, "2022-03-13 02:30:00")
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)

@@ -123,3 +123,11 @@ def test_day_partitioned_interval_replace_rewrites_only_its_days(spark, scratch)
                                 "2022-01-05 02:00:00", "2022-01-05 04:00:00")
     assert _rows(t.read()) == [(d(2022, 1, 5, 1), 1), (d(2022, 1, 5, 3), 7), (d(2022, 3, 1), 3)]
     assert _rows(t.read(days=[dt.date(2022, 3, 1)])) == [(d(2022, 3, 1), 3)]
+
+
+def test_incremental_load_continues_after_an_empty_first_load(spark, scratch):
+    rows = spark.createDataFrame([(1, 10), (2, 20)], "id int, at int")
+    L.load_incremental(rows.limit(0), f"{scratch}/cursor", "at")
+    L.load_incremental(rows, f"{scratch}/cursor", "at")
+    L.load_incremental(rows, f"{scratch}/cursor", "at")
+    assert sorted(r.id for r in spark.read.parquet(f"{scratch}/cursor").collect()) == [1, 2]

@@ -92,8 +92,3 @@ def test_top_k_orders_and_numbers(spark):
     df = spark.createDataFrame([("b", 5), ("a", 5), (None, 5), ("c", 1)], "k string, n int")
     got = [(r.k, r.rank) for r in R.top_k(df, [F.col("n").desc(), F.col("k").asc_nulls_last()], 3).collect()]
     assert got == [("a", 1), ("b", 2), (None, 3)]
-
-
-def test_lookup_broadcast_only_when_small(spark):
-    small = spark.range(10)
-    assert R.fits_broadcast(small, 10) and not R.fits_broadcast(small, 9)

@@ -35,7 +35,7 @@ def _one_per_batch(spark, scratch, events):
                T0 + dt.timedelta(seconds=e[5].timestamp() - T0.timestamp() + 0.5)) for e in events]
     folder = f"{scratch}/topic"
     stage_topic_replay(recs, folder, bounds)
-    return read_topic_stream(spark, folder)
+    return read_topic_stream(spark, folder, files_per_batch=1)
 
 
 def _ten_second_counts(rides):
