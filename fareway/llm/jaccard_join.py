@@ -10,7 +10,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fareway.llm.components import connected_components, own_pairs, paired_blocks, spanning_roots
+from fareway.llm.components import connected_components, own_pairs, paired_blocks, possible_members, spanning_roots
 from fareway.llm.staging import staged
 from fareway.llm.words import LOWER, mixed, span_hashes, spans, text_bytes
 from fareway.sources.tables import read_table
@@ -87,24 +87,6 @@ def verify_members(rows: pd.DataFrame, similarity: float, size: int) -> pd.DataF
     return pd.concat(found) if found else pd.DataFrame({"a": [], "b": [], "links": []}, dtype="int64")
 
 
-def possible_members(rows: DataFrame, key: str, members: DataFrame, member: str, bits: int = 1 << 24) -> DataFrame:
-    """Rows whose key may be among the members, before an exact join.
-
-    The members' hashes set bits in a table of fixed size, at most ``bits`` / 64 rows,
-    which every task can hold.  Texts without a candidate then need not be shuffled.
-    """
-    def place(column):
-        slot = F.pmod(F.xxhash64(column), F.lit(bits))
-        return F.floor(slot / 64).alias("word"), (slot % 64).cast("int")
-
-    word, bit = place(member)
-    table = (members.select(word, F.call_function("shiftleft", F.lit(1).cast("bigint"), bit).alias("bit"))
-             .groupBy("word").agg(F.bit_or("bit").alias("set")))
-    word, bit = place(key)
-    return (rows.join(F.broadcast(table), word == F.col("word"))
-            .where(F.getbit("set", bit) == 1).drop("word", "set"))
-
-
 def join_similar(documents: DataFrame, document: str = "doc_id", text: str = "text", size: int = 5,
                  similarity: float = 0.8, recall: float = 0.999, side: int = 256) -> DataFrame:
     """Link texts whose sets of ``size``-word runs have a Jaccard similarity of ``similarity`` or more.

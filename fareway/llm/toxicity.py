@@ -10,6 +10,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fareway.llm.components import possible_members
+from fareway.llm.staging import staged
 from fareway.llm.words import LOWER, span_hashes, spans, text_bytes
 from fareway.sources.tables import read_table
 
@@ -187,8 +189,11 @@ def score_toxicity(documents: DataFrame, labels: DataFrame, document: str = "doc
     """
     held_out = F.crc32(F.col(document).cast("string").cast("binary")) % folds == 1
     known = labels.select(F.col(document).alias("labelled"), F.col(label).alias("toxic"))
-    learn = (documents.where(~held_out).select(F.col(document).alias("doc"), F.col(text).alias("text"))
-             .join(known.where("toxic IN (0, 1)"), F.col("doc") == F.col("labelled")).select("text", "toxic"))
+    known = known.where("toxic IN (0, 1)")
+    texts = documents.where(~held_out).select(F.col(document).alias("doc"), F.col(text).alias("text"))
+    # Labels grow with the corpus, so both sides are shuffled; texts without a label stay where they are.
+    learn = staged(possible_members(texts, "doc", known, "labelled")
+                   .join(known.hint("merge"), F.col("doc") == F.col("labelled")).select("text", "toxic"), "labelled-texts")
     model = fit_toxicity(learn)
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
