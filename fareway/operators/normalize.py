@@ -78,27 +78,24 @@ def normalize_child_tables(df: DataFrame, root: str, ids: Sequence[str], table:
     return tables
 
 
-def write_tables_tracked(tables: Mapping[str, DataFrame], store, load_id: str) -> DataFrame:
-    """Replace each table in ``store`` (a mapping name -> versioned table) and record the load.
+def write_tables_tracked(tables: Mapping[str, DataFrame], store, load_id: str, log_path: str) -> None:
+    """Replace each table in ``store`` (a mapping name -> versioned table) and log the load.
 
-    Row counts are observed while each table is written (no second scan).
-    Returns the load record: load_id, table_name, row_count, status.
+    Row counts are observed while each table is written (no second scan).  The log
+    gets one row per table: load_id, table_name, row_count, status, loaded_at.  A
+    table that cannot be written is logged as failed before its error is raised.
     """
     spark = next(iter(tables.values())).sparkSession
     rows = []
-    for name, df in tables.items():
-        obs = Observation(f"rows_{name}")
-        observed = df.observe(obs, F.count(F.lit(1)).alias("n"))
-        status = "loaded"
-        try:
-            store[name].replace(observed)
-            n = obs.get["n"]
-        except Exception:
-            status, n = "failed", None
-            rows.append((load_id, name, n, status))
-            raise
-        rows.append((load_id, name, n, status))
-    return spark.createDataFrame(rows, "load_id string, table_name string, row_count bigint, status string")
+    try:
+        for name, df in tables.items():
+            rows.append((load_id, name, None, "failed"))
+            obs = Observation(f"rows_{name}")
+            store[name].replace(df.observe(obs, F.count(F.lit(1)).alias("n")))
+            rows[-1] = (load_id, name, obs.get["n"], "loaded")
+    finally:
+        log = spark.createDataFrame(rows, "load_id string, table_name string, row_count bigint, status string")
+        log.withColumn("loaded_at", F.current_timestamp()).write.mode("append").parquet(log_path)
 
 
 def add_row_ids(df: DataFrame, id_cols: Sequence[str], name: str = "row_id") -> DataFrame:

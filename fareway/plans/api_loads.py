@@ -46,9 +46,7 @@ def book_search_load(spark: SparkSession, data_dir: str, root: str | None = None
     base = root or work_dir(spark, "book_search_load")
     tables = book_tables(read_table(spark, data_dir, BOOK_PAGES))
     store = {name: L.VersionedTable(spark, f"{base}/{name}") for name in tables}
-    load_id = uuid.uuid4().hex
-    record = write_tables_tracked(tables, store, load_id)
-    record.withColumn("loaded_at", F.current_timestamp()).write.mode("append").parquet(f"{base}/_loads")
+    write_tables_tracked(tables, store, uuid.uuid4().hex, f"{base}/_loads")
     return store["books"].read().select(*BOOK_COLUMNS)
 
 

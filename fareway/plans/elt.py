@@ -203,12 +203,14 @@ class IntervalRun:
         return Q.check_suite(self.staging.read(STAGING_SCHEMA), [Q.row_count_at_least(1)])
 
     def build_report(self, start: str, end: str) -> None:
-        """Replace the report rows of the interval's pickup dates from the staged trips."""
+        """Replace the report rows of every pickup date the interval touches.
+
+        A date is always built from all of its staged trips, so two half-day runs
+        give the same report as one run over the day.
+        """
         lo, hi = interval_dates(start, end)
         days = [lo + dt.timedelta(days=i) for i in range((hi - lo).days)]
-        staged = R.filter_time_range(self.staging.read(STAGING_SCHEMA, days=days), "pickup_datetime",
-                                     F.lit(start).cast("timestamp_ntz"), F.lit(end).cast("timestamp_ntz"))
-        report = daily_report(staged)
+        report = daily_report(self.staging.read(STAGING_SCHEMA, days=days))
         inside = (F.col("trip_date") >= F.lit(lo)) & (F.col("trip_date") < F.lit(hi))
         current = self.report.read(report.schema)
         self.report.replace(current.filter(~inside).unionByName(report.filter(inside)))
@@ -248,14 +250,16 @@ def staged_trips_interval_load(spark: SparkSession, data_dir: str, start: str =
 def daily_trip_report(spark: SparkSession, data_dir: str, start: str = DEFAULT_START,
                       end: str = DEFAULT_END, root: str | None = None) -> DataFrame:
     """Daily trips, passengers, money and averages per service and payment name for
-    ``[start, end)``; replaces only the interval's dates in the report table."""
-    run = IntervalRun(spark, _run_root(spark, "daily_trip_report", root))
+    ``[start, end)``; replaces only the interval's dates in the report table and
+    stores the results of the report's checks beside it."""
+    base = _run_root(spark, "daily_trip_report", root)
+    run = IntervalRun(spark, base)
     with ThreadPoolExecutor(2) as pool:
         for f in [pool.submit(run.ingest, data_dir), pool.submit(run.load_lookup, data_dir)]:
             f.result()
     run.stage(start, end)
     run.build_report(start, end)
-    run.report_checks().collect()
+    run.report_checks().write.mode("overwrite").parquet(f"{base}/trips_report_checks")
     return run.report.read()
 
 
@@ -319,7 +323,9 @@ def daily_report_upsert(spark: SparkSession, data_dir: str, root: str | None = N
 
     target = L.VersionedTable(spark, f"{base}/trips_report")
     target.replace(report("2022-01-01", "2022-07-01"))
-    L.load_merge_upsert(report("2022-06-01", "2023-01-01"), target, REPORT_KEY)
+    batch = L.VersionedTable(spark, f"{base}/report_batch")
+    batch.replace(report("2022-06-01", "2023-01-01"))
+    L.load_merge_upsert(batch.read(), target, REPORT_KEY)
     return target.read()
 
 

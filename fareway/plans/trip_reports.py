@@ -207,12 +207,12 @@ SELECT Zone, trips, CAST(dense_rank() OVER (ORDER BY trips) AS INTEGER) AS rank
 def top_tip_dropoff_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each pickup zone name, the dropoff zone name of its largest single tip.
 
-    ``min(struct(-tip, dropoff))`` per pickup zone picks the largest tip and,
-    among ties, the smallest dropoff name in one aggregation that combines
-    partially in each task, so a busy pickup zone is never gathered in one place.
+    Trips are first reduced to the largest tip per pair of zone ids, so only those
+    pairs meet the lookup.  ``min(struct(-tip, dropoff))`` per pickup zone then picks
+    the largest tip and, among ties, the smallest dropoff name.
     """
-    g = read_table(spark, data_dir, GREEN).select("PULocationID", "DOLocationID", "tip_amount") \
-        .filter(F.col("tip_amount").isNotNull())
+    g = (read_table(spark, data_dir, GREEN).filter(F.col("tip_amount").isNotNull())
+         .groupBy("PULocationID", "DOLocationID").agg(F.max("tip_amount").alias("tip_amount")))
     zones = read_table(spark, data_dir, ZONES).select("LocationID", "Zone")
     j = R.join_role_playing(g, zones, "LocationID",
                             {"PULocationID": "pu_", "DOLocationID": "do_"}, "inner")

@@ -32,3 +32,14 @@ def test_failed_staging_check_skips_the_report(spark, sf001, scratch):
     assert len(report) == 6 and all(v == (None, "skipped") for v in report)
     assert all(v[1] == "passed" for k, v in status.items() if k[0] == "payment_lookup")
     assert not elt.IntervalRun(spark, scratch).report.exists()
+
+
+def test_half_day_runs_give_the_report_of_the_whole_day(spark, sf001, scratch):
+    morning = ("2022-01-05 00:00:00", "2022-01-05 12:00:00")
+    afternoon = ("2022-01-05 12:00:00", "2022-01-06 00:00:00")
+    elt.daily_trip_report(spark, sf001, *morning, root=f"{scratch}/halves")
+    halves = elt.daily_trip_report(spark, sf001, *afternoon, root=f"{scratch}/halves")
+    whole = elt.daily_trip_report(spark, sf001, morning[0], afternoon[1], root=f"{scratch}/whole")
+    assert _rows(halves) == _rows(whole) != []
+    checks = spark.read.parquet(f"{scratch}/whole/trips_report_checks").collect()
+    assert len(checks) == 6 and all(c.passed for c in checks)

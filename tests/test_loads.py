@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fareway.operators import loads as L
+from fareway.operators.normalize import write_tables_tracked
 
 SCHEMA = "k string, v int"
 
@@ -131,3 +132,14 @@ def test_incremental_load_continues_after_an_empty_first_load(spark, scratch):
     L.load_incremental(rows, f"{scratch}/cursor", "at")
     L.load_incremental(rows, f"{scratch}/cursor", "at")
     assert sorted(r.id for r in spark.read.parquet(f"{scratch}/cursor").collect()) == [1, 2]
+
+
+def test_a_failed_table_is_logged_before_its_error_is_raised(spark, scratch):
+    good = spark.createDataFrame([("A", 0), ("B", 1)], SCHEMA)
+    bad = good.select("k", (F.lit(1) / F.col("v")).cast("int").alias("v"))
+    tables = {"good": good, "bad": bad}
+    store = {name: L.VersionedTable(spark, f"{scratch}/{name}") for name in tables}
+    with pytest.raises(Exception, match="DIVIDE_BY_ZERO"):
+        write_tables_tracked(tables, store, "load-1", f"{scratch}/log")
+    log = spark.read.parquet(f"{scratch}/log").select("table_name", "row_count", "status")
+    assert {tuple(r) for r in log.collect()} == {("good", 2, "loaded"), ("bad", None, "failed")}
