@@ -1,7 +1,9 @@
 """From raw documents to packed training sequences, stage by stage.
 
 Every stage takes the documents that the one before kept and is written out before
-the next begins, so a lost executor never repeats earlier stages.
+the next begins, so a lost executor never repeats earlier stages.  Documents are followed
+by their ids; a row without one cannot be followed and goes at the first stage it meets.
+Columns beside ``doc_id``, ``text``, ``lang`` and ``source`` are carried along under any name.
 """
 
 from __future__ import annotations
@@ -32,23 +34,24 @@ def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def without_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, with every secret overwritten by as many asterisks."""
     found = (scan_secrets(docs).where("size(spans) > 0").dropDuplicates(["doc_id"])
-             .select(F.col("doc_id").alias("secret_doc"), "spans"))
+             .select(F.col("doc_id").alias("found_in"), "spans"))
 
     def overwritten(text, span):
         length = (span["end"] - span["start"]).cast("int")
         return F.overlay(text, F.repeat(F.lit("*"), length), (span["start"] + 1).cast("int"), length)
 
-    clean = F.when(F.col("spans").isNull(), F.col("text")).otherwise(F.aggregate("spans", F.col("text"), overwritten))
-    return (docs.join(found, F.col("doc_id") == F.col("secret_doc"), "left")
-            .select(*[clean.alias(c) if c == "text" else F.col(c) for c in docs.columns]))
+    clean = F.when(F.col("spans").isNull(), F.col("doc.text")).otherwise(F.aggregate("spans", F.col("doc.text"), overwritten))
+    return (docs.where("doc_id IS NOT NULL").select(F.struct("*").alias("doc"))
+            .join(found, F.col("doc.doc_id") == F.col("found_in"), "left")
+            .select(F.col("doc").withField("text", clean).alias("doc")).select("doc.*"))
 
 
 def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document as often as the mix takes it, which may be never."""
-    copies = (mix_sources(docs).where("copies > 0").groupBy(F.col("doc_id").alias("mixed_doc"))
-              .agg(F.max("copies").alias("copies")))
-    return (docs.join(copies, F.col("doc_id") == F.col("mixed_doc"))
-            .withColumn("copy", F.explode(F.sequence(F.lit(1).cast("bigint"), "copies"))).select(*docs.columns))
+    taken = (mix_sources(docs).where("copies > 0").groupBy(F.col("doc_id").alias("taken_id"))
+             .agg(F.max("copies").alias("copies")))
+    return (docs.select(F.struct("*").alias("doc")).join(taken, F.col("doc.doc_id") == F.col("taken_id"))
+            .select("doc", F.explode(F.sequence(F.lit(1).cast("bigint"), "copies"))).select("doc.*"))
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
