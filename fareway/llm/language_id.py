@@ -51,7 +51,7 @@ def codewords(languages: int) -> np.ndarray:
     if languages <= 5:
         others = range(1, languages)
         splits = [set(c) for n in range(1, languages) for c in combinations(others, n)]
-        return np.array([[1 if i in s else -1 for s in splits] for i in range(languages)]).reshape(languages, -1)
+        return np.array([[1 if i in s else -1 for s in splits] for i in range(languages)]).reshape(languages, len(splits))
     draw = np.random.Generator(np.random.PCG64(11))
     bits = 10 + 5 * int(np.ceil(np.log2(languages)))
     best, distance = None, -1
