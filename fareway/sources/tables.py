@@ -19,6 +19,7 @@ BOOK_PAGES = "book_search_pages"
 TRIP_API_PAGES = "trip_api_pages"
 PRODUCTS = "product_feed"
 PLAYERS = "player_profiles"
+TRIP_FILE_LINES = "trip_file_lines"
 DOCUMENTS = "documents"
 QUESTIONS = "benchmark"
 
