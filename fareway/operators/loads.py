@@ -18,6 +18,7 @@ Large tables replaced by time interval are day-partitioned instead
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -320,7 +321,12 @@ class DayPartitionedTable:
 def load_time_interval_by_day(df: DataFrame, table: DayPartitionedTable, time_col: str, start, end,
                               schema: T.StructType | None = None) -> None:
     """Interval replace on a day-partitioned table: only the days overlapping
-    ``[start, end)`` are read and rewritten."""
+    ``[start, end)`` are rewritten, and only days that it cuts are read.
+
+    Rows of a cut day that stay are first copied to a new folder beside the table, so
+    that no task ever reads what is being overwritten and a failed write can be repeated
+    from there.
+    """
     import datetime as dt
 
     lo = dt.datetime.fromisoformat(str(start))
@@ -328,8 +334,13 @@ def load_time_interval_by_day(df: DataFrame, table: DayPartitionedTable, time_co
     days = [lo.date() + dt.timedelta(days=i) for i in range((hi.date() - lo.date()).days + 1)]
     lo_c, hi_c = F.lit(start).cast("timestamp_ntz"), F.lit(end).cast("timestamp_ntz")
     inside = (F.col(time_col) >= lo_c) & (F.col(time_col) < hi_c)
-    current = table.read(schema or df.schema, days=days)
-    kept = current.filter(~inside)
-    new = df.select(*current.columns).filter(inside)
-    merged = kept.unionByName(new).withColumn(table.day_col, F.to_date(time_col))
+    midnight = dt.time()
+    first, last = dt.datetime.fromisoformat(str(start)), dt.datetime.fromisoformat(str(end))
+    cut = {moment.date() for moment in (first, last) if moment.time() != midnight}
+    merged = df.select(*(schema.names if schema else df.columns)).filter(inside)
+    if cut and table.exists():
+        beside = f"{table.path}_kept_{uuid.uuid4().hex[:12]}"
+        table.read(schema or df.schema, days=cut).filter(~inside).write.parquet(beside)
+        merged = merged.unionByName(df.sparkSession.read.parquet(beside).select(*merged.columns))
+    merged = merged.withColumn(table.day_col, F.to_date(time_col))
     table.replace_days(merged, days, spread_cols=[time_col])

@@ -180,9 +180,15 @@ class IntervalRun:
         self.staging = L.DayPartitionedTable(spark, f"{root}/staging_trips")
         self.report = L.VersionedTable(spark, f"{root}/trips_report")
 
-    def ingest(self, data_dir: str) -> None:
-        """Append the raw extracts (each rerun appends again; staging dedups)."""
-        L.load_append(raw_extracts(self.spark, data_dir), self.raw_path)
+    def ingest(self, data_dir: str, start: str, end: str) -> None:
+        """Append the raw extracts of ``[start, end)`` (each rerun appends again; staging dedups).
+
+        The time filter reaches the source scan.  A run's files hold its interval only, so
+        later runs skip them by their column statistics.
+        """
+        L.load_append(R.filter_time_range(raw_extracts(self.spark, data_dir), "pickup_datetime",
+                                          F.lit(start).cast("timestamp_ntz"), F.lit(end).cast("timestamp_ntz")),
+                      self.raw_path)
 
     def load_lookup(self, data_dir: str) -> None:
         """Replace the payment lookup on every run."""
@@ -240,7 +246,7 @@ def staged_trips_interval_load(spark: SparkSession, data_dir: str, start: str =
     """
     run = IntervalRun(spark, _run_root(spark, "staged_trips", root))
     with ThreadPoolExecutor(2) as pool:
-        for f in [pool.submit(run.ingest, data_dir), pool.submit(run.load_lookup, data_dir)]:
+        for f in [pool.submit(run.ingest, data_dir, start, end), pool.submit(run.load_lookup, data_dir)]:
             f.result()
     run.stage(start, end)
     Q.require_passed(run.staging_checks(), "staging")
@@ -255,7 +261,7 @@ def daily_trip_report(spark: SparkSession, data_dir: str, start: str = DEFAULT_S
     base = _run_root(spark, "daily_trip_report", root)
     run = IntervalRun(spark, base)
     with ThreadPoolExecutor(2) as pool:
-        for f in [pool.submit(run.ingest, data_dir), pool.submit(run.load_lookup, data_dir)]:
+        for f in [pool.submit(run.ingest, data_dir, start, end), pool.submit(run.load_lookup, data_dir)]:
             f.result()
     run.stage(start, end)
     run.build_report(start, end)
@@ -272,7 +278,7 @@ def elt_interval_run(spark: SparkSession, data_dir: str, start: str = DEFAULT_ST
     """
     run = IntervalRun(spark, _run_root(spark, "elt_interval_run", root))
     with ThreadPoolExecutor(2) as pool:
-        for f in [pool.submit(run.ingest, data_dir), pool.submit(run.load_lookup, data_dir)]:
+        for f in [pool.submit(run.ingest, data_dir, start, end), pool.submit(run.load_lookup, data_dir)]:
             f.result()
     results: list[tuple] = []
 
@@ -415,6 +421,27 @@ def idempotent_monthly_trip_load(spark: SparkSession, data_dir: str, root: str |
     return spark.read.parquet(target).select(*MERGE_TARGET_COLUMNS)
 
 
+def trip_load_reconciliation(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Compare the backfilled yellow trips with their files: row counts and values, file by file.
+
+    Every row is compared on all columns that the target stores; repeats need as many
+    counterparts.  Differing column types raise.  After a correct backfill nothing is
+    extra, and what is missing had come in an earlier file.
+    """
+    target = idempotent_monthly_trip_load(spark, data_dir, root).drop("unique_row_id")
+    source = read_table(spark, data_dir, YELLOW).withColumnRenamed("source_file", "filename").select(*target.columns)
+    if source.dtypes != target.dtypes:
+        raise Q.CheckFailed(f"column types differ: {source.dtypes} in the files, {target.dtypes} in the target")
+    sides = (source.withColumn("in_source", F.lit(1)).withColumn("in_target", F.lit(0))
+             .unionByName(target.withColumn("in_source", F.lit(0)).withColumn("in_target", F.lit(1))))
+    rows = sides.groupBy(*target.columns).agg(F.sum("in_source").alias("s"), F.sum("in_target").alias("t"))
+    return (rows.groupBy(F.col("filename").alias("source_file"))
+            .agg(F.sum("s").alias("source_rows"), F.sum("t").alias("target_rows"),
+                 F.sum(F.greatest(F.col("s") - F.col("t"), F.lit(0))).alias("missing_rows"),
+                 F.sum(F.greatest(F.col("t") - F.col("s"), F.lit(0))).alias("extra_rows"))
+            .withColumn("matches", (F.col("missing_rows") == 0) & (F.col("extra_rows") == 0)))
+
+
 FHV_COLUMNS = ["source_file", "hvfhs_license_num", "dispatching_base_num", "pickup_datetime",
                "dropoff_datetime", "PULocationID", "DOLocationID", "SR_Flag"]
 

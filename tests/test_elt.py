@@ -43,3 +43,18 @@ def test_half_day_runs_give_the_report_of_the_whole_day(spark, sf001, scratch):
     assert _rows(halves) == _rows(whole) != []
     checks = spark.read.parquet(f"{scratch}/whole/trips_report_checks").collect()
     assert len(checks) == 6 and all(c.passed for c in checks)
+
+
+def test_a_run_reads_and_stores_its_interval_only(spark, sf001, scratch):
+    day = ("2022-01-05 00:00:00", "2022-01-06 00:00:00")
+    elt.staged_trips_interval_load(spark, sf001, *day, root=scratch)
+    raw = spark.read.parquet(elt.IntervalRun(spark, scratch).raw_path)
+    assert {str(r[0]) for r in raw.select(F.to_date("pickup_datetime")).distinct().collect()} == {"2022-01-05"}
+
+
+def test_reconciliation_explains_every_row_of_every_file(spark, sf001):
+    got = elt.trip_load_reconciliation(spark, sf001).collect()
+    source = spark.read.parquet(f"{sf001}/yellow_trips.parquet")
+    assert {r.source_file: r.source_rows for r in got} == {r[0]: r[1] for r in source.groupBy("source_file").count().collect()}
+    assert all(r.extra_rows == 0 and r.source_rows - r.missing_rows == r.target_rows for r in got)
+    assert any(r.missing_rows for r in got) and all(r.matches == (r.missing_rows == 0) for r in got)
