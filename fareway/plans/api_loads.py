@@ -12,6 +12,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from fareway.functions import scalar as S
 from fareway.operators import loads as L
@@ -20,6 +21,7 @@ from fareway.operators import relational as R
 from fareway.operators.normalize import (normalize_child_tables, normalize_names,
                                          write_tables_tracked)
 from fareway.session import work_dir
+from fareway.sources.files import scan_json_records
 from fareway.sources.tables import BOOK_PAGES, PLAYERS, PRODUCTS, TRIP_API_PAGES, read_table
 
 # Names of the language codes shown in catalog statistics.
@@ -50,6 +52,23 @@ def book_search_load(spark: SparkSession, data_dir: str, root: str | None = None
     return store["books"].read().select(*BOOK_COLUMNS)
 
 
+def describe_dataset(spark: SparkSession, root: str) -> DataFrame:
+    """Columns and types of every stored table under ``root``, in order; load records are left out."""
+    fs, folder = L._fs(spark, root)
+    names = [s.getPath().getName() for s in fs.listStatus(folder) if s.isDirectory()]
+    rows = [(name, place, column.name, column.dataType.simpleString())
+            for name in sorted(names) if not name.startswith("_")
+            for place, column in enumerate(L.VersionedTable(spark, f"{root}/{name}").read().schema, 1)]
+    return spark.createDataFrame(rows, "table_name string, ordinal_position int, column_name string, data_type string")
+
+
+def dataset_table_describe(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Load the book-search pages and describe the tables that the load wrote."""
+    base = root or work_dir(spark, "dataset_table_describe")
+    book_search_load(spark, data_dir, base)
+    return describe_dataset(spark, base)
+
+
 BOOK_SEARCH_LOAD_SQL = """
 SELECT p.request_id, CAST(d.pos - 1 AS INTEGER) AS doc_index, d.doc.key AS key, d.doc.title AS title,
        d.doc.first_publish_year AS first_publish_year, d.doc.edition_count AS edition_count,
@@ -222,6 +241,20 @@ def read_evolved(spark: SparkSession, root: str) -> DataFrame:
 
 # --------------------------------------------------------- products, players
 
+PRODUCT_DOCUMENT = ("products array<struct<product_id: bigint, title: string, description: string, category: string, "
+                    "brand: string, price: double, discount_percentage: double, rating: double, stock: int, "
+                    "tags: array<string>>>")
+
+
+def load_product_documents(spark: SparkSession, path: str) -> DataFrame:
+    """One typed row per product of the JSON documents at ``path``, one document a line.
+
+    Text that a product lacks is 'N/A'; other missing values are NULL.
+    """
+    products = scan_json_records(spark, path, "products", T.StructType.fromDDL(PRODUCT_DOCUMENT), whole_files=False)
+    return products.select(*[F.coalesce(c, F.lit("N/A")).alias(c) if kind == "string" else c for c, kind in products.dtypes])
+
+
 def brand_average_prices(spark: SparkSession, data_dir: str,
                          fields: tuple[str, ...] = ("brand", "price")) -> DataFrame:
     """Average price per brand as given (missing brand 'N/A'), rounded to 2, highest first."""

@@ -119,10 +119,11 @@ def scan_parquet_drift(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
 # ----------------------------------------------------------------------- JSON
 
 def scan_json_records(spark: SparkSession, paths: str | Sequence[str], record_path: str | None = None,
-                      schema: T.StructType | None = None) -> DataFrame:
+                      schema: T.StructType | None = None, whole_files: bool = True) -> DataFrame:
     """One row per element of the array at ``record_path`` in JSON documents (or per
-    top-level element when the documents are arrays)."""
-    reader = spark.read.option("multiLine", "true")
+    top-level element when the documents are arrays).  Each file is one document, or
+    each line if ``whole_files`` is false."""
+    reader = spark.read.option("multiLine", whole_files)
     if schema is not None:
         reader = reader.schema(schema)
     docs = reader.json(paths)

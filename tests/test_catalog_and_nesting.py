@@ -64,3 +64,19 @@ def test_book_tables_join_back_and_load_is_recorded(spark, sf001, scratch):
     counts = {r.table_name: r.row_count for r in loads}
     assert counts["books"] == books.count() and all(r.status == "loaded" for r in loads)
     assert set(counts) == set(tables)
+
+
+def test_a_loaded_dataset_is_described_table_by_table(spark, sf001):
+    from fareway.plans import api_loads
+
+    got = {}
+    for r in api_loads.dataset_table_describe(spark, sf001).orderBy("table_name", "ordinal_position").collect():
+        got.setdefault(r.table_name, []).append((r.column_name, r.data_type))
+    values = [("request_id", "bigint"), ("doc_index", "int"), ("list_index", "int"), ("value", "string")]
+    lists = ["author_name", "author_key", "language", "ia"]
+    assert [c for c, _ in got.pop("books")] == api_loads.BOOK_COLUMNS
+    assert got == {f"books__{name}": values for name in lists} | {
+        "books__editions__docs": [("request_id", "bigint"), ("doc_index", "int"), ("edition_index", "int"),
+                                  ("key", "string"), ("title", "string")],
+        "books__editions__docs__language": [("request_id", "bigint"), ("doc_index", "int"), ("edition_index", "int"),
+                                            ("list_index", "int"), ("value", "string")]}
