@@ -3,6 +3,7 @@ import re
 from collections import Counter
 
 import pytest
+from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from fareway.operators import retrieval as RT
@@ -32,11 +33,15 @@ def test_metrics_row_and_saved_model_reload(spark, sf001, scratch):
     m = models.tip_model_train_evaluate(spark, sf001, root=scratch).first()
     assert m.root_mean_squared_error == pytest.approx(math.sqrt(m.mean_squared_error))
     out = models.tip_model_export_score(spark, sf001, root=scratch).collect()
-    assert out and all(abs(r.predicted_tip - r.reference_tip) < 1e-9 for r in out)
+    rows = models.tip_rows(spark, sf001)
+    expected = models.train_tip_model(rows).transform(rows).select("prediction").collect()
+    assert sorted(r.predicted_tip for r in out) == pytest.approx(sorted(r.prediction for r in expected), abs=1e-9)
 
 
-def test_tuning_reports_each_trial(spark, sf001):
-    trials = models.tip_model_tune(spark, sf001, trials=3).collect()
+def test_tuning_reports_each_trial_and_saves_the_best(spark, sf001, scratch):
+    trials = models.tip_model_tune(spark, sf001, trials=3, root=scratch).collect()
+    kept = PipelineModel.load(f"{scratch}/model").stages[-1]
+    assert kept.getRegParam() == pytest.approx(next(r.reg_param for r in trials if r.chosen))
     assert len(trials) == 3 and sum(r.chosen for r in trials) == 1
     best = min(trials, key=lambda r: r.validation_rmse)
     assert best.chosen
