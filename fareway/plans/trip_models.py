@@ -236,12 +236,23 @@ def yellow_trip_checks(zones: DataFrame, payments: DataFrame) -> list[Q.Check]:
     ]
 
 
-def trip_quality_checks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the yellow trip-table checks and report each (check_name, column_name,
-    violations, passed).  Loads that depend on the table call ``require_passed`` on this."""
-    y = read_table(spark, data_dir, YELLOW)
-    return Q.check_suite(y, yellow_trip_checks(read_table(spark, data_dir, ZONES),
-                                               read_table(spark, data_dir, PAYMENTS)))
+def publish_checked(trips: DataFrame, checks: list[Q.Check], root: str) -> DataFrame:
+    """Store the results of ``checks`` and publish the trips as ``<root>/checked_trips`` only if all passed.
+
+    A failed check leaves what was published before as it is.
+    """
+    results = L.VersionedTable(trips.sparkSession, f"{root}/check_results")
+    results.replace(Q.check_suite(trips, checks), n_files=1)
+    if results.read().where("NOT passed").isEmpty():
+        L.VersionedTable(trips.sparkSession, f"{root}/checked_trips").replace(trips)
+    return results.read()
+
+
+def trip_quality_checks(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Run the yellow trip-table checks, publish the table if they pass, and report each
+    check (check_name, column_name, violations, passed)."""
+    checks = yellow_trip_checks(read_table(spark, data_dir, ZONES), read_table(spark, data_dir, PAYMENTS))
+    return publish_checked(read_table(spark, data_dir, YELLOW), checks, root or work_dir(spark, "trip_quality_checks"))
 
 
 TRIP_QUALITY_CHECKS_SQL = """

@@ -44,3 +44,13 @@ def test_expectations_and_table_diff(spark):
     assert res == {"format": 2, "casing": 1, "rows": 1}
     diff = Q.check_table_diff(df, df.limit(0).unionByName(spark.createDataFrame([("B1",)], "code string")))
     assert diff.filter("side = 'unexpected'").count() == 3
+
+
+def test_a_failed_check_blocks_publishing(spark, scratch):
+    from fareway.operators.loads import VersionedTable
+    from fareway.plans.trip_models import publish_checked
+
+    good, bad = (spark.createDataFrame(rows, "fare_amount double") for rows in ([(1.0,)], [(2.0,), (-1.0,)]))
+    for trips, passed in ((good, True), (bad, False)):
+        assert [r.passed for r in publish_checked(trips, [Q.positive("fare_amount")], scratch).collect()] == [passed]
+        assert [r.fare_amount for r in VersionedTable(spark, f"{scratch}/checked_trips").read().collect()] == [1.0]
