@@ -79,6 +79,10 @@ PASSTHROUGH_COLUMNS = ["partition", "offset", "PULocationID", "DOLocationID", "t
                        "total_amount", "pickup_datetime"]
 
 
+#: Batch number of a backfill; a stream's own batches count from 0.
+BACKFILL = -1
+
+
 class PassthroughSink:
     """Decoded rides to the events table, undecodable records to a quarantine table."""
 
@@ -103,6 +107,33 @@ def ride_event_passthrough(spark: SparkSession, data_dir: str, root: str | None
     return sink.events.read(spark).select(*PASSTHROUGH_COLUMNS)
 
 
+def ride_outage_backfill(spark: SparkSession, data_dir: str, down: str = "2023-10-05 14:00:00",
+                         up: str = "2023-10-05 18:00:00", root: str | None = None) -> DataFrame:
+    """Fill the gap that an outage from ``down`` to ``up`` (UTC) left in the ride stream.
+
+    The live job reads each partition up to its position at ``down``, stops, and later
+    reads on from its position at ``up``.  The backfill brings the offsets between as
+    a batch of its own, which replaces itself when run again.  A position is the
+    smallest offset that arrived at or after a time, or the partition's end.
+    """
+    r = Replay(spark, data_dir, "ride_outage_backfill", root=root)
+    rides = r.records.where("topic = 'rides'")
+
+    def position(moment: str):
+        arrived = F.col("timestamp") >= F.lit(f"{moment}+00:00").cast("timestamp")
+        return F.coalesce(F.min(F.when(arrived, F.col("offset"))), F.max("offset") + 1)
+
+    positions = rides.groupBy("partition").agg(position(down).alias("down_at"), position(up).alias("up_at"))
+    placed = rides.join(positions, "partition")
+    sink = PassthroughSink(r.base)
+    for live in ("offset < down_at", "offset >= up_at"):
+        placed.where(live).select(*rides.columns).write.mode("append").parquet(r.topic)
+        run_until_drained(r.stream(), sink, r.checkpoint, "append")
+    sink(placed.where("offset >= down_at AND offset < up_at").select(*rides.columns), BACKFILL)
+    loaded_by = F.when(F.col("batch_id") == BACKFILL, "backfill").otherwise("live").alias("loaded_by")
+    return spark.read.parquet(sink.events.path).select("partition", "offset", loaded_by, *PASSTHROUGH_COLUMNS[2:])
+
+
 RIDE_DECODE_SQL = """
 WITH r AS (SELECT "partition", "offset", decode(value) AS v FROM ride_messages
            WHERE topic = 'rides' AND json_valid(decode(value))

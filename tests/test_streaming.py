@@ -10,6 +10,7 @@ from fareway.plans import streams
 from fareway.sources.topics import read_topic_stream, stage_topic_replay
 from fareway.streaming import rides as RD
 from fareway.streaming.sinks import BatchAppendSink, UpsertSink
+from tests.helpers import duckdb_over
 
 UTC = dt.timezone.utc
 T0 = dt.datetime(2024, 1, 1, tzinfo=UTC)
@@ -182,3 +183,15 @@ def test_longest_sessions_are_the_top_of_all_sessions(spark, sf001):
     assert [r.rank for r in top] == [1, 2, 3, 4, 5]
     durations = [r.duration_minutes for r in top]
     assert durations == sorted(durations, reverse=True) and all(d >= 5 for d in durations)
+
+
+def test_outage_backfill_brings_every_ride_once(spark, sf001, scratch):
+    got = streams.ride_outage_backfill(spark, sf001, root=scratch).collect()
+    duck = duckdb_over(sf001, ["ride_messages"])
+    every = duck.execute(f'SELECT "partition", "offset" FROM ({streams.RIDE_DECODE_SQL})').fetchall()
+    assert sorted((r.partition, r.offset) for r in got) == sorted(every)
+    first = {moment: dict(duck.execute(f"""SELECT "partition", min("offset") FROM ride_messages WHERE topic = 'rides'
+        AND epoch_ms("timestamp") >= epoch_ms(TIMESTAMP '2023-10-05 {moment}:00:00') GROUP BY 1""").fetchall()) for moment in (14, 18)}
+    end = float("inf")
+    gap = {(p, o) for p, o in every if first[14].get(p, end) <= o < first[18].get(p, end)}
+    assert gap and {(r.partition, r.offset) for r in got if r.loaded_by == "backfill"} == gap
