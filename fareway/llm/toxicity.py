@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fareway.llm.components import possible_members
+from fareway.llm.jaccard_join import join_similar
 from fareway.llm.staging import staged
 from fareway.llm.words import LOWER, span_hashes, spans, text_bytes
 from fareway.sources.tables import read_table
@@ -105,49 +106,57 @@ def chance_decay(weights: np.ndarray, share: np.ndarray) -> float:
 
 
 def fit_toxicity(labelled: DataFrame, prior: float = 10.0, drift: float = 0.7, examples: int = 20_000) -> ToxicityModel:
-    """Learn from (text, toxic) rows.
+    """Learn from stored (row, text, toxic) rows, where ``row`` is a whole number of its own for each.
 
     Every labelled text adds to the counts of its distinct words; a few numbers for
     each bucket reach the driver.  A word's weight is the log ratio of its rates
     under the two labels, with a Dirichlet prior of ``prior`` texts at the common
-    rate, less ``drift``, which makes chance segments end.  Copies of one toxic text
-    repeat a word in the same company, so a word counts for no more toxic texts than
-    it has different neighbours there.  The size constant and the output curve are
-    fitted on about ``examples`` texts drawn by hash.
+    rate, less ``drift``, which makes chance segments end.  Copies and near copies
+    are one text: under each label they count once, and so does each of their words.
+    The size constant and the output curve are fitted on about ``examples`` texts
+    drawn by hash.
     """
-    rows = labelled.where("toxic IN (0, 1)").select("text", F.col("toxic").cast("int").alias("toxic"))
+    rows = labelled.where("toxic IN (0, 1)").select("row", "text", F.col("toxic").cast("int").alias("toxic"))
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         seen, texts = np.zeros((2, 1 << BUCKET_BITS), np.int64), np.zeros(2, np.int64)
-        company = np.zeros(1 << BUCKET_BITS, np.int64)
         for batch in batches:
             for text, toxic in zip(batch["text"], batch["toxic"]):
-                words = word_buckets(text)[0]
-                seen[toxic, np.unique(words)] += 1
+                seen[toxic, np.unique(word_buckets(text)[0])] += 1
                 texts[toxic] += 1
-                if toxic:
-                    np.bitwise_or.at(company, words, np.int64(1) << (np.append(words[1:], 0) & 63))
         used = np.flatnonzero(seen.any(0))
         yield pd.DataFrame({"bucket": np.append(used, -1), "clean": np.append(seen[0, used], texts[0]),
-                            "toxic": np.append(seen[1, used], texts[1]), "company": np.append(company[used], -1)})
+                            "toxic": np.append(seen[1, used], texts[1])})
 
-    counts = (rows.mapInPandas(count, "bucket bigint, clean bigint, toxic bigint, company bigint").groupBy("bucket")
-              .agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"),
-                   F.bit_count(F.bit_or("company")).alias("company")).toPandas())
+    def repeat(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            words = [np.append(np.unique(word_buckets(x)[0]), -1) for x in batch.pop("text")]
+            held = batch.loc[batch.index.repeat([len(w) for w in words])].assign(bucket=np.concatenate(words))
+            yield held.groupby(["class_id", "toxic", "bucket"]).size().reset_index(name="texts")
+
+    copies = staged(join_similar(rows, "row").where("n_links > 0").select(F.col("row").alias("copy"), "class_id"), "labelled-copies")
+    repeated = (possible_members(rows, "row", copies, "copy").join(copies, F.col("row") == F.col("copy"))
+                .select("class_id", "toxic", "text")
+                .mapInPandas(repeat, "class_id bigint, toxic int, bucket bigint, texts bigint")
+                .groupBy("class_id", "toxic", "bucket").agg((F.sum("texts") - 1).alias("more")).where("more > 0"))
+    # All texts are counted where they lie; what copies repeat is then taken off again.
+    surplus = repeated.select("bucket", *[F.when(F.col("toxic") == t, -F.col("more")).otherwise(0).alias(name)
+                                          for t, name in enumerate(("clean", "toxic"))])
+    counts = (rows.select("text", "toxic").mapInPandas(count, "bucket bigint, clean bigint, toxic bigint").unionByName(surplus)
+              .groupBy("bucket").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")).toArrow().to_pandas())
     totals = counts[counts["bucket"] < 0]
     clean_texts, toxic_texts = float(totals["clean"].sum()), float(totals["toxic"].sum())
     weights = np.full(1 << BUCKET_BITS, -drift)
     if not clean_texts or not toxic_texts:
         return ToxicityModel(weights, 1.0, 1.0, 0.0, 5.0 if toxic_texts else -5.0)
     words = counts[counts["bucket"] >= 0]
-    # A 64-bit set that is under half full tells the number of its members well enough.
-    toxic = np.where(words["company"] <= 32, np.minimum(words["toxic"], words["company"]), words["toxic"])
     odds = toxic_texts / clean_texts
-    weights[words["bucket"]] += np.log((toxic + prior * odds / (1 + odds)) / (words["clean"] + prior / (1 + odds)) / odds)
+    weights[words["bucket"]] += np.log((words["toxic"] + prior * odds / (1 + odds))
+                                       / (words["clean"] + prior / (1 + odds)) / odds)
     decay = chance_decay(weights[words["bucket"]], (words["clean"] / words["clean"].sum()).to_numpy())
 
-    part = min(1.0, examples / (clean_texts + toxic_texts))
-    drawn = rows.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < int(part * (1 << 20)))
+    part = min(1.0, examples / rows.count())
+    drawn = rows.select("text", "toxic").where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < int(part * (1 << 20)))
 
     def segments(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -155,7 +164,7 @@ def fit_toxicity(labelled: DataFrame, prior: float = 10.0, drift: float = 0.7, e
             yield pd.DataFrame({"toxic": batch["toxic"], "words": [len(w) for w in words],
                                 "scores": [[s for _, _, s in maximal_segments(word_scores(weights, w))] for w in words]})
 
-    known = drawn.mapInPandas(segments, "toxic int, words bigint, scores array<double>").toPandas()
+    known = drawn.mapInPandas(segments, "toxic int, words bigint, scores array<double>").toArrow().to_pandas()
     # The best segments of clean texts follow a Gumbel law, whose mean is 0.5772 above its location.
     best = [decay * max(s, default=0.0) - np.log(max(n, 2))
             for t, n, s in zip(known["toxic"], known["words"], known["scores"]) if not t]
@@ -193,7 +202,8 @@ def score_toxicity(documents: DataFrame, labels: DataFrame, document: str = "doc
     texts = documents.where(~held_out).select(F.col(document).alias("doc"), F.col(text).alias("text"))
     # Labels grow with the corpus, so both sides are shuffled; texts without a label stay where they are.
     learn = staged(possible_members(texts, "doc", known, "labelled")
-                   .join(known.hint("merge"), F.col("doc") == F.col("labelled")).select("text", "toxic"), "labelled-texts")
+                   .join(known.hint("merge"), F.col("doc") == F.col("labelled"))
+                   .select(F.monotonically_increasing_id().alias("row"), "text", "toxic"), "labelled-texts")
     model = fit_toxicity(learn)
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
