@@ -9,20 +9,24 @@ from pyspark.sql import functions as F
 from fareway.llm.staging import staged
 
 
-def paired_blocks(members: DataFrame, keys: list[str], member: str, side: int) -> DataFrame:
+def paired_blocks(members: DataFrame, keys: list[str], member: str, side: int, rows: int) -> DataFrame:
     """Deal each group's members into pairs of blocks, so that all members meet.
 
     A group is cut by hash into blocks of about ``side`` members.  Each member is
     sent to every pair that holds its block, as columns ``first``, ``second`` and its
     own ``block``.  Groups of one member, which have nobody to meet, are left out.
+    Column ``bin`` gathers whole pairs into bins of about ``rows`` rows, so a bin is no
+    larger where a group is.
     """
     sizes = (members.groupBy(*keys).agg(F.count("*").alias("members")).where("members > 1")
-             .select(*[F.col(k).alias(f"group_{k}") for k in keys], F.ceil(F.col("members") / side).alias("blocks")))
+             .select(*[F.col(k).alias(f"group_{k}") for k in keys], "members", F.ceil(F.col("members") / side).alias("blocks")))
+    bins = 1 + (sizes.agg(F.sum(F.col("members") * F.col("blocks"))).first()[0] or 0) // rows
     return (members.join(sizes, [F.col(k) == F.col(f"group_{k}") for k in keys])
             .withColumn("block", F.pmod(F.xxhash64(member), F.col("blocks")))
             .withColumn("other", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1)))
             .withColumn("first", F.least("block", "other")).withColumn("second", F.greatest("block", "other"))
-            .drop("other", "blocks", *[f"group_{k}" for k in keys]))
+            .withColumn("bin", F.pmod(F.xxhash64(*keys, "first", "second"), F.lit(bins)))
+            .drop("other", "members", "blocks", *[f"group_{k}" for k in keys]))
 
 
 def possible_members(rows: DataFrame, key: str, members: DataFrame, member: str, bits: int = 1 << 24) -> DataFrame:

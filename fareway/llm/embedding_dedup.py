@@ -112,9 +112,8 @@ def duplicate_embeddings(embeddings: DataFrame, vector: str = "vec_id", embeddin
     capped = staged(same.mapInPandas(cap, f"member bigint, copies bigint, label {label_type}, length bigint, "
                                           "unit binary, caps array<bigint>"), "embedding-caps")
 
-    meeting = paired_blocks(capped.withColumn("cap", F.explode("caps")), ["label", "length", "cap"], "member", side)
-    bins = 1 + capped.count() // 1000
-    links = staged(meeting.groupBy(F.pmod(F.xxhash64("label", "length", "cap", "first", "second"), F.lit(bins)))
+    meeting = paired_blocks(capped.withColumn("cap", F.explode("caps")), ["label", "length", "cap"], "member", side, rows=1000)
+    links = staged(meeting.groupBy("bin")
                    .applyInPandas(lambda rows: link_members(rows, cosine), "a bigint, b bigint, links bigint"), "embedding-links")
     counts = links.groupBy(F.col("a").alias("linked")).agg(F.sum("links").alias("links"))
     groups = connected_components(links.select("a", "b"))

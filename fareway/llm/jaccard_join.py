@@ -129,11 +129,10 @@ def join_similar(documents: DataFrame, document: str = "doc_id", text: str = "te
     groups = staged(connected_components(edges).select("node", F.col("component").alias("group"))
                     .join(classes.select("member", "copies"), F.col("node") == F.col("member")).drop("node"), "ngram-groups")
 
-    meeting = paired_blocks(groups, ["group"], "member", side)
-    bins = 1 + groups.count() // 500
+    meeting = paired_blocks(groups, ["group"], "member", side, rows=500)
     candidates = possible_members(texts, "doc", groups, "member")
     compared = (meeting.join(candidates, F.col("member") == F.col("doc")).drop("doc")
-                .groupBy(F.pmod(F.xxhash64("group", "first", "second"), F.lit(bins)))
+                .groupBy("bin")
                 .applyInPandas(lambda rows: verify_members(rows, similarity, size), "a bigint, b bigint, links bigint"))
     links = staged(compared, "ngram-links")
     counts = links.groupBy(F.col("a").alias("linked")).agg(F.sum("links").alias("links"))

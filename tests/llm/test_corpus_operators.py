@@ -25,6 +25,12 @@ def test_components_of_a_long_chain_and_single_nodes(spark):
     assert {r.node: r.component for r in got} == reached(pairs, {n for p in pairs for n in p}) and len(got) == 44
 
 
+def test_bins_stay_small_in_a_large_group(spark):
+    members = spark.range(1200).selectExpr("id AS member", "0 AS group")
+    bins = components.paired_blocks(members, ["group"], "member", side=16, rows=200).groupBy("bin").count().collect()
+    assert sum(r["count"] for r in bins) == 1200 * 75 and max(r["count"] for r in bins) < 1000
+
+
 def test_near_copies_link_as_in_brute_force(spark):
     draw = np.random.default_rng(3)
     texts = [words(draw, 60) for _ in range(30)]
