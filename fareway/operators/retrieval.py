@@ -1,13 +1,17 @@
 """Document retrieval: term vectors, an embedding store, and exact cosine top-k context.
 
-Similarity is computed as a join of sparse term vectors on the term: the
-question side is small and broadcast after a size check, so the document side
-is never shuffled for the join; only (question, document) partial sums move,
-and a per-question rank limit is applied before the final shuffle.
+Similarity is computed where the documents are: questions go to them in blocks of bounded
+size, and only each task's best documents per question come back.
 """
 
 from __future__ import annotations
 
+from collections import Counter
+from collections.abc import Iterator
+from functools import partial
+
+import numpy as np
+import pandas as pd
 from pyspark.ml.feature import HashingTF, Normalizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
@@ -18,6 +22,9 @@ from fareway.session import work_dir
 # Maximal runs of Unicode letters or decimal digits.
 TOKEN_PATTERN = r"[^\p{L}\p{Nd}]+"
 
+#: Stands for a missing question id.
+NO_ID = -(2**63)
+
 
 def tokens(text: F.Column) -> F.Column:
     """Lower-cased tokens of a text (empty array for NULL or no tokens)."""
@@ -31,10 +38,6 @@ def term_counts(df: DataFrame, id_col: str, text_col: str) -> DataFrame:
             .groupBy(id_col, "term").agg(F.count(F.lit(1)).alias("n")))
 
 
-def squared_norms(counts: DataFrame, id_col: str) -> DataFrame:
-    return counts.groupBy(id_col).agg(F.sum(F.col("n") * F.col("n")).alias("norm2"))
-
-
 def embed_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                     dims: int = 256) -> DataFrame:
     """Encode each text as an L2-normalised hashed term-count vector of ``dims`` floats.
@@ -49,73 +52,115 @@ def embed_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     return unit.select(id_col, vector_to_array("_unit", "float32").alias("embedding"))
 
 
-def squared_norm_of_tokens(toks: F.Column) -> F.Column:
-    """Sum of squared term counts of a token array, computed in the row (no shuffle).
-
-    The tokens are sorted and runs of equal tokens are folded: each run of
-    length r adds r^2.
+class Questions:
+    """One block of questions as posting lists: per term, the questions that use it and how often."""
+
+    def __init__(self, ids: list, counts: pd.DataFrame):
+        self.ids = ids
+        code, terms = pd.factorize(counts["term"])
+        order = np.argsort(code, kind="stable")
+        self.terms = {t: i for i, t in enumerate(terms)}
+        self.first = np.searchsorted(code[order], np.arange(len(terms) + 1))
+        self.question = np.searchsorted(ids, counts["question"].to_numpy(np.int64)[order])
+        self.count = counts["n"].to_numpy(np.int64)[order]
+        self.norm2 = np.bincount(self.question, self.count**2, len(ids))
+
+    def dot_products(self, row: np.ndarray, term: np.ndarray, count: np.ndarray, rows: int) -> np.ndarray:
+        """Documents by questions, from the documents' (row, term, count) triples."""
+        uses = self.first[term + 1] - self.first[term]
+        at = np.repeat(self.first[term] - np.cumsum(uses) + uses, uses) + np.arange(uses.sum())
+        cell = np.repeat(row, uses) * len(self.ids) + self.question[at]
+        return np.bincount(cell, np.repeat(count, uses) * self.count[at], rows * len(self.ids)).reshape(rows, -1)
+
+
+class Leaders:
+    """The ``k`` best documents so far of every question, ties by smaller id."""
+
+    def __init__(self, questions: int, k: int):
+        self.k, self.bar = k, np.full(questions, -1.0)
+        self.question, self.document, self.similarity = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)
+
+    def add(self, documents: np.ndarray, similarity: np.ndarray) -> None:
+        enters = similarity >= self.bar
+        row, question = np.nonzero(enters)
+        question = np.append(self.question, question)
+        document = np.append(self.document, documents[row])
+        score = np.append(self.similarity, similarity[enters])
+        order = np.lexsort((document, -score, question))
+        question, document, score = question[order], document[order], score[order]
+        rank = np.arange(len(question)) - np.searchsorted(question, question)
+        self.bar[question[rank == self.k - 1]] = score[rank == self.k - 1]
+        best = rank < self.k
+        self.question, self.document, self.similarity = question[best], document[best], score[best]
+
+
+def best_documents(batches: Iterator[pd.DataFrame], questions: Questions, k: int,
+                   cells: int = 1 << 21) -> Iterator[pd.DataFrame]:
+    """Compare a task's documents with a block of questions and keep each question's ``k`` best.
+
+    A document's terms are weighed only if it can still enter some question's list: its
+    similarity is at most the share of its norm that lies on terms of the questions.
     """
-    init = F.struct(F.lit(None).cast("string").alias("prev"), F.lit(0).cast("bigint").alias("run"),
-                    F.lit(0).cast("bigint").alias("acc"))
-
-    def step(acc, t):
-        same = acc["prev"].eqNullSafe(t)
-        return F.struct(t.alias("prev"),
-                        F.when(same, acc["run"] + 1).otherwise(F.lit(1).cast("bigint")).alias("run"),
-                        F.when(same, acc["acc"]).otherwise(acc["acc"] + acc["run"] * acc["run"]).alias("acc"))
-
-    return F.aggregate(F.sort_array(toks), init, step, lambda acc: acc["acc"] + acc["run"] * acc["run"])
+    leaders = Leaders(len(questions.ids), k)
+    step = max(1, cells // max(1, len(questions.ids)))
+    for batch in batches:
+        for at in range(0, len(batch), step):
+            part = batch.iloc[at:at + step]
+            row, term, count, norm2 = [], [], [], np.zeros(len(part))
+            for i, words in enumerate(part["words"]):
+                used = Counter(words.split())
+                norm2[i] = sum(n * n for n in used.values())
+                known = [(questions.terms[w], used[w]) for w in used.keys() & questions.terms.keys()]
+                if sum(n * n for _, n in known) * (1 + 1e-9) >= max(leaders.bar.min(), 0) ** 2 * norm2[i]:
+                    row += [i] * len(known)
+                    term += [t for t, _ in known]
+                    count += [n for _, n in known]
+            dots = questions.dot_products(*(np.array(x, np.int64) for x in (row, term, count)), len(part))
+            scale = np.sqrt(norm2[:, None] * questions.norm2)
+            leaders.add(part["document"].to_numpy(np.int64), np.divide(dots, scale, out=np.zeros(dots.shape), where=scale > 0))
+    yield pd.DataFrame({"question": np.array(questions.ids, np.int64)[leaders.question], "document": leaders.document,
+                        "similarity": leaders.similarity})
 
 
 def cosine_top_k(questions: DataFrame, docs: DataFrame, k: int = 3,
                  q_id: str = "item_id", q_text: str = "text",
-                 d_id: str = "doc_id", d_text: str = "text") -> DataFrame:
+                 d_id: str = "doc_id", d_text: str = "text", block_terms: int = 1 << 20) -> DataFrame:
     """For each question, the ``k`` documents with the highest cosine similarity of term
     counts (0 when either vector is empty), ties by smaller document id.
 
-    Plan: the questions' term counts are stored first, so Spark knows their size
-    and broadcasts them if they are small; any number of questions works.  Each document is tokenized once and its squared norm folded inside
-    the row; its tokens are kept only if some question uses them, counted per
-    (document, term), and joined to the question terms, so dot
-    products are sums by (question, document).  Documents themselves are never
-    shuffled, only (document, term) counts and per-question partial sums.  Dot products and norms are
-    integer sums, so equal documents get exactly equal scores.  Questions with
-    fewer than ``k`` documents sharing a term are filled with the smallest-id
-    documents at similarity 0.
+    Questions are dealt into blocks of about ``block_terms`` terms, whose posting lists every task can
+    hold.  Each task scores its documents against a block and passes on only its own
+    ``k`` best per question, so neither documents nor (question, document) pairs are shuffled.
+    Dot products and norms are whole numbers, so equal documents get exactly equal scores.
+
+    Rows that share a question id are one question.  Questions without an id match nothing.
+    Documents without an id are left out; ids are whole numbers.
     """
     spark = docs.sparkSession
     stored = f"{work_dir(spark, 'question-terms')}/terms"
-    term_counts(questions, q_id, q_text).write.parquet(stored)
-    qc = spark.read.parquet(stored)
-    qn = squared_norms(qc, q_id)
-    # The norm is a column of the document row before the explode, so it is
-    # computed once per document rather than once per token.
-    toks = (docs.select(d_id, tokens(F.col(d_text)).alias("_toks"))
-            .withColumn("d2", squared_norm_of_tokens(F.col("_toks"))))
-    # explode_outer: a plain explode would make Spark re-derive the tokens in a
-    # pushed-down "non-empty" filter, splitting every text twice.
-    occurrences = toks.select(d_id, "d2", F.explode_outer("_toks").alias("term"))
-    # Only terms some question uses can add to a dot product; count those per
-    # document (combined inside each task), then pair them with the questions.
-    vocab = qc.select("term")
-    pairs = (occurrences.join(vocab, "term", "left_semi")
-             .groupBy(d_id, "d2", "term").agg(F.count(F.lit(1)).alias("n")))
-    dots = (pairs.join(qc.withColumnRenamed("n", "qn_"), "term")
-            .groupBy(q_id, d_id, "d2").agg(F.sum(F.col("n") * F.col("qn_")).alias("dot")))
-    scored = (dots.join(qn.withColumnRenamed("norm2", "q2"), q_id)
-              .select(q_id, d_id, (F.col("dot") / F.sqrt(F.col("q2") * F.col("d2"))).alias("similarity")))
-    # Zero-similarity candidates: the 2k smallest document ids for every question,
-    # so a question sharing terms with fewer than k documents still gets k rows.
-    smallest = (docs.select(d_id).orderBy(F.col(d_id).asc()).limit(2 * k)
-                .agg(F.sort_array(F.collect_list(d_id)).alias("ids")).scalar())
-    zeros = questions.select(q_id).distinct().select(
-        q_id, F.explode(smallest).alias(d_id), F.lit(0.0).alias("similarity"))
-    order = [F.col("similarity").desc(), F.col(d_id).asc()]
-    w = Window.partitionBy(q_id).orderBy(*order)
-    # A document may appear twice (scored and as a zero candidate): keep the top
-    # 3k rows per question (limited per task before the shuffle), drop those
-    # repeats, then rank.
-    head = (scored.unionByName(zeros).withColumn("_r", F.row_number().over(w))
-            .filter(F.col("_r") <= 3 * k).groupBy(q_id, d_id).agg(F.max("similarity").alias("similarity")))
-    best = head.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
-    return best.select(q_id, F.col("rank").cast("int").alias("rank"), d_id, "similarity")
+    asked = questions.select(F.coalesce(F.col(q_id).cast("bigint"), F.lit(NO_ID)).alias("question"), F.col(q_text).alias("text"))
+    # Every question also has an empty term, so that those without words are listed too.
+    (term_counts(asked.where(F.col("question") != NO_ID), "question", "text")
+     .unionByName(asked.select("question", F.lit("").alias("term"), F.lit(0).cast("bigint").alias("n")).distinct())
+     .write.parquet(stored))
+    terms = spark.read.parquet(stored)
+    blocks = 1 + terms.count() // block_terms
+    words = F.array_join(tokens(F.col(d_text)), " ")
+    cores = spark.sparkContext.defaultParallelism
+    if docs.rdd.getNumPartitions() < cores:
+        # A small table may be one block of one file; dealt out, its texts are split by all cores.
+        docs = docs.select(d_id, d_text).repartition(cores)
+    texts = docs.where(F.col(d_id).isNotNull()).select(F.col(d_id).cast("bigint").alias("document"), words.alias("words"))
+    found = None
+    for n in range(blocks):
+        counts = terms.where(F.pmod(F.xxhash64("question"), F.lit(blocks)) == n).toPandas()
+        if len(counts):
+            block = Questions(sorted(counts["question"].unique().tolist()), counts)
+            best = texts.mapInPandas(partial(best_documents, questions=block, k=k),
+                                     "question bigint, document bigint, similarity double")
+            found = best if found is None else found.unionByName(best)
+    if found is None:
+        found = spark.createDataFrame([], "question bigint, document bigint, similarity double")
+    order = Window.partitionBy("question").orderBy(F.col("similarity").desc(), "document")
+    return (found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+            .select(F.nullif("question", F.lit(NO_ID)).alias(q_id), "rank", F.col("document").alias(d_id), "similarity"))

@@ -78,6 +78,13 @@ def test_context_retrieval_matches_brute_force(spark):
         got.setdefault(r.item_id, []).append((r.rank, r.doc_id))
     got = {k: [doc for _, doc in sorted(v)] for k, v in got.items()}
     assert got == _brute_force(questions, docs)
+    # In several blocks, with a document without an id and questions that share one or have none.
+    more = q.unionByName(spark.createDataFrame([(10, "fast"), (None, "cab")], "item_id bigint, text string"))
+    blocks = RT.cosine_top_k(more, d.unionByName(spark.createDataFrame([(None, "cab")], d.schema)), 3, block_terms=4).collect()
+    assert {(r.item_id, r.rank) for r in blocks} == {(i, n) for i in (10, 11, 12, 13, None) for n in (1, 2, 3)}
+    assert [r.doc_id for r in sorted(blocks, key=lambda r: r.rank) if r.item_id == 11] == got[11]
+    assert [r.similarity for r in blocks if r.item_id is None] == [0.0] * 3
+    assert RT.cosine_top_k(q, d.limit(0)).count() == 0 and RT.cosine_top_k(q.limit(0), d).count() == 0
 
 
 def test_embeddings_are_unit_vectors(spark, sf001, scratch):
