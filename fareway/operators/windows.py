@@ -10,10 +10,13 @@ and patch bucket edges from a small per-bucket aggregate.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fareway.session import work_dir
+
 
 def win_row_number(df: DataFrame, partition: Sequence, order: Sequence[Column],
                    name: str = "row_number") -> DataFrame:
@@ -82,24 +85,66 @@ def win_moving_avg(df: DataFrame, col: str, partition: Sequence, order: Sequence
     return df.withColumn(name or f"moving_avg_{col}", F.avg(col).over(w))
 
 
+def _same_group(keys: Sequence[str], names: Sequence[str]) -> Column:
+    """Rows of one group; NULL keys form a group of their own."""
+    return reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(k)) for c, k in zip(keys, names)], F.lit(True))
+
+
+def group_percentiles(df: DataFrame, col: str, p: float, keys: Sequence[str], name: str = "percentile",
+                      accuracy: int = 10_000, margin: float | None = None) -> DataFrame:
+    """Exact linearly interpolated percentile of ``col``, one row per group, as a stored table.
+
+    A first pass sketches which values lie within ``margin`` of the wanted rank.  A second one counts
+    what is below them and keeps only them apart, so of a hot group a few rows in ten
+    thousand meet in one task.  If a sketch missed, that group's percentile is aggregated
+    from all its values.  Groups without values have NULL.
+    """
+    spark = df.sparkSession
+    names = [f"_group_{i}" for i in range(len(keys))]
+    rows = df.select(*[F.col(c).alias(k) for c, k in zip(keys, names)], F.col(col).cast("double").alias("_value"))
+    margin = 2 / accuracy if margin is None else margin
+    marks = F.percentile_approx("_value", F.array(F.lit(max(p - margin, 0.0)), F.lit(min(p + margin, 1.0))), accuracy)
+
+    near = (rows.groupBy(*names).agg(F.greatest(F.count("_value") - 1, F.lit(0)).alias("_last"), marks.alias("_marks"))
+            .select(*[F.col(k).alias(f"_near{k}") for k in names], "_last", F.col("_marks")[0].alias("_low"),
+                    F.col("_marks")[1].alias("_high")))
+    # Values below and above the marks are one row each per group; the smallest above may be needed.
+    place = (F.when(F.col("_value") < F.col("_low"), F.struct(F.lit(0).alias("side"), F.lit(0.0).alias("at")))
+             .when(F.col("_value") > F.col("_high"), F.struct(F.lit(2).alias("side"), F.lit(0.0).alias("at")))
+             .otherwise(F.struct(F.lit(1).alias("side"), F.col("_value").alias("at"))))
+    counted = (rows.join(near, _same_group(names, [f"_near{k}" for k in names]))
+               .groupBy(*names, "_last", place.alias("_place"))
+               .agg(F.count("_value").alias("_n"), F.min("_value").alias("_least")))
+    ranked = counted.withColumn("_until", F.sum("_n").over(Window.partitionBy(*names).orderBy("_place")))
+    rank = F.col("_last") * F.lit(p)
+    low = F.min(F.when(F.col("_until") > F.floor(rank), F.col("_least")))
+    high = F.min(F.when(F.col("_until") > F.ceil(rank), F.col("_least")))
+    part = F.max(rank - F.floor(rank))
+    below = F.coalesce(F.sum(F.when(F.col("_place.side") == 0, F.col("_n"))), F.lit(0))
+    until = F.coalesce(F.sum(F.when(F.col("_place.side") < 2, F.col("_n"))), F.lit(0))
+    path = f"{work_dir(spark, 'percentiles')}/table"
+    ranked.groupBy(*names).agg(
+        (low * (1 - part) + high * part).alias(name),
+        ((F.max(F.floor(rank)) >= below) & (F.max(F.ceil(rank)) <= until)).alias("_sure")).write.parquet(path)
+    found = spark.read.parquet(path)
+    missed = found.where("NOT _sure").select(*[F.col(k).alias(f"_missed{k}") for k in names])
+    if not missed.isEmpty():
+        again = (rows.join(missed, _same_group(names, [f"_missed{k}" for k in names]), "left_semi")
+                 .groupBy(*names).agg(F.percentile("_value", p).alias(name)))
+        found = found.where("_sure").drop("_sure").unionByName(again)
+    return found.select(*[F.col(k).alias(c) for c, k in zip(keys, names)], name)
+
+
 def win_percentile_cont(df: DataFrame, col: str, p: float, partition: Sequence[str],
                         name: str = "percentile") -> DataFrame:
     """Exact linearly interpolated percentile of ``col`` per group, repeated on each row.
 
-    Computed as a grouped aggregate (value counts merge partially per task, so a
-    hot group never gathers its rows in one place) and joined back on the group
-    (NULL keys form a group of their own).
+    The groups' percentiles are stored first, so Spark knows their size and need not
+    shuffle the rows to attach them.
     """
-    if not partition:
-        return df.withColumn(name, df.agg(F.percentile(col, p)).scalar())
-    keys = [f"_group_{i}" for i in range(len(partition))]
-    per_group = df.groupBy(*[F.col(c).alias(k) for c, k in zip(partition, keys)]).agg(
-        F.percentile(col, p).alias(name))
-    on = None
-    for c, k in zip(partition, keys):
-        e = F.col(c).eqNullSafe(F.col(k))
-        on = e if on is None else on & e
-    return df.join(per_group, on, "left").drop(*keys)
+    names = [f"_of_{i}" for i in range(len(partition))]
+    groups = group_percentiles(df, col, p, partition, name).toDF(*names, name)
+    return df.join(groups, _same_group(partition, names), "left").drop(*names)
 
 
 def dedup_latest(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:

@@ -61,4 +61,5 @@ def test_hot_key_operators_combine_before_the_shuffle(spark):
     dedup = _plan(W.dedup_latest(df, ["k"], ["v"]))
     assert "partial_max" in dedup and dedup.index("partial_max") > dedup.index("Exchange")
     pct = _plan(W.win_percentile_cont(df, "v", 0.9, ["k"], "p"))
-    assert "partial_percentile" in pct
+    # The rows stay where they are; each group's percentile comes to them.
+    assert "BroadcastHashJoin" in pct and "hashpartitioning" not in pct

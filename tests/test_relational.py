@@ -92,3 +92,13 @@ def test_top_k_orders_and_numbers(spark):
     df = spark.createDataFrame([("b", 5), ("a", 5), (None, 5), ("c", 1)], "k string, n int")
     got = [(r.k, r.rank) for r in R.top_k(df, [F.col("n").desc(), F.col("k").asc_nulls_last()], 3).collect()]
     assert got == [("a", 1), ("b", 2), (None, 3)]
+
+
+def test_percentile_of_a_hot_group_equals_the_plain_one(spark):
+    # One made-up group has nearly all rows; another has one, a third none with a value.
+    rows = (spark.range(60000).selectExpr("IF(id % 50 = 0, id % 7, 99) AS g", "CAST(xxhash64(id) % 20000 AS double) / 7 AS x")
+            .union(spark.sql("SELECT * FROM VALUES (1000, 5D), (2000, NULL), (NULL, 1D), (NULL, 4D) AS t(g, x)")))
+    for p, margin in ((0.9, None), (0.5, None), (0.0, None), (1.0, None), (0.3, 0.0)):
+        plain = {r.g: -1 if r.p is None else r.p for r in rows.groupBy("g").agg(F.percentile("x", p).alias("p")).collect()}
+        got = {r.g: -1 if r.p is None else r.p for r in W.group_percentiles(rows, "x", p, ["g"], "p", accuracy=200, margin=margin).collect()}
+        assert got == pytest.approx(plain, rel=1e-12)
