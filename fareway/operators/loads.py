@@ -18,6 +18,7 @@ Large tables replaced by time interval are day-partitioned instead
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 from collections.abc import Sequence
 
@@ -302,45 +303,70 @@ class DayPartitionedTable:
             df = df.filter(F.col(self.day_col).isin(list(days)))
         return df.filter(F.col(self.MARKER).isNull()).drop(self.MARKER, self.day_col)
 
-    def replace_days(self, df: DataFrame, days, spread_cols: Sequence[str] = ()) -> None:
+    def replace_days(self, df: DataFrame, days) -> None:
         """Make ``days`` hold exactly the rows of ``df`` (whose day column is derived by the caller).
 
-        Rows are range-partitioned on the day and ``spread_cols`` so that each
-        day is written by few tasks and a very large day by several.
+        Each day's rows are gathered for writing; a day too large for one task is
+        split among several.
         """
-        days = list(days)
         marker_rows = self.spark.createDataFrame([(d,) for d in days], f"{self.day_col} date").withColumn(
             self.MARKER, F.lit(True))
         rows = df.withColumn(self.MARKER, F.lit(None).cast("boolean"))
-        out = rows.unionByName(marker_rows, allowMissingColumns=True)
-        out = out.repartitionByRange(F.col(self.day_col), *[F.col(c) for c in spread_cols])
+        out = rows.unionByName(marker_rows, allowMissingColumns=True).hint("rebalance", F.col(self.day_col))
         (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(self.day_col).parquet(self.path))
 
+    def _copies(self) -> str:
+        return f"{self.path}_set_aside"
+
+    def set_aside(self, days, schema: T.StructType | None = None) -> tuple[DataFrame, str]:
+        """Copy ``days`` beside the table before they are overwritten; returns the copy and its folder."""
+        folder = f"{self._copies()}/{uuid.uuid4().hex[:12]}"
+        rows = self.read(schema, days=days).withColumn(self.day_col, F.lit(None).cast("date"))
+        named = self.spark.createDataFrame([(d,) for d in days], f"{self.day_col} date")
+        rows.unionByName(named, allowMissingColumns=True).write.parquet(folder)
+        return self.spark.read.parquet(folder).where(F.col(self.day_col).isNull()).drop(self.day_col), folder
+
+    def settle(self, folder: str) -> None:
+        """Mark a copy as no longer needed: its days were written whole."""
+        fs, marker = _fs(self.spark, f"{folder}/_SETTLED")
+        fs.create(marker, True).close()
+
+    def recover(self, time_col: str) -> None:
+        """Put back the days of runs that failed while writing, from the copies they set aside."""
+        fs, copies = _fs(self.spark, self._copies())
+        if not fs.exists(copies):
+            return
+        for status in fs.listStatus(copies):
+            folder = status.getPath().toString()
+            if path_exists(self.spark, f"{folder}/_SUCCESS") and not path_exists(self.spark, f"{folder}/_SETTLED"):
+                copy = self.spark.read.parquet(folder)
+                days = [r[0] for r in copy.where(F.col(self.day_col).isNotNull()).select(self.day_col).collect()]
+                rows = copy.where(F.col(self.day_col).isNull()).withColumn(self.day_col, F.to_date(time_col))
+                self.replace_days(rows, days)
+                self.settle(folder)
+
 
 def load_time_interval_by_day(df: DataFrame, table: DayPartitionedTable, time_col: str, start, end,
                               schema: T.StructType | None = None) -> None:
     """Interval replace on a day-partitioned table: only the days overlapping
     ``[start, end)`` are rewritten, and only days that it cuts are read.
 
-    Rows of a cut day that stay are first copied to a new folder beside the table, so
-    that no task ever reads what is being overwritten and a failed write can be repeated
-    from there.
+    Days that the interval cuts are first copied beside the table, so that no task ever
+    reads what is being overwritten.  If the write fails midway, the next run
+    puts them back from there before it begins, whatever its interval.
     """
-    import datetime as dt
-
-    lo = dt.datetime.fromisoformat(str(start))
-    hi = dt.datetime.fromisoformat(str(end)) - dt.timedelta(microseconds=1)
-    days = [lo.date() + dt.timedelta(days=i) for i in range((hi.date() - lo.date()).days + 1)]
-    lo_c, hi_c = F.lit(start).cast("timestamp_ntz"), F.lit(end).cast("timestamp_ntz")
-    inside = (F.col(time_col) >= lo_c) & (F.col(time_col) < hi_c)
-    midnight = dt.time()
     first, last = dt.datetime.fromisoformat(str(start)), dt.datetime.fromisoformat(str(end))
-    cut = {moment.date() for moment in (first, last) if moment.time() != midnight}
-    merged = df.select(*(schema.names if schema else df.columns)).filter(inside)
+    until = last - dt.timedelta(microseconds=1)
+    days = [first.date() + dt.timedelta(days=i) for i in range((until.date() - first.date()).days + 1)]
+    lo, hi = F.lit(start).cast("timestamp_ntz"), F.lit(end).cast("timestamp_ntz")
+    inside = (F.col(time_col) >= lo) & (F.col(time_col) < hi)
+    table.recover(time_col)
+    merged, folder = df.select(*(schema.names if schema else df.columns)).filter(inside), None
+    cut = sorted({moment.date() for moment in (first, last) if moment.time() != dt.time()})
     if cut and table.exists():
-        beside = f"{table.path}_kept_{uuid.uuid4().hex[:12]}"
-        table.read(schema or df.schema, days=cut).filter(~inside).write.parquet(beside)
-        merged = merged.unionByName(df.sparkSession.read.parquet(beside).select(*merged.columns))
-    merged = merged.withColumn(table.day_col, F.to_date(time_col))
-    table.replace_days(merged, days, spread_cols=[time_col])
+        before, folder = table.set_aside(cut, schema or df.schema)
+        merged = merged.unionByName(before.filter(~inside).select(*merged.columns))
+    table.replace_days(merged.withColumn(table.day_col, F.to_date(time_col)), days)
+    if folder:
+        table.settle(folder)

@@ -143,3 +143,27 @@ def test_a_failed_table_is_logged_before_its_error_is_raised(spark, scratch):
         write_tables_tracked(tables, store, "load-1", f"{scratch}/log")
     log = spark.read.parquet(f"{scratch}/log").select("table_name", "row_count", "status")
     assert {tuple(r) for r in log.collect()} == {("good", 2, "loaded"), ("bad", None, "failed")}
+
+
+def test_a_failed_afternoon_keeps_the_morning(spark, scratch, monkeypatch):
+    d, schema = dt.datetime, "ts timestamp_ntz, v int"
+    day = spark.createDataFrame([(d(2022, 1, 5, 9), 1), (d(2022, 1, 5, 15), 2)], schema)
+    morning, afternoon = ("2022-01-05 00:00:00", "2022-01-05 12:00:00"), ("2022-01-05 12:00:00", "2022-01-06 00:00:00")
+    table = L.DayPartitionedTable(spark, f"{scratch}/halves")
+    L.load_time_interval_by_day(day, table, "ts", *morning)
+    whole = L.DayPartitionedTable.replace_days
+
+    def fails_midway(self, rows, days):
+        # The day is replaced by half of its rows before the commit breaks off.
+        whole(self, rows.where("v = 2"), days)
+        raise OSError("made-up failure")
+
+    with monkeypatch.context() as broken:
+        broken.setattr(L.DayPartitionedTable, "replace_days", fails_midway)
+        with pytest.raises(OSError):
+            L.load_time_interval_by_day(day, table, "ts", *afternoon)
+    assert _rows(table.read()) == [(d(2022, 1, 5, 15), 2)]
+    L.load_time_interval_by_day(day, table, "ts", *afternoon)
+    assert _rows(table.read()) == [(d(2022, 1, 5, 9), 1), (d(2022, 1, 5, 15), 2)]
+    L.load_time_interval_by_day(day.where("v = 2"), table, "ts", "2022-01-06 00:00:00", "2022-01-07 00:00:00")
+    assert _rows(table.read()) == [(d(2022, 1, 5, 9), 1), (d(2022, 1, 5, 15), 2)]
