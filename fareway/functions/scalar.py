@@ -41,7 +41,8 @@ def _plain_decimal(c: Column) -> Column:
                 .when(F.length(digits) <= whole, F.rpad(digits, whole, F.lit("0")))
                 .otherwise(F.concat(F.substring(digits, F.lit(1), whole), F.lit("."),
                                     F.substring(digits, whole + 1, F.length(digits)))))
-    return (F.when(c == 0, F.lit("0")).when(power.isNotNull(), F.concat(sign, expanded))
+    # Few numbers have an exponent; only those are taken apart.
+    return (F.when(c == 0, F.lit("0")).when(F.contains(text, F.lit("E")), F.coalesce(F.concat(sign, expanded), text))
             .otherwise(F.rtrim(F.rtrim(text, F.lit("0")), F.lit("."))))
 
 
@@ -181,11 +182,6 @@ def safe_divide(a: ColumnOrName, b: ColumnOrName) -> Column:
     return F.try_divide(_col(a), _col(b))
 
 
-def format_wall_clock(ts: ColumnOrName, pattern: str = "yyyy-MM-dd HH:mm:ss") -> Column:
-    """Timestamp as text in ``pattern``."""
-    return F.date_format(_col(ts), pattern)
-
-
 def base_code_label_py(code: str | None) -> str | None:
     """Python form of :func:`base_code_label`, for use as a scalar UDF."""
     if code is None:

@@ -206,7 +206,7 @@ class IntervalRun:
         L.load_time_interval_by_day(clean, self.staging, "pickup_datetime", start, end, STAGING_SCHEMA)
 
     def staging_checks(self) -> DataFrame:
-        return Q.check_suite(self.staging.read(STAGING_SCHEMA), [Q.row_count_at_least(1)])
+        return Q.check_suite(self.staging.read(STAGING_SCHEMA), [Q.row_count_at_least(1, "row_count_positive")])
 
     def build_report(self, start: str, end: str) -> None:
         """Replace the report rows of every pickup date the interval touches.
@@ -294,18 +294,18 @@ def elt_interval_run(spark: SparkSession, data_dir: str, start: str = DEFAULT_ST
         for c in checks:
             results.append((asset, c.kind, c.column, None, "skipped"))
 
-    lookup_ok = record("payment_lookup", run.lookup_checks().collect())
+    lookup_ok = record("ingestion.payment_lookup", run.lookup_checks().collect())
     if lookup_ok:
         run.stage(start, end)
-        staging_ok = record("staging", run.staging_checks().collect())
+        staging_ok = record("staging.trips", run.staging_checks().collect())
     else:
         staging_ok = False
-        skip("staging", [Q.row_count_at_least(1)])
+        skip("staging.trips", [Q.row_count_at_least(1, "row_count_positive")])
     if staging_ok:
         run.build_report(start, end)
-        record("report", run.report_checks().collect())
+        record("reports.trips_report", run.report_checks().collect())
     else:
-        skip("report", report_checks())
+        skip("reports.trips_report", report_checks())
     return spark.createDataFrame(results, "asset string, check_name string, column_name string, "
                                           "violations bigint, status string")
 
@@ -352,9 +352,9 @@ YELLOW_HASH_COLUMNS = [("VendorID", T.IntegerType()), ("tpep_pickup_datetime", T
                        ("tpep_dropoff_datetime", T.TimestampNTZType()), ("PULocationID", T.IntegerType()),
                        ("DOLocationID", T.IntegerType()), ("fare_amount", T.DoubleType()),
                        ("trip_distance", T.DoubleType())]
-MERGE_TARGET_COLUMNS = ["unique_row_id", "filename", "VendorID", "tpep_pickup_datetime",
-                        "tpep_dropoff_datetime", "passenger_count", "trip_distance", "PULocationID",
-                        "DOLocationID", "payment_type", "fare_amount", "total_amount"]
+MERGE_TARGET_SCHEMA = T.StructType([T.StructField("unique_row_id", T.StringType()), T.StructField("filename", T.StringType()),
+                                    *schemas.YELLOW_TRIPS.fields])
+MERGE_TARGET_COLUMNS = MERGE_TARGET_SCHEMA.names
 
 
 def monthly_backfill(spark: SparkSession, data_dir: str, target_path: str, staging_root: str,
@@ -411,27 +411,31 @@ def idempotent_monthly_trip_load(spark: SparkSession, data_dir: str, root: str |
     whole backfill again; the second run adds nothing.  Returns the target."""
     base = _run_root(spark, "idempotent_monthly_trip_load", root)
     target = f"{base}/yellow_tripdata"
-    schema = T.StructType([T.StructField(c, t) for c, t in [
-        ("unique_row_id", T.StringType()), ("filename", T.StringType())]] +
-        [f for f in schemas.YELLOW_TRIPS.fields if f.name in MERGE_TARGET_COLUMNS])
     if not L.path_exists(spark, target):
-        spark.createDataFrame([], schema).select(*MERGE_TARGET_COLUMNS).write.parquet(target)
+        spark.createDataFrame([], MERGE_TARGET_SCHEMA).write.parquet(target)
     for _ in range(2):
         monthly_backfill(spark, data_dir, target, base)
     return spark.read.parquet(target).select(*MERGE_TARGET_COLUMNS)
 
 
 def trip_load_reconciliation(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Compare the backfilled yellow trips with their files: row counts and values, file by file.
+    """Compare the backfilled yellow trips with their files: columns, row counts and values, file by file.
 
-    Every row is compared on all columns that the target stores; repeats need as many
-    counterparts.  Differing column types raise.  After a correct backfill nothing is
-    extra, and what is missing had come in an earlier file.
+    After a correct backfill nothing is extra, and what is missing had come in an earlier file.
     """
-    target = idempotent_monthly_trip_load(spark, data_dir, root).drop("unique_row_id")
-    source = read_table(spark, data_dir, YELLOW).withColumnRenamed("source_file", "filename").select(*target.columns)
-    if source.dtypes != target.dtypes:
-        raise Q.CheckFailed(f"column types differ: {source.dtypes} in the files, {target.dtypes} in the target")
+    return reconcile_files(read_table(spark, data_dir, YELLOW), idempotent_monthly_trip_load(spark, data_dir, root))
+
+
+def reconcile_files(source: DataFrame, loaded: DataFrame) -> DataFrame:
+    """Per file of ``source``: its rows on both sides, and those without a counterpart.
+
+    Rows are compared on every column of ``source``; a repeated row needs as many
+    counterparts.  A column that is missing, added or of another type in ``loaded`` raises.
+    """
+    target = loaded.drop("unique_row_id")
+    source = source.withColumnRenamed("source_file", "filename")
+    if sorted(source.dtypes) != sorted(target.dtypes):
+        raise Q.CheckFailed(f"columns differ: {source.dtypes} in the files, {target.dtypes} in the target")
     sides = (source.withColumn("in_source", F.lit(1)).withColumn("in_target", F.lit(0))
              .unionByName(target.withColumn("in_source", F.lit(0)).withColumn("in_target", F.lit(1))))
     rows = sides.groupBy(*target.columns).agg(F.sum("in_source").alias("s"), F.sum("in_target").alias("t"))

@@ -27,10 +27,10 @@ def test_interval_reruns_are_idempotent_and_keep_other_intervals(spark, sf001, s
 def test_failed_staging_check_skips_the_report(spark, sf001, scratch):
     out = elt.elt_interval_run(spark, sf001, "2031-06-01 00:00:00", "2031-07-01 00:00:00", root=scratch)
     status = {(r.asset, r.check_name, r.column_name): (r.violations, r.status) for r in out.collect()}
-    assert status[("staging", "row_count", None)] == (1, "failed")
-    report = [v for k, v in status.items() if k[0] == "report"]
+    assert status[("staging.trips", "row_count_positive", None)] == (1, "failed")
+    report = [v for k, v in status.items() if k[0] == "reports.trips_report"]
     assert len(report) == 6 and all(v == (None, "skipped") for v in report)
-    assert all(v[1] == "passed" for k, v in status.items() if k[0] == "payment_lookup")
+    assert all(v[1] == "passed" for k, v in status.items() if k[0] == "ingestion.payment_lookup")
     assert not elt.IntervalRun(spark, scratch).report.exists()
 
 
