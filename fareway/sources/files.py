@@ -136,30 +136,35 @@ def scan_json_records(spark: SparkSession, paths: str | Sequence[str], record_pa
 
 def scan_external_table(spark: SparkSession, name: str, fmt: str, locations: str | Sequence[str],
                         schema: T.StructType | None = None) -> DataFrame:
-    """Register files as a queryable table without copying them.
+    """Read files in place under a table name, without copying them.
 
-    One location becomes a catalog table over that folder; several globs
-    become a temporary view over one multi-path scan.
+    One folder becomes a catalog table over every file below it; several locations or globs become a
+    temporary view.  CSV files have headers.  The files are listed anew by every call, so those
+    added or removed since the last one count.  A table that is already registered is pointed to
+    the folder given.
     """
-    locs = [locations] if isinstance(locations, str) else list(locations)
-    if len(locs) == 1 and not any(ch in locs[0] for ch in "*?["):
-        cols = f"({', '.join(f'{f.name} {f.dataType.simpleString()}' for f in schema.fields)}) " if schema else ""
-        spark.sql(f"CREATE TABLE IF NOT EXISTS {name} {cols}USING {fmt} LOCATION '{locs[0]}'")
-        return spark.table(name)
-    reader = spark.read.format(fmt)
-    if schema is not None:
-        reader = reader.schema(schema)
-    if fmt == "csv":
-        reader = reader.option("header", "true")
-    df = reader.load(locs)
-    df.createOrReplaceTempView(name)
-    return df
+    options = {"recursiveFileLookup": "true", **({"header": "true"} if fmt == "csv" else {})}
+    if isinstance(locations, str) and not any(ch in locations for ch in "*?["):
+        if not spark.catalog.tableExists(name):
+            spark.catalog.createTable(name, path=locations, source=fmt, schema=schema, **options)
+        spark.sql(f"ALTER TABLE {name} SET LOCATION '{locations}'")
+        spark.catalog.refreshTable(name)
+    else:
+        reader = spark.read.schema(schema) if schema else spark.read
+        reader.format(fmt).options(**options).load(locations).createOrReplaceTempView(name)
+    return spark.table(name)
 
 
 def scan_seed(spark: SparkSession, csv_path: str, schema: T.StructType, table_path: str) -> DataFrame:
-    """Load a small lookup CSV and replace the stored table with it on every run."""
+    """Load a small lookup CSV and replace the stored table with it on every run.
+
+    Only a field left out is NULL; ``""`` is an empty text, and ``NA`` is text too.  A header
+    other than the schema's names, or a value that does not fit its type, fails the load.
+    """
     table = VersionedTable(spark, table_path)
-    table.replace(scan_csv_typed(spark, csv_path, schema, check_header=True), n_files=1)
+    # With a null text that no file holds, quoted empty fields are told from missing ones.
+    table.replace(spark.read.csv(csv_path, schema=schema, header=True, enforceSchema=False, mode="FAILFAST",
+                                 nullValue="\0"), n_files=1)
     return table.read()
 
 
