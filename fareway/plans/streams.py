@@ -12,6 +12,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from fareway.operators import relational as R
@@ -20,7 +21,7 @@ from fareway.session import use_utc, work_dir
 from fareway.sources.tables import RIDE_MESSAGES, YELLOW, read_table
 from fareway.sources.topics import arrival_bounds, read_topic_stream, stage_topic_replay
 from fareway.streaming import rides as RD
-from fareway.streaming.sinks import BatchAppendSink, ReplaceSink, UpsertSink
+from fareway.streaming.sinks import BatchAppendSink, ReplaceSink, SumSink, UpsertSink
 
 WINDOW_KEY = ["window_start", "PULocationID"]
 
@@ -104,7 +105,7 @@ def ride_event_passthrough(spark: SparkSession, data_dir: str, root: str | None
     r = Replay(spark, data_dir, "ride_event_passthrough", root=root)
     sink = PassthroughSink(r.base)
     r.play(lambda topic: topic, sink, "append")
-    return sink.events.read(spark).select(*PASSTHROUGH_COLUMNS)
+    return sink.events.read(spark, RD.decode_rides(r.records).schema).select(*PASSTHROUGH_COLUMNS)
 
 
 def ride_outage_backfill(spark: SparkSession, data_dir: str, down: str = "2023-10-05 14:00:00",
@@ -131,7 +132,8 @@ def ride_outage_backfill(spark: SparkSession, data_dir: str, down: str = "2023-1
         run_until_drained(r.stream(), sink, r.checkpoint, "append")
     sink(placed.where("offset >= down_at AND offset < up_at").select(*rides.columns), BACKFILL)
     loaded_by = F.when(F.col("batch_id") == BACKFILL, "backfill").otherwise("live").alias("loaded_by")
-    return spark.read.parquet(sink.events.path).select("partition", "offset", loaded_by, *PASSTHROUGH_COLUMNS[2:])
+    schema = T.StructType([*RD.decode_rides(r.records).schema]).add("batch_id", "integer")
+    return spark.read.schema(schema).parquet(sink.events.path).select("partition", "offset", loaded_by, *PASSTHROUGH_COLUMNS[2:])
 
 
 RIDE_DECODE_SQL = """
@@ -166,26 +168,42 @@ def _hourly_totals(topic: DataFrame, delay: str | None = None) -> DataFrame:
     return RD.hourly_zone_revenue(RD.with_event_time(RD.decode_rides(topic), delay))
 
 
+def start_hourly_zone_revenue(topic: DataFrame, table: str, checkpoint: str, every: str | None = "10 seconds") -> StreamingQuery:
+    """Keep the hourly revenue per pickup zone in ``table`` up to date from a stream of topic records.
+
+    A batch runs, and the position and open windows are saved, once per ``every``, until the returned
+    query is stopped.  With None it takes what there is and ends.  A restart goes on from the checkpoint.
+    """
+    return run_until_drained(_hourly_totals(topic, RD.WATERMARK_DELAY), UpsertSink(table, WINDOW_KEY), checkpoint, "update", every)
+
+
 def hourly_zone_revenue_upsert(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Hourly trip count and revenue per pickup zone from the ride stream with a 5-second
     watermark, upserted on (window_start, PULocationID).  Late records of closed windows
     are dropped."""
     r = Replay(spark, data_dir, "hourly_zone_revenue_upsert", root=root)
-    table = VersionedTable(spark, f"{r.base}/hourly_zone_revenue")
-    r.play(lambda topic: _hourly_totals(topic, RD.WATERMARK_DELAY), UpsertSink(table, WINDOW_KEY), "update")
-    return table.read()
+    table = f"{r.base}/hourly_zone_revenue"
+    for n in range(len(r.bounds)):
+        r.feed(n, n)
+        start_hourly_zone_revenue(r.stream(), table, r.checkpoint, every=None)
+    return UpsertSink(table, WINDOW_KEY).read(spark, _hourly_totals(r.records).schema)
 
 
 def late_event_correction(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Hourly per-zone ride counts where late records still correct published windows.
 
-    No watermark: every record updates its window's state and the upsert sink
-    rewrites that window's row, so the final table equals the batch aggregate.
+    Every micro-batch stores the sums over its own records, and the table adds them up.  So
+    the stream keeps no state, however late records may come, and the result equals the
+    batch aggregate.
     """
     r = Replay(spark, data_dir, "late_event_correction", root=root)
-    table = VersionedTable(spark, f"{r.base}/hourly_zone_revenue")
-    r.play(_hourly_totals, UpsertSink(table, WINDOW_KEY), "update")
-    return table.read()
+
+    def hours(topic: DataFrame) -> DataFrame:
+        return RD.in_window(RD.decode_rides(topic), "1 hour")
+
+    sink = SumSink(f"{r.base}/hourly_zone_revenue", WINDOW_KEY, {"num_trips": F.lit(1), "total_revenue": RD.exact("total_amount")})
+    r.play(hours, sink, "append")
+    return sink.read(spark, hours(r.records)).withColumn("total_revenue", F.col("total_revenue").cast("double"))
 
 
 def hourly_upsert_restart(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
@@ -194,18 +212,16 @@ def hourly_upsert_restart(spark: SparkSession, data_dir: str, root: str | None =
 
     The checkpoint holds the processed files and the open window state, so no
     record is counted twice and the final table equals an uninterrupted run.
-    A last run under a new checkpoint starts over from the first record; the
-    upsert sink rewrites each window with the same totals, so the table stays
-    the same.
+    A last run under a new checkpoint starts over from the first record; its
+    updates bring the same totals, so the table stays the same.
     """
     r = Replay(spark, data_dir, "hourly_upsert_restart", root=root)
-    table = VersionedTable(spark, f"{r.base}/hourly_zone_revenue")
     half = len(r.bounds) // 2
-    sink = UpsertSink(table, WINDOW_KEY)
+    sink = UpsertSink(f"{r.base}/hourly_zone_revenue", WINDOW_KEY)
     r.play(_hourly_totals, sink, "update", 0, half - 1)
-    r.play(_hourly_totals, sink, "update", half)
-    run_until_drained(_hourly_totals(r.stream()), sink, f"{r.base}/checkpoint_fresh", "update")
-    return table.read()
+    r.play(_hourly_totals, UpsertSink(sink.path, WINDOW_KEY), "update", half)
+    run_until_drained(_hourly_totals(r.stream()), UpsertSink(sink.path, WINDOW_KEY), f"{r.base}/checkpoint_fresh", "update")
+    return sink.read(spark, _hourly_totals(r.records).schema)
 
 
 # ---------------------------------------------------- green-trip windows
@@ -219,8 +235,12 @@ def five_minute_zone_counts(spark: SparkSession, data_dir: str, root: str | None
     once, after the 5-second watermark closes it."""
     r = Replay(spark, data_dir, "five_minute_zone_counts", root=root)
     sink = BatchAppendSink(f"{r.base}/five_minute_zone_counts")
-    r.play(lambda topic: RD.tumbling_zone_counts(_green_events(topic), "5 minutes"), sink, "append")
-    return sink.read(spark)
+
+    def windows(topic: DataFrame) -> DataFrame:
+        return RD.tumbling_zone_counts(_green_events(topic), "5 minutes")
+
+    r.play(windows, sink, "append")
+    return sink.read(spark, windows(r.records).schema)
 
 
 def zone_session_counts(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
@@ -228,8 +248,12 @@ def zone_session_counts(spark: SparkSession, data_dir: str, root: str | None = N
     trip, appended once the watermark passes their end."""
     r = Replay(spark, data_dir, "zone_session_counts", root=root)
     sink = BatchAppendSink(f"{r.base}/zone_sessions")
-    r.play(lambda topic: RD.zone_sessions(_green_events(topic), "5 minutes"), sink, "append")
-    return sink.read(spark)
+
+    def windows(topic: DataFrame) -> DataFrame:
+        return RD.zone_sessions(_green_events(topic), "5 minutes")
+
+    r.play(windows, sink, "append")
+    return sink.read(spark, windows(r.records).schema)
 
 
 def longest_zone_sessions(spark: SparkSession, data_dir: str, k: int = 10,
@@ -249,8 +273,12 @@ def hourly_tip_totals(spark: SparkSession, data_dir: str, root: str | None = Non
     """Total tips per hour across all zones from the green-trip stream."""
     r = Replay(spark, data_dir, "hourly_tip_totals", root=root)
     sink = BatchAppendSink(f"{r.base}/hourly_tips")
-    r.play(lambda topic: RD.tumbling_totals(_green_events(topic), "1 hour", "tip_amount", "total_tip"), sink, "append")
-    return sink.read(spark)
+
+    def windows(topic: DataFrame) -> DataFrame:
+        return RD.tumbling_totals(_green_events(topic), "1 hour", "tip_amount", "total_tip")
+
+    r.play(windows, sink, "append")
+    return sink.read(spark, windows(r.records).schema)
 
 
 def green_stream_running_count(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
@@ -275,12 +303,18 @@ FROM (SELECT *, CASE WHEN obj AND json_type(v, '$.trip_distance') IN ('BIGINT',
 
 def sliding_hour_zone_counts(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Ride counts per pickup zone in 1-hour windows sliding every 15 minutes, with each
-    zone's dense rank within its window (1 = busiest), over the whole topic."""
+    zone's dense rank within its window (1 = busiest), over the whole topic.
+
+    The stream counts each ride once, in its quarter of an hour; four quarters make a window.
+    """
     r = Replay(spark, data_dir, "sliding_hour_zone_counts", root=root)
-    table = VersionedTable(spark, f"{r.base}/sliding_counts")
-    r.play(lambda topic: RD.sliding_zone_counts(RD.with_event_time(RD.decode_rides(topic), None), "1 hour", "15 minutes",
-                                                "pickup_datetime"), UpsertSink(table, WINDOW_KEY), "update")
-    counts = table.read()
+
+    def quarters(topic: DataFrame) -> DataFrame:
+        return RD.in_window(RD.decode_rides(topic), "15 minutes")
+
+    sink = SumSink(f"{r.base}/quarter_counts", WINDOW_KEY, {"num_trips": F.lit(1)})
+    r.play(quarters, sink, "append")
+    counts = RD.sliding_from_panes(sink.read(spark, quarters(r.records)), 4, 15)
     w = Window.partitionBy("window_start").orderBy(F.col("num_trips").desc())
     return counts.withColumn("rank_in_window", F.dense_rank().over(w))
 

@@ -6,7 +6,7 @@ All functions take and return DataFrames, so the same code runs on a stream
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fareway.functions import json as J
@@ -67,13 +67,23 @@ def with_event_time(rides: DataFrame, delay: str | None = WATERMARK_DELAY,
     return out.withWatermark(time_col, delay) if delay else out
 
 
+def exact(amount: str) -> Column:
+    """An amount as a decimal, so that sums do not depend on the order of records."""
+    return F.col(amount).try_cast("decimal(28,8)")
+
+
 def hourly_zone_revenue(rides: DataFrame, time_col: str = "pickup_datetime") -> DataFrame:
     """Trips and revenue per pickup zone in 1-hour tumbling windows."""
     return (rides.groupBy(F.window(time_col, "1 hour").alias("w"), "PULocationID")
-            .agg(F.count(F.lit(1)).alias("num_trips"), F.sum("total_amount").alias("total_revenue"))
+            .agg(F.count(F.lit(1)).alias("num_trips"), F.sum(exact("total_amount")).cast("double").alias("total_revenue"))
             .select(F.col("w.start").alias("window_start"), "PULocationID", "num_trips", "total_revenue"))
 
 
+def in_window(rides: DataFrame, size: str, time_col: str = "pickup_datetime") -> DataFrame:
+    """Records with an event time, and the start of the window of ``size`` that each falls in."""
+    return rides.filter(F.col(time_col).isNotNull()).withColumn("window_start", F.window(time_col, size)["start"])
+
+
 def tumbling_zone_counts(events: DataFrame, size: str, time_col: str = "event_time") -> DataFrame:
     """Trips per pickup zone in tumbling windows of ``size``."""
     return (events.groupBy(F.window(time_col, size).alias("w"), "PULocationID")
@@ -89,12 +99,17 @@ def tumbling_totals(events: DataFrame, size: str, col: str, name: str,
             .select(F.col("w.start").alias("window_start"), name))
 
 
-def sliding_zone_counts(events: DataFrame, size: str, slide: str, time_col: str) -> DataFrame:
-    """Trips per pickup zone in windows of ``size`` starting every ``slide``."""
-    return (events.groupBy(F.window(time_col, size, slide).alias("w"), "PULocationID")
-            .agg(F.count(F.lit(1)).alias("num_trips"))
-            .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-                    "PULocationID", "num_trips"))
+def sliding_from_panes(panes: DataFrame, panes_per_window: int, minutes: int) -> DataFrame:
+    """Trips per pickup zone in overlapping windows, from counts per pane of ``minutes``.
+
+    A window starts at every pane and covers ``panes_per_window`` of them, so each pane's
+    count is added to as many windows, and each record was counted once.
+    """
+    step = F.make_dt_interval(mins=F.lit(minutes))
+    starts = F.transform(F.sequence(F.lit(0), F.lit(panes_per_window - 1)), lambda k: F.col("window_start") - step * k)
+    return (panes.select(F.explode(starts).alias("window_start"), "PULocationID", "num_trips")
+            .groupBy("window_start", "PULocationID").agg(F.sum("num_trips").alias("num_trips"))
+            .select("window_start", (F.col("window_start") + step * panes_per_window).alias("window_end"), "PULocationID", "num_trips"))
 
 
 def zone_sessions(events: DataFrame, gap: str, time_col: str = "event_time") -> DataFrame:

@@ -5,11 +5,10 @@ import json
 
 from pyspark.sql import functions as F
 
-from fareway.operators.loads import VersionedTable
 from fareway.plans import streams
 from fareway.sources.topics import read_topic_stream, stage_topic_replay
 from fareway.streaming import rides as RD
-from fareway.streaming.sinks import BatchAppendSink, UpsertSink
+from fareway.streaming.sinks import BatchAppendSink, SumSink, UpsertSink
 from tests.helpers import duckdb_over
 
 UTC = dt.timezone.utc
@@ -54,15 +53,14 @@ def test_late_record_is_dropped_by_watermark_but_corrected_without_one(spark, sc
     stream = _one_per_batch(spark, scratch, events)
     rides = RD.decode_rides(stream)
 
-    append_sink = BatchAppendSink(f"{scratch}/append")
+    append_sink, schema = BatchAppendSink(f"{scratch}/append"), _ten_second_counts(rides).schema
     _run(_ten_second_counts(RD.with_event_time(rides, "5 seconds")), append_sink, f"{scratch}/c1", "append")
-    first = [r.n for r in append_sink.read(spark).filter(F.col("window_start") == T0).collect()]
+    first = [r.n for r in append_sink.read(spark, schema).filter(F.col("window_start") == T0).collect()]
     assert first == [1]
 
-    table = VersionedTable(spark, f"{scratch}/upsert")
-    _run(_ten_second_counts(RD.with_event_time(rides, None)), UpsertSink(table, ["window_start", "PULocationID"]),
-         f"{scratch}/c2", "update")
-    corrected = [r.n for r in table.read().filter(F.col("window_start") == T0).collect()]
+    table = UpsertSink(f"{scratch}/upsert", ["window_start", "PULocationID"])
+    _run(_ten_second_counts(RD.with_event_time(rides, None)), table, f"{scratch}/c2", "update")
+    corrected = [r.n for r in table.read(spark, schema).filter(F.col("window_start") == T0).collect()]
     assert corrected == [2]
 
 
@@ -72,8 +70,9 @@ def test_session_gap_of_exactly_the_gap_stays_in_session(spark, scratch):
     rides = RD.with_event_time(RD.decode_rides(stream), "5 seconds").withColumnRenamed("pickup_datetime",
                                                                                       "event_time")
     sink = BatchAppendSink(f"{scratch}/sessions")
-    _run(RD.zone_sessions(rides, "5 minutes"), sink, f"{scratch}/c", "append")
-    got = sorted((r.window_start, r.window_end, r.num_trips) for r in sink.read(spark).collect())
+    sessions = RD.zone_sessions(rides, "5 minutes")
+    _run(sessions, sink, f"{scratch}/c", "append")
+    got = sorted((r.window_start, r.window_end, r.num_trips) for r in sink.read(spark, sessions.schema).collect())
 
     def t(s):
         return (T0 + dt.timedelta(seconds=s)).replace(tzinfo=None)
@@ -117,6 +116,9 @@ def test_five_minute_counts_within_bounds(spark, sf001):
     for r in got:
         assert r.window_end <= final_wm
         assert 1 <= r.num_trips <= full[(r.window_start, r.PULocationID)]
+    # Few records come so late that their window has closed.
+    closed = sum(n for (start, _), n in full.items() if start + dt.timedelta(minutes=5) <= final_wm)
+    assert sum(r.num_trips for r in got) >= 0.95 * closed
 
 
 def test_published_messages_parse_back(spark, sf001):
@@ -147,6 +149,7 @@ def test_sessions_lie_inside_all_record_sessions(spark, sf001):
         outer = [s for s in by_zone[r.PULocationID]
                  if s.window_start <= r.window_start and r.window_end <= s.window_end]
         assert len(outer) == 1 and r.num_trips <= outer[0].num_trips
+    assert sum(r.num_trips for r in got) >= 0.95 * sum(s.num_trips for s in full if s.window_end <= final_wm)
 
 
 def test_hourly_tips_at_most_all_records(spark, sf001):
@@ -159,6 +162,8 @@ def test_hourly_tips_at_most_all_records(spark, sf001):
     for r in got:
         assert r.window_start + dt.timedelta(hours=1) <= final_wm
         assert r.total_tip <= full[r.window_start] + 1e-9
+    closed = sum(tip for start, tip in full.items() if start + dt.timedelta(hours=1) <= final_wm)
+    assert sum(r.total_tip for r in got) >= 0.95 * closed
 
 
 def test_passthrough_restart_has_no_loss_or_repeats(spark, sf001, scratch):
@@ -170,12 +175,12 @@ def test_passthrough_restart_has_no_loss_or_repeats(spark, sf001, scratch):
     streams.run_until_drained(r.stream(), sink, r.checkpoint, "append")
     r.feed(half)
     streams.run_until_drained(r.stream(), sink, r.checkpoint, "append")
-    got = sink.events.read(spark).select(*streams.PASSTHROUGH_COLUMNS)
     want = RD.decode_rides(read_table(spark, sf001, RIDE_MESSAGES))
+    got = sink.events.read(spark, want.schema).select(*streams.PASSTHROUGH_COLUMNS)
     assert got.count() == want.count()
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
-    bad = RD.quarantine(read_table(spark, sf001, RIDE_MESSAGES)).count()
-    assert sink.quarantine.read(spark).count() == bad
+    bad = RD.quarantine(read_table(spark, sf001, RIDE_MESSAGES))
+    assert sink.quarantine.read(spark, bad.schema).count() == bad.count()
 
 
 def test_longest_sessions_are_the_top_of_all_sessions(spark, sf001):
@@ -195,3 +200,55 @@ def test_outage_backfill_brings_every_ride_once(spark, sf001, scratch):
     end = float("inf")
     gap = {(p, o) for p, o in every if first[14].get(p, end) <= o < first[18].get(p, end)}
     assert gap and {(r.partition, r.offset) for r in got if r.loaded_by == "backfill"} == gap
+
+
+def _counts(spark, rows):
+    return spark.createDataFrame([(T0 + dt.timedelta(hours=h), z, n) for h, z, n in rows], "window_start timestamp, zone int, n bigint")
+
+
+def test_upserts_keep_the_newest_row_and_write_only_their_own(spark, scratch):
+    sink, schema = UpsertSink(f"{scratch}/log", ["window_start", "zone"]), _counts(spark, []).schema
+    assert sink.read(spark, schema).count() == 0
+    for batch, rows in enumerate([[(0, 1, 1), (30, None, 5)], [], [(0, 1, 2)]]):
+        sink(_counts(spark, rows), batch)
+    # A second writer, as after a restart, replays the last batch and goes on.
+    again = UpsertSink(f"{scratch}/log", ["window_start", "zone"])
+    again(_counts(spark, [(0, 1, 2)]), 2)
+    again(_counts(spark, [(0, 1, 3), (0, 2, 1)]), 3)
+    got = again.read(spark, schema)
+    assert got.exceptAll(_counts(spark, [(0, 1, 3), (0, 2, 1), (30, None, 5)])).count() == 0 and got.count() == 3
+    stored = spark.read.parquet(f"{scratch}/log").groupBy("day").count().collect()
+    assert sorted(r["count"] for r in stored) == [1, 5]
+
+
+def test_sums_add_up_over_batches_and_survive_a_replay(spark, scratch):
+    sink = SumSink(f"{scratch}/sums", ["window_start", "zone"], {"n": F.col("n")})
+    assert sink.read(spark, _counts(spark, [])).count() == 0
+    for batch, rows in ((0, [(0, 1, 1), (0, 1, 1), (30, 2, 5)]), (1, [(0, 1, 4)]), (1, [(0, 1, 4)])):
+        sink(_counts(spark, rows), batch)
+    assert sorted(r.n for r in sink.read(spark, _counts(spark, [])).collect()) == [5, 6]
+
+
+def test_a_topic_without_output_rows_gives_empty_tables(spark, scratch):
+    # One made-up record that is no ride and one whose window never closes.
+    green = json.dumps({"lpep_pickup_datetime": "2024-01-01 00:00:00", "PULocationID": 1, "tip_amount": 1.0}).encode()
+    _topic(spark, [("rides", 0, 0, None, b"not json", T0, 0), ("green-trips", 0, 0, None, green, T0, 0)]).write.parquet(
+        f"{scratch}/ride_messages.parquet")
+    for job in (streams.ride_event_passthrough, streams.five_minute_zone_counts, streams.zone_session_counts,
+                streams.hourly_tip_totals, streams.hourly_zone_revenue_upsert, streams.late_event_correction):
+        assert job(spark, scratch).collect() == []
+
+
+def test_revenue_job_keeps_running_until_stopped(spark, scratch):
+    stage_topic_replay(_topic(spark, [_ride(0, 1, 5, 5)]), f"{scratch}/topic", [(T0, None)])
+    query = streams.start_hourly_zone_revenue(read_topic_stream(spark, f"{scratch}/topic"), f"{scratch}/table", f"{scratch}/c", "1 second")
+    try:
+        query.processAllAvailable()
+        stage_topic_replay(_topic(spark, [_ride(1, 1, 6, 6)]), f"{scratch}/topic", [(T0, None)])
+        query.processAllAvailable()
+        assert query.isActive
+    finally:
+        query.stop()
+    schema = streams._hourly_totals(_topic(spark, [])).schema
+    got = UpsertSink(f"{scratch}/table", streams.WINDOW_KEY).read(spark, schema).collect()
+    assert [(r.num_trips, r.total_revenue) for r in got] == [(2, 20.0)]
