@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences, stage by stage.
 
 Every stage takes the documents that the one before kept and is written out before
-the next begins, so a lost executor never repeats earlier stages.  Documents are followed
-by their ids; a row without one cannot be followed and goes at the first stage it meets.
+the next begins, so a lost executor never repeats earlier stages.  Each row is a document of its
+own, whatever its id: two texts may share an id, and a row may have none.
 Columns beside ``doc_id``, ``text``, ``lang`` and ``source`` are carried along under any name.
 """
 
@@ -20,37 +20,40 @@ from fareway.llm.staging import staged
 from fareway.sources.tables import read_table
 
 
+def numbered(docs: DataFrame) -> DataFrame:
+    """The rows as ``doc`` with a number of their own, written down so that it stays."""
+    return staged(docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")), "corpus-rows")
+
+
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose language can be told; those without letters or with two equal candidates go."""
-    told = identify_languages(docs).where((F.col("lang_pred") != UNDETERMINED) & ~F.col("ambiguous"))
-    return docs.join(told.select("doc_id"), "doc_id", "left_semi")
+    told = identify_languages(docs.select(F.struct("*").alias("doc"), "text", "lang"), "doc")
+    return told.where((F.col("lang_pred") != UNDETERMINED) & ~F.col("ambiguous")).select("doc.*")
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of copies and near copies: the one with the smallest id."""
-    return docs.join(join_similar(docs).where("kept").select("doc_id"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    """The first document of each group of copies and near copies."""
+    rows = numbered(docs)
+    kept = join_similar(rows.select("row", "doc.text"), "row").where("kept").select("row")
+    return rows.join(kept, "row", "left_semi").select("doc.*")
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, with every secret overwritten by as many asterisks."""
-    found = (scan_secrets(docs).where("size(spans) > 0").dropDuplicates(["doc_id"])
-             .select(F.col("doc_id").alias("found_in"), "spans"))
-
     def overwritten(text, span):
         length = (span["end"] - span["start"]).cast("int")
         return F.overlay(text, F.repeat(F.lit("*"), length), (span["start"] + 1).cast("int"), length)
 
-    clean = F.when(F.col("spans").isNull(), F.col("doc.text")).otherwise(F.aggregate("spans", F.col("doc.text"), overwritten))
-    return (docs.where("doc_id IS NOT NULL").select(F.struct("*").alias("doc"))
-            .join(found, F.col("doc.doc_id") == F.col("found_in"), "left")
-            .select(F.col("doc").withField("text", clean).alias("doc")).select("doc.*"))
+    return (scan_secrets(docs.select(F.struct("*").alias("doc"), "text"), "doc")
+            .select(F.col("doc").withField("text", F.aggregate("spans", F.col("doc.text"), overwritten)).alias("doc"))
+            .select("doc.*"))
 
 
 def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document as often as the mix takes it, which may be never."""
-    taken = (mix_sources(docs).where("copies > 0").groupBy(F.col("doc_id").alias("taken_id"))
-             .agg(F.max("copies").alias("copies")))
-    return (docs.select(F.struct("*").alias("doc")).join(taken, F.col("doc.doc_id") == F.col("taken_id"))
+    rows = numbered(docs)
+    taken = mix_sources(rows.select("row", "doc.source", "doc.text"), "row").where("copies > 0").select("row", "copies")
+    return (rows.join(taken, "row")
             .select("doc", F.explode(F.sequence(F.lit(1).cast("bigint"), "copies"))).select("doc.*"))
 
 

@@ -24,20 +24,22 @@ def rotate_perspectives(turns: DataFrame, conversation: str = "conv_id", order:
     holds the messages of ``part_turns`` successive turn numbers, so a dialogue
     of any length is spread over tasks; short dialogues are one part, 0.
 
-    Odd rows: a message repeated exactly is rendered once; messages that share a
-    turn number follow each other by speaker and text; messages without a turn
-    number form a last part (null); a null text is an empty message; a message
+    Odd rows: a message repeated exactly, turn number included, is rendered once; messages
+    that share a turn number follow each other by speaker and text; messages without a turn
+    number form a last part (null), where each row is a message; a null text is an empty message; a message
     without a speaker is shown as user ``unknown``.  A dialogue without
     participants gives no rows.  Template marks inside texts and names are broken
     up.  Other columns are ignored.
     """
     said = turns.select(F.col(conversation).alias("conversation"), F.col(order).alias("at"),
-                        F.col(speaker).cast("string").alias("speaker"), F.col(text).alias("body"))
+                        F.col(speaker).cast("string").alias("speaker"), F.col(text).alias("body"),
+                        # Messages without a turn number may be equal and still be two.
+                        F.when(F.col(order).isNull(), F.monotonically_increasing_id()).alias("apart"))
     people = (said.where(F.col("speaker").isNotNull() & ~F.col("speaker").isin(*instructions))
               .select(F.col("conversation").alias("dialogue"), F.col("speaker").alias("assistant")).distinct())
     parts = (said.withColumn("part", F.floor(F.col("at") / part_turns))
              .groupBy("conversation", "part")
-             .agg(F.sort_array(F.collect_set(F.struct("at", "speaker", "body"))).alias("messages")))
+             .agg(F.sort_array(F.collect_set(F.struct("at", "speaker", "body", "apart"))).alias("messages")))
 
     def unmarked(value):
         return F.replace(value, F.lit("<|"), F.lit("< |"))

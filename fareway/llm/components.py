@@ -65,6 +65,18 @@ def spanning_roots(linked: np.ndarray, ids: np.ndarray) -> np.ndarray:
         roots = lower
 
 
+def _with_lowest(edges: DataFrame, lowest: DataFrame, total: int) -> DataFrame:
+    """Give each edge (a, b) the ``low`` of its node ``a``, from ``lowest`` (node, low, degree).
+
+    Nodes with over a thousandth of all edges, two thousand at most, are sent to the edges; so no
+    task gathers the edges of a large component's centre.
+    """
+    heavy = lowest.where(F.col("degree") > total / 1000).select(F.col("node").alias("centre"), F.col("low").alias("its_low"))
+    marked = edges.join(F.broadcast(heavy), F.col("a") == F.col("centre"), "left")
+    return (marked.where("centre IS NOT NULL").select("a", "b", F.col("its_low").alias("low"))
+            .unionByName(marked.where("centre IS NULL").join(lowest, F.col("a") == F.col("node")).select("a", "b", "low")))
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """The smallest node reachable from each node of ``edges`` (a, b): node, component.
 
@@ -83,8 +95,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
             break
         before = state
         both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        lowest = both.groupBy("a").agg(F.min("b").alias("low")).select(F.col("a").alias("node"), F.least("a", "low").alias("low"))
-        large = (both.join(lowest, F.col("a") == F.col("node")).where("b > a")
+        lowest = (both.groupBy("a").agg(F.min("b").alias("low"), F.count("*").alias("degree"))
+                  .select(F.col("a").alias("node"), F.least("a", "low").alias("low"), "degree"))
+        large = (_with_lowest(both, lowest, 2 * state[0]).where("b > a")
                  .select(F.col("b").alias("a"), F.col("low").alias("b")).distinct())
         lowest = large.groupBy("a").agg(F.min("b").alias("low")).select(F.col("a").alias("node"), "low")
         small = (large.join(lowest, F.col("a") == F.col("node"))

@@ -89,8 +89,8 @@ def duplicate_embeddings(embeddings: DataFrame, vector: str = "vec_id", embeddin
     """
     rows = embeddings.select(F.col(vector).cast("bigint").alias("id"), F.col(label).alias("label"),
                              F.col(embedding).cast("array<double>").alias("v"))
-    square = F.aggregate("v", F.lit(0.0), lambda s, x: s + x * x)
-    usable = F.coalesce(F.col("label").isNotNull() & (square > 0) & (square < float("inf")), F.lit(False))
+    finite = F.forall("v", lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False)))
+    usable = F.coalesce(F.col("label").isNotNull() & finite & F.exists("v", lambda x: x != 0), F.lit(False))
     known = rows.withColumn("usable", usable)
     same = staged(known.where("usable").groupBy("label", "v")
                   .agg(F.min("id").alias("member"), F.count("*").alias("copies")), "embedding-members")

@@ -47,13 +47,50 @@ class Signer:
         self.shape = (bands, rows)
         self.powers = np.cumprod(np.full(rows, 0x9E3779B97F4A7C15, np.uint64))
 
-    def bands(self, grams: np.ndarray) -> np.ndarray:
+    def bands(self, grams: np.ndarray) -> tuple[np.ndarray, bytes]:
+        """The bands, and one byte of every MinHash, enough to estimate how similar two sets are."""
         lowest = np.full(len(self.factors), 2**32 - 1, np.uint32)
         short = (grams >> np.uint64(32)).astype(np.uint32)
         for at in range(0, len(short), 1 << 14):
             lowest = np.minimum(lowest, (short[at:at + (1 << 14)] * self.factors + self.offsets).min(1))
         joined = (lowest.astype(np.uint64).reshape(self.shape) * self.powers).sum(1)
-        return mixed(joined + np.arange(self.shape[0], dtype=np.uint64)).view(np.int64)
+        return mixed(joined + np.arange(self.shape[0], dtype=np.uint64)).view(np.int64), lowest.astype(np.uint8).tobytes()
+
+
+def alike_sketches(rows: pd.DataFrame, agreement: float) -> pd.DataFrame:
+    """Members of one bin whose sketches agree in the share ``agreement`` or more: member and a root that it reaches."""
+    rows = rows.sort_values(["band", "first", "second"], kind="stable")
+    ids, blocks = rows["member"].to_numpy(np.int64), rows["block"].to_numpy()
+    sketches = np.frombuffer(b"".join(rows["sketch"]), np.uint8).reshape(len(rows), -1)
+    keys = rows[["band", "first", "second"]].to_numpy(np.int64)
+    start = np.append(0, 1 + np.flatnonzero((keys[1:] != keys[:-1]).any(1)))
+    size = np.diff(np.append(start, len(rows)))
+    # Most bands are shared by two members only; those are compared all at once.
+    one = start[size == 2]
+    same = (sketches[one] == sketches[one + 1]).mean(1) >= agreement
+    found = [pd.DataFrame({"a": ids[one][same], "b": ids[one + 1][same]})]
+    for at, n in zip(start[size > 2].tolist(), size[size > 2].tolist()):
+        part = sketches[at:at + n]
+        near = np.stack([(part == row).mean(1) >= agreement for row in part]) & own_pairs(blocks[at:at + n], *keys[at, 1:])
+        linked = near.any(1)
+        found.append(pd.DataFrame({"a": ids[at:at + n], "b": spanning_roots(near, ids[at:at + n])})[linked])
+    return pd.concat(found)
+
+
+def candidate_groups(classes: DataFrame, similarity: float, side: int) -> DataFrame:
+    """Groups (node, component) of classes that may be similar.
+
+    Members of a band meet and compare sketches first.  Texts that only share a template agree in a band
+    now and then, but not in most of their sketch, so they do not chain into large groups.
+    The bar lies five standard deviations below ``similarity``.
+    """
+    hashes = classes.select(F.max(F.octet_length("sketch"))).first()[0] or 1
+    agreement = similarity - 5 * (similarity * (1 - similarity) / hashes) ** 0.5
+    meeting = paired_blocks(classes.select("member", F.explode("bands").alias("band")), ["band"], "member", side, rows=20_000)
+    sketches = classes.select(F.col("member").alias("sketched"), "sketch")
+    edges = (meeting.join(sketches, F.col("member") == F.col("sketched")).drop("sketched").groupBy("bin")
+             .applyInPandas(lambda rows: alike_sketches(rows, agreement), "a bigint, b bigint"))
+    return connected_components(edges.where("a <> b").distinct())
 
 
 def common_counts(sets: list[np.ndarray]) -> np.ndarray:
@@ -91,9 +128,9 @@ def join_similar(documents: DataFrame, document: str = "doc_id", text: str = "te
                  similarity: float = 0.8, recall: float = 0.999, side: int = 256) -> DataFrame:
     """Link texts whose sets of ``size``-word runs have a Jaccard similarity of ``similarity`` or more.
 
-    Texts with equal sets are one class with a count.  Classes that agree in a band
-    are candidates; within each group of candidates all classes meet in blocks of about
-    ``side`` and are compared on their full sets.  The plan of bands finds a pair at
+    Texts with equal sets are one class with a count.  Classes that agree in a band, and by
+    and large in their sketches, are candidates; within each group of candidates all classes meet
+    in blocks of about ``side`` and are compared on their full sets.  The plan of bands finds a pair at
     the limit with probability ``recall``, closer pairs more surely.
 
     Result: document, class_id (smallest id reachable by links), n_links (other
@@ -108,25 +145,23 @@ def join_similar(documents: DataFrame, document: str = "doc_id", text: str = "te
         signer = Signer(bands, rows_per_band)
         for batch in batches:
             sets = [ngrams(x, size) for x in batch["text"]]
+            signed = [signer.bands(s) if len(s) else (None, None) for s in sets]
             yield pd.DataFrame({
                 "doc": batch["doc"],
                 # Two independent sums over the set name it; together they are as good as its members.
                 "left": [int(s.sum().view(np.int64)) if len(s) else None for s in sets],
                 "right": [int(mixed(s).sum().view(np.int64)) if len(s) else None for s in sets],
-                "bands": [signer.bands(s) if len(s) else None for s in sets],
+                "bands": [b for b, _ in signed],
+                "sketch": [k for _, k in signed],
             }).astype({"left": "Int64", "right": "Int64"})
 
     texts = documents.select(F.col(document).cast("bigint").alias("doc"), F.col(text).alias("text"))
-    signed = staged(texts.mapInPandas(sign, "doc bigint, left bigint, right bigint, bands array<bigint>"), "ngram-bands")
+    signed = staged(texts.mapInPandas(sign, "doc bigint, left bigint, right bigint, bands array<bigint>, sketch binary"), "ngram-bands")
     classes = staged(signed.where("left IS NOT NULL").groupBy("left", "right").agg(
-        F.min("doc").alias("member"), F.count("*").alias("copies"), F.min_by("bands", "doc").alias("bands")), "ngram-classes")
-
-    banded = classes.select("member", F.explode("bands").alias("band"))
-    leaders = (banded.groupBy("band").agg(F.min("member").alias("leader"), F.count("*").alias("n"))
-               .where("n > 1").select(F.col("band").alias("shared"), "leader"))
-    edges = (banded.join(leaders, F.col("band") == F.col("shared")).where("member <> leader")
-             .select(F.col("member").alias("a"), F.col("leader").alias("b")).distinct())
-    groups = staged(connected_components(edges).select("node", F.col("component").alias("group"))
+        F.min("doc").alias("member"), F.count("*").alias("copies"), F.min_by("bands", "doc").alias("bands"),
+        F.min_by("sketch", "doc").alias("sketch")), "ngram-classes")
+
+    groups = staged(candidate_groups(classes, similarity, side).select("node", F.col("component").alias("group"))
                     .join(classes.select("member", "copies"), F.col("node") == F.col("member")).drop("node"), "ngram-groups")
 
     meeting = paired_blocks(groups, ["group"], "member", side, rows=500)

@@ -7,22 +7,23 @@ weighted loss wins.  All counts come from all training texts.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from itertools import combinations
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
+import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fareway.llm.batches import answered
 from fareway.llm.words import text_bytes
 from fareway.sources.tables import read_table
 
 UNDETERMINED = "und"
 BUCKETS = 1 << 13
-LETTER = re.compile(r"[^\W\d_]")
+LETTER = regex.compile(r"\p{L}")
 
 #: ASCII letters in lower case and bytes of other scripts as they are; anything else separates.
 _LETTERS = np.where(np.arange(256) >= 128, np.arange(256), 32).astype(np.uint32)
@@ -132,21 +133,19 @@ def identify_languages(documents: DataFrame, document: str = "doc_id", text: str
     document, held_out, lang_pred, score (0 to 1), ambiguous (two codewords fit
     about equally, or there was nothing to decode).  Null texts and texts without
     a letter are ``und`` with score 0, as is everything if nothing could be learned.
-    Repeated rows get the same answer each.
+    Repeated rows get the same answer each.  ``document`` may be a column of any type, such as
+    a struct of the whole row.
     """
     held_out = training_fold(document, folds)
     learn = documents.where(~held_out).select(F.col(lang).alias("lang"), F.col(text).alias("text"))
     model = fit_languages(learn)
 
-    def predict(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            found = [model.predict(x) for x in batch.pop("text")]
-            yield batch.assign(lang_pred=[x[0] for x in found], score=[x[1] for x in found],
-                               ambiguous=[x[2] for x in found])
+    def predict(texts: list) -> dict[str, list]:
+        return dict(zip(("lang_pred", "score", "ambiguous"), zip(*map(model.predict, texts)))) if texts else {
+            "lang_pred": [], "score": [], "ambiguous": []}
 
     rows = documents.select(F.col(document).alias("doc"), held_out.alias("held_out"), F.col(text).alias("text"))
-    doc_type = rows.schema["doc"].dataType.simpleString()
-    return (rows.mapInPandas(predict, f"doc {doc_type}, held_out boolean, lang_pred string, score double, ambiguous boolean")
+    return (answered(rows, ["text"], predict, "lang_pred string, score double, ambiguous boolean")
             .withColumnRenamed("doc", document))
 
 

@@ -126,3 +126,36 @@ def test_packing_keeps_every_word_and_every_constraint(spark):
 def test_best_fit_takes_the_tightest_bin_without_a_conflict():
     # Sizes with source bits 1 and 2: the third piece fits bin 0 best but shares its source.
     assert list(packing.best_fit([(6, 1, 0), (5, 2, 0), (4, 1, 0), (3, 2, 0)], 10)) == [0, 1, 1, 0]
+
+
+def test_texts_that_share_a_template_form_no_large_group(spark):
+    draw = np.random.default_rng(12)
+    # Made-up pages: 57 words of one template, then as many of their own; some come again, a little changed.
+    template = words(draw, 60)
+    texts = [f"{template} {words(draw, 43)}" for _ in range(3000)]
+    texts += [t.rsplit(" ", 1)[0] + " changed" for t in texts[:50]]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    plan = jaccard_join.band_plan(0.8, 0.999)
+    signer, sets = jaccard_join.Signer(*plan), [jaccard_join.ngrams(t, 5) for t in texts]
+    signed = [(i, *signer.bands(s)) for i, s in enumerate(sets)]
+    classes = spark.createDataFrame([(i, bands.tolist(), bytearray(sketch)) for i, bands, sketch in signed],
+                                    "member bigint, bands array<bigint>, sketch binary")
+    groups = jaccard_join.candidate_groups(classes, 0.8, 256).groupBy("component").count().collect()
+    assert max(g["count"] for g in groups) <= 10
+    got = {r.doc_id: (r.class_id, r.n_links) for r in jaccard_join.join_similar(rows).collect()}
+    assert got == {i: (i - 3000, 1) if i >= 3000 else (i, int(i < 50)) for i in range(3050)}
+
+
+def test_components_of_a_star_and_its_leaves(spark):
+    # One node with most edges, which several tasks share.
+    pairs = [(5000, i) for i in range(1, 3000)] + [(i, i + 10_000) for i in range(1, 100)] + [(7001, 7000)]
+    got = {r.node: r.component for r in components.connected_components(spark.createDataFrame(pairs, "a bigint, b bigint")).collect()}
+    assert got == {**{n: 1 for p in pairs[:-1] for n in p}, 7000: 7000, 7001: 7000}
+
+
+def test_vectors_of_extreme_size_link(spark):
+    vectors = [[1e200, 1.0], [1e200, 1.0], [1e-200, 1e-202], [2.0, 0.02], [float("inf"), 1.0], [float("inf"), 1.0]]
+    rows = spark.createDataFrame([(i, v, 1) for i, v in enumerate(vectors)], "vec_id bigint, embedding array<double>, label int")
+    got = {r.vec_id: (r.component_id, r.n_links) for r in embedding_dedup.duplicate_embeddings(rows).collect()}
+    assert got == {0: (0, 3), 1: (0, 3), 2: (0, 3), 3: (0, 3), 4: (4, 0), 5: (5, 0)}
+    assert embedding_dedup.duplicate_embeddings(rows.limit(0)).count() == 0
