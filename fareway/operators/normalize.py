@@ -94,13 +94,18 @@ def write_tables_tracked(tables: Mapping[str, DataFrame], store, load_id: str, l
             store[name].replace(df.observe(obs, F.count(F.lit(1)).alias("n")))
             rows[-1] = (load_id, name, obs.get["n"], "loaded")
     finally:
-        log = spark.createDataFrame(rows, "load_id string, table_name string, row_count bigint, status string")
-        log.withColumn("loaded_at", F.current_timestamp()).write.mode("append").parquet(log_path)
+        record_loads(spark, rows, log_path)
+
+
+def record_loads(spark: SparkSession, rows: Sequence[tuple], log_path: str) -> None:
+    """Add (load id, table name, row count, status) rows to the log of loads, with the time."""
+    log = spark.createDataFrame(rows, "load_id string, table_name string, row_count bigint, status string")
+    log.withColumn("loaded_at", F.current_timestamp()).write.mode("append").parquet(log_path)
 
 
 def add_row_ids(df: DataFrame, id_cols: Sequence[str], name: str = "row_id") -> DataFrame:
     """Deterministic row id from a row's identifying columns (stable across reruns)."""
-    return df.withColumn(name, F.sha2(F.to_json(F.struct(*id_cols)), 256).substr(1, 16))
+    return df.withColumn(name, F.md5(F.to_json(F.struct(*id_cols), {"ignoreNullFields": "false"})))
 
 
 def widen_schema(old: T.StructType, new: T.StructType) -> T.StructType:

@@ -9,11 +9,12 @@ and patch bucket edges from a small per-bucket aggregate.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from fareway.session import work_dir
 
@@ -78,6 +79,40 @@ def win_running_sum(df: DataFrame, col: str, partition: Sequence, order: Sequenc
     return df.withColumn(name or f"running_{col}", F.sum(col).over(w))
 
 
+def run_over_all(df: DataFrame, order: Sequence[str], totals: Mapping[str, tuple[str, Column]],
+                 before: bool = False) -> DataFrame:
+    """Running totals over the whole table in ``order``, without putting it into one task.
+
+    ``totals`` gives a new column's name, ``sum`` or ``max``, and what to add up; ``sum`` of 1
+    numbers the rows.  With ``before`` a row's own value is left out.  Rows are stored in ranges of the
+    order, each range's total is found, and every range goes on from those ahead of it.  Only one
+    row per range reaches the driver.  Rows that tie in ``order`` follow each other in any sequence.
+    """
+    spark, path = df.sparkSession, f"{work_dir(df.sparkSession, 'ranges')}/table"
+    names = [f"_value_{i}" for i in range(len(totals))]
+    (df.withColumns({n: value for n, (_, value) in zip(names, totals.values())}).repartitionByRange(*order)
+     .withColumn("_range", F.spark_partition_id()).write.parquet(path))
+    rows = spark.read.parquet(path)
+    kinds = {"sum": (F.sum, lambda a, b: a if b is None else b if a is None else a + b),
+             "max": (F.max, lambda a, b: a if b is None else b if a is None else max(a, b))}
+    ranges = sorted(rows.groupBy("_range").agg(*[kinds[k][0](n).alias(n) for n, (k, _) in zip(names, totals.values())]).collect())
+    ahead, carried = [None] * len(names), []
+    for found in ranges:
+        carried.append((found["_range"], *ahead))
+        ahead = [kinds[k][1](a, found[n]) for a, n, (k, _) in zip(ahead, names, totals.values())]
+    schema = StructType([StructField("_of_range", IntegerType())])
+    types = rows.agg(*[kinds[k][0](n).alias(f"_ahead{n}") for n, (k, _) in zip(names, totals.values())]).schema
+    start = F.broadcast(spark.createDataFrame(carried, StructType([*schema, *types])))
+    within = (Window.partitionBy("_range").orderBy(*order)
+              .rowsBetween(Window.unboundedPreceding, -1 if before else Window.currentRow))
+    joined = rows.join(start, F.col("_range") == F.col("_of_range"))
+    for name, n, (kind, _) in zip(totals, names, totals.values()):
+        here, earlier = kinds[kind][0](n).over(within), F.col(f"_ahead{n}")
+        joined = joined.withColumn(name, F.greatest(here, earlier) if kind == "max"
+                                   else F.coalesce(here + earlier, here, earlier))
+    return joined.drop("_range", "_of_range", *names, *[f"_ahead{n}" for n in names])
+
+
 def win_moving_avg(df: DataFrame, col: str, partition: Sequence, order: Sequence[Column],
                    n: int, name: str | None = None) -> DataFrame:
     """Average over this row and the ``n - 1`` rows before it."""

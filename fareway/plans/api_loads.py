@@ -18,10 +18,11 @@ from fareway.functions import scalar as S
 from fareway.operators import loads as L
 from fareway.operators import quality as Q
 from fareway.operators import relational as R
-from fareway.operators.normalize import (normalize_child_tables, normalize_names,
+from fareway.operators.normalize import (add_row_ids, normalize_child_tables, normalize_names, record_loads,
                                          write_tables_tracked)
 from fareway.session import work_dir
 from fareway.sources.files import scan_json_records
+from fareway.sources.rest import scan_rest_pages
 from fareway.sources.tables import BOOK_PAGES, PLAYERS, PRODUCTS, TRIP_API_PAGES, read_table
 
 # Names of the language codes shown in catalog statistics.
@@ -168,6 +169,33 @@ FROM r
 """
 
 
+TRIP_API_RECORD = ("vendor_name string, Trip_Pickup_DateTime string, Trip_Dropoff_DateTime string, Passenger_Count bigint, "
+                   "Trip_Distance double, Start_Lon double, Start_Lat double, Rate_Code string, store_and_forward string, "
+                   "End_Lon double, End_Lat double, Payment_Type string, Fare_Amt double, surcharge double, mta_tax double, "
+                   "Tip_Amt double, Tolls_Amt double, Total_Amt double")
+
+
+def ingest_trip_api(spark: SparkSession, url: str, root: str) -> DataFrame:
+    """Fetch the page-numbered trip API (``{page}`` in ``url``) and replace the stored table of its records.
+
+    Every row tells its page, its place there, its load (``load_id``) and itself (``row_id``).  Each
+    load is recorded with its status and row count.  If a request fails for good, the load is
+    recorded as failed and the table stays as it was.
+    """
+    load = uuid.uuid4().hex
+    table, log = L.VersionedTable(spark, f"{root}/trips"), f"{root}/_loads"
+    try:
+        records = scan_rest_pages(spark, url)
+    except Exception:
+        record_loads(spark, [(load, "trips", None, "failed")], log)
+        raise
+    place = records.select(F.col("page").alias("page_number"), F.col("position").alias("record_index"),
+                           F.from_json("record", TRIP_API_RECORD).alias("r")).select("page_number", "record_index", "r.*")
+    rows = add_row_ids(normalize_names(place).withColumn("load_id", F.lit(load)), ["load_id", "page_number", "record_index"])
+    write_tables_tracked({"trips": rows}, {"trips": table}, load, log)
+    return table.read()
+
+
 def trip_api_payment_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each payment type's (case kept) count and percentage of all API trip records."""
     recs = trip_api_records(read_table(spark, data_dir, TRIP_API_PAGES))
@@ -231,10 +259,16 @@ def _schema_versions(spark: SparkSession, root: str) -> list[int]:
 
 
 def read_evolved(spark: SparkSession, root: str) -> DataFrame:
-    """All loads under ``root`` with the widened schema (newer fields NULL on older rows)."""
+    """All loads under ``root`` with the widened schema (newer fields NULL on older rows).
+
+    A column whose type differs between loads is text if it is text in any of them; numbers widen.
+    """
+    parts = [spark.read.parquet(f"{root}/schema_v{n}").withColumn("_schema_version", F.lit(n))
+             for n in sorted(_schema_versions(spark, root))]
+    texts = {name for part in parts for name, kind in part.dtypes if kind == "string"}
     out = None
-    for n in sorted(_schema_versions(spark, root)):
-        part = spark.read.parquet(f"{root}/schema_v{n}").withColumn("_schema_version", F.lit(n))
+    for part in parts:
+        part = part.select(*[F.col(c).cast("string").alias(c) if c in texts else F.col(c) for c in part.columns])
         out = part if out is None else out.unionByName(part, allowMissingColumns=True)
     return out
 

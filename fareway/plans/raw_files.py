@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from fareway import schemas
 from fareway.operators import loads as L
 from fareway.session import work_dir
+from fareway.sources.files import cast_strictly, infer_types, scan_csv_strings
 from fareway.sources.tables import TRIP_FILE_LINES, read_table
 
 #: One CSV field with the comma before it; quoted fields may hold commas and doubled quotes.
@@ -166,3 +167,28 @@ def trip_file_contract_check(spark: SparkSession, data_dir: str, root: str | Non
     (typed_trips(lines.join(accepted, "file_id", "left_semi")).where("readable").drop("readable", "present", "line")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("file_id").parquet(f"{base}/accepted"))
     return report.read()
+
+
+# ------------------------------------------------------- files without declared types
+
+def load_undeclared_csv(spark: SparkSession, paths: str, root: str) -> DataFrame:
+    """Store headered CSV files as one typed table, with the types found in the data, and describe it.
+
+    One row per column: column_name, ordinal_position, data_type, null_count, distinct_count.
+    """
+    strings = scan_csv_strings(spark, paths)
+    schema = infer_types(strings)
+    table = L.VersionedTable(spark, f"{root}/table")
+    table.replace(cast_strictly(strings, schema))
+    stored = table.read()
+    # A column's values are counted apart first, so that a common one is a single row.
+    cells = F.array(*[F.struct(F.lit(i + 1).alias("ordinal_position"), F.col(c).cast("string").alias("value"))
+                      for i, c in enumerate(schema.names)])
+    counts = (stored.select(F.inline(cells)).groupBy("ordinal_position", "value").agg(F.count("*").alias("n"))
+              .groupBy("ordinal_position").agg(F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("n"))), F.lit(0)).alias("null_count"),
+                                               F.count("value").alias("distinct_count")))
+    names = spark.createDataFrame([(i + 1, f.name, f.dataType.simpleString().removesuffix("_ntz")) for i, f in enumerate(schema)],
+                                  "position int, column_name string, data_type string")
+    return (names.join(counts, F.col("position") == F.col("ordinal_position"), "left")
+            .select("column_name", F.col("position").alias("ordinal_position"), "data_type",
+                    F.coalesce("null_count", F.lit(0)).alias("null_count"), F.coalesce("distinct_count", F.lit(0)).alias("distinct_count")))

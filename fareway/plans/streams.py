@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from fareway.operators import relational as R
+from fareway.operators import windows as W
 from fareway.operators.loads import VersionedTable
 from fareway.session import use_utc, work_dir
 from fareway.sources.tables import RIDE_MESSAGES, YELLOW, read_table
@@ -362,6 +363,45 @@ SELECT *, CAST(row_number() OVER (ORDER BY trips DESC, window_start) AS INTEGER)
 """
 
 
+def watermark_delay_report(spark: SparkSession, data_dir: str, delays: tuple[int, ...] = (5, 10, 60, 600, 3600)) -> DataFrame:
+    """What an hourly ride job would lose as late under each watermark delay, in seconds.
+
+    A record is late if its hour had ended, by the delay or more, before the latest event time
+    among all records that arrived ahead of it.
+    """
+    use_utc(spark)
+    rides = RD.in_window(RD.decode_rides(read_table(spark, data_dir, RIDE_MESSAGES), keep=("timestamp",)), "1 hour")
+    columns = rides.select("timestamp", "partition", "offset", "window_start", "PULocationID", "pickup_datetime",
+                           RD.exact("total_amount").alias("amount"))
+    seen = W.run_over_all(columns, ["timestamp", "partition", "offset"], {"newest": ("max", F.col("pickup_datetime"))}, before=True)
+    behind = F.unix_micros("newest") - F.unix_micros("window_start") - F.lit(3_600_000_000)
+    late = [F.coalesce(behind >= F.lit(d * 1_000_000), F.lit(False)) for d in delays]
+    results = seen.groupBy("window_start", "PULocationID").agg(
+        F.count("*").alias("records"),
+        F.array(*[F.struct(F.lit(d).alias("delay_seconds"), F.count_if(x).alias("late"),
+                           F.sum(F.when(x, F.col("amount"))).alias("revenue")) for d, x in zip(delays, late)]).alias("under"))
+    return (results.select("records", F.inline("under")).groupBy("delay_seconds")
+            .agg(F.sum("records").alias("total_records"), F.sum("late").alias("late_records"),
+                 F.coalesce(F.sum("revenue").cast("double"), F.lit(0.0)).alias("late_revenue"),
+                 F.count_if(F.col("late") > 0).alias("damaged_results")))
+
+
+WATERMARK_DELAY_SQL = f"""
+WITH d AS ({RIDE_DECODE_SQL}),
+a AS (SELECT d.*, m."timestamp" AS arrival, date_trunc('hour', pickup_datetime) AS window_start
+      FROM d JOIN ride_messages m ON m.topic = 'rides' AND m."partition" = d."partition" AND m."offset" = d."offset"
+      WHERE pickup_datetime IS NOT NULL),
+s AS (SELECT *, max(pickup_datetime) OVER (ORDER BY arrival, "partition", "offset"
+                                           ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS newest FROM a),
+l AS (SELECT delay, s.*, coalesce(window_start + INTERVAL 1 HOUR <= newest - to_seconds(delay), false) AS late
+      FROM s, unnest([5, 10, 60, 600, 3600]) t(delay))
+SELECT CAST(delay AS INTEGER) AS delay_seconds, count(*) AS total_records, count(*) FILTER (WHERE late) AS late_records,
+       coalesce(sum(total_amount) FILTER (WHERE late), 0) AS late_revenue,
+       count(DISTINCT (window_start, coalesce(PULocationID, -1))) FILTER (WHERE late) AS damaged_results
+FROM l GROUP BY 1
+"""
+
+
 # --------------------------------------------------------------- publish
 
 def ride_event_publish(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:

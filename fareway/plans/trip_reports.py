@@ -278,6 +278,29 @@ FROM c ORDER BY rank LIMIT 5
 """
 
 
+def late_trip_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each pickup month's yellow revenue grew as later files brought more of its trips.
+
+    A trip that several files report counts in the first of them.  Columns: pickup_month, source_file,
+    new_trips, new_revenue, revenue_to_date.
+    """
+    y = read_table(spark, data_dir, YELLOW)
+    trips = y.groupBy(*[c for c in y.columns if c != "source_file"]).agg(F.min("source_file").alias("source_file"))
+    amount = F.coalesce(F.col("total_amount").cast("decimal(28,8)"), F.lit(0))
+    brought = (trips.groupBy(F.trunc(F.col("tpep_pickup_datetime").cast("date"), "month").alias("pickup_month"), "source_file")
+               .agg(F.count("*").alias("new_trips"), F.sum(amount).alias("new_revenue")))
+    total = W.win_running_sum(brought, "new_revenue", ["pickup_month"], [F.col("source_file")], "revenue_to_date")
+    return total.withColumns({c: F.col(c).cast("double") for c in ("new_revenue", "revenue_to_date")})
+
+
+LATE_TRIP_RESTATEMENTS_SQL = """
+WITH t AS (SELECT * EXCLUDE (source_file), min(source_file) AS source_file FROM yellow_trips GROUP BY ALL),
+b AS (SELECT CAST(date_trunc('month', tpep_pickup_datetime) AS DATE) AS pickup_month, source_file, count(*) AS new_trips,
+             sum(coalesce(total_amount, 0)) AS new_revenue FROM t GROUP BY 1, 2)
+SELECT *, sum(new_revenue) OVER (PARTITION BY pickup_month ORDER BY source_file) AS revenue_to_date FROM b
+"""
+
+
 # --------------------------------------------------------- per-trip measures
 
 def trip_duration_p90(spark: SparkSession, data_dir: str) -> DataFrame:

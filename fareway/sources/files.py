@@ -32,35 +32,35 @@ def scan_csv_typed(spark: SparkSession, paths: str | Sequence[str], schema: T.St
 
 
 def scan_csv_strings(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
-    """Headered CSV with every column kept as text."""
-    return spark.read.csv(paths, header=True, inferSchema=False)
+    """Headered CSV with every column kept as text, spaces and quoted empty fields included."""
+    # With a null text that no file holds, quoted empty fields are told from missing ones.
+    return spark.read.csv(paths, header=True, inferSchema=False, nullValue="\0", escape='"')
 
 
-_LATTICE = [("int", T.IntegerType()), ("bigint", T.LongType()), ("double", T.DoubleType()),
-            ("timestamp_ntz", T.TimestampNTZType())]
+_WHOLE = r"\A-?(0|[1-9]\d*)\z"
+_DECIMAL = r"\A-?(0|[1-9]\d*)(\.\d+)?\z"
+_TIME = r"\A\d{4}-\d\d-\d\d \d\d:\d\d:\d\d(\.\d+)?\z"
+_LATTICE = [("int", _WHOLE, T.IntegerType()), ("bigint", _WHOLE, T.LongType()), ("double", _DECIMAL, T.DoubleType()),
+            ("timestamp_ntz", _TIME, T.TimestampNTZType())]
 
 
 def infer_types(strings: DataFrame, sample_rows: int | None = None) -> T.StructType:
-    """Narrowest type per text column that every non-empty value casts to.
+    """First type that all values of a text column are written in, from one pass over the rows.
 
-    One aggregation over all rows, or over the first ``sample_rows`` if given;
-    the candidates are int, bigint, double and timestamp, else string.
+    The candidates are int, bigint, double and timestamp (``yyyy-MM-dd HH:mm:ss``), else string.
+    Text that a number would not give back, such as ``007``, ``+1`` or ``1e3``, stays text; so does
+    a column without values.  ``sample_rows`` looks at the first rows only.
     """
     sample = strings.limit(sample_rows) if sample_rows else strings
-    checks = []
-    for c in strings.columns:
-        v = F.col(c)
-        for name, _ in _LATTICE:
-            checks.append(F.count_if(v.isNotNull() & v.try_cast(name).isNull()).alias(f"{c}\u0000{name}"))
-    bad = sample.agg(*checks).first().asDict()
+    checks = [F.count(F.col(c)).alias(f"{c}\0") for c in strings.columns]
+    checks += [F.count_if(F.col(c).rlike(form) & F.col(c).try_cast(name).isNotNull()).alias(f"{c}\0{name}")
+               for c in strings.columns for name, form, _ in _LATTICE]
+    fits = sample.agg(*checks).first().asDict()
     fields = []
     for c in strings.columns:
-        chosen: T.DataType = T.StringType()
-        for name, dtype in _LATTICE:
-            if bad[f"{c}\u0000{name}"] == 0:
-                chosen = dtype
-                break
-        fields.append(T.StructField(c, chosen, True))
+        values = fits[f"{c}\0"]
+        found = [dtype for name, _, dtype in _LATTICE if values and fits[f"{c}\0{name}"] == values]
+        fields.append(T.StructField(c, (found or [T.StringType()])[0], True))
     return T.StructType(fields)
 
 

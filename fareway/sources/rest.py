@@ -4,12 +4,11 @@ Two paging styles:
 
 * ``offset`` - ``{offset}`` / ``{limit}`` in the URL, until the total the API reports
   (read from the first page at ``total_path``);
-* ``page``   - ``{page}`` numbers from ``first_page`` until the first empty page; the
-  last page is found on the driver by doubling then bisection (a few page
-  probes), then page ranges are fetched in parallel.
+* ``page``   - ``{page}`` numbers from ``first_page`` to ``last_page``; an empty page is one row
+  without a record.
 
-Each output row is one record as JSON text with the page it came from
-(``page bigint, record string``); parse it with ``from_json`` and a schema.
+Each output row is one record as JSON text with the page it came from and its place there
+(``page bigint, position int, record string``); parse it with ``from_json`` and a schema.
 Responses 429 and 5xx are retried with exponential back-off; other errors abort.
 
 Register once per session with ``register(spark)`` and read with
@@ -24,9 +23,12 @@ import urllib.error
 import urllib.request
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
-SCHEMA = "page bigint, record string"
+from fareway.session import work_dir
+
+SCHEMA = "page bigint, position int, record string"
 
 
 def fetch_json(url: str, token: str | None = None, retries: int = 5, backoff: float = 0.5):
@@ -67,6 +69,7 @@ class PagedJsonReader(DataSourceReader):
         self.limit = int(options.get("limit", "100"))
         self.total_path = options.get("total_path", "numFound")
         self.first_page = int(options.get("first_page", "1"))
+        self.last_page = int(options.get("last_page", self.first_page))
         self.pages_per_task = int(options.get("pages_per_task", "8"))
 
     def _page_url(self, n: int) -> str:
@@ -78,27 +81,12 @@ class PagedJsonReader(DataSourceReader):
         return select_records(fetch_json(self._page_url(n), self.token), self.selector)
 
     def _page_count(self) -> int:
-        if self.style == "offset":
-            doc = fetch_json(self._page_url(0), self.token)
-            total = doc
-            for part in self.total_path.split("."):
-                total = total.get(part) if isinstance(total, dict) else None
-            return -(-int(total or 0) // self.limit)
-        lo = self.first_page
-        if not self._records(lo):
-            return 0
-        step = 1
-        hi = lo + step
-        while self._records(hi):
-            lo, step = hi, step * 2
-            hi = lo + step
-        while hi - lo > 1:  # lo non-empty, hi empty
-            mid = (lo + hi) // 2
-            if self._records(mid):
-                lo = mid
-            else:
-                hi = mid
-        return lo - self.first_page + 1
+        if self.style == "page":
+            return self.last_page - self.first_page + 1
+        total = fetch_json(self._page_url(0), self.token)
+        for part in self.total_path.split("."):
+            total = total.get(part) if isinstance(total, dict) else None
+        return -(-int(total or 0) // self.limit)
 
     def partitions(self):
         n = self._page_count()
@@ -108,8 +96,11 @@ class PagedJsonReader(DataSourceReader):
 
     def read(self, partition: _Range):
         for n in range(partition.first, partition.last + 1):
-            for rec in self._records(n):
-                yield (n, json.dumps(rec))
+            records = self._records(n)
+            for position, record in enumerate(records):
+                yield (n, position, json.dumps(record))
+            if not records and self.style == "page":
+                yield (n, None, None)
 
 
 class PagedJsonSource(DataSource):
@@ -129,16 +120,27 @@ def register(spark: SparkSession) -> None:
 
 
 def scan_rest_pages(spark: SparkSession, url: str, selector: str | None = None,
-                    first_page: int = 1, token: str | None = None) -> DataFrame:
-    """Read numbered pages until the first empty one."""
+                    first_page: int = 1, token: str | None = None, wave: int = 4) -> DataFrame:
+    """Records of the numbered pages before the first empty one, as a stored table.
+
+    Pages are fetched in parallel, in waves that double in size, until a wave has an empty page; what
+    lies behind that page is left out.  Every page is asked for once, however often the table is read.
+    """
     register(spark)
-    r = spark.read.format("paged_json").option("url", url).option("style", "page") \
-        .option("first_page", str(first_page))
-    if selector:
-        r = r.option("selector", selector)
-    if token:
-        r = r.option("token", token)
-    return r.load()
+    pages, folder = None, work_dir(spark, "api-pages")
+    while True:
+        reader = (spark.read.format("paged_json").option("url", url).option("style", "page")
+                  .option("first_page", str(first_page)).option("last_page", str(first_page + wave - 1)))
+        for name, value in (("selector", selector), ("token", token)):
+            reader = reader.option(name, value) if value else reader
+        path = f"{folder}/from-{first_page}"
+        reader.load().write.parquet(path)
+        fetched = spark.read.schema(SCHEMA).parquet(path)
+        pages = fetched if pages is None else pages.unionByName(fetched)
+        end = fetched.where("record IS NULL").agg(F.min("page")).first()[0]
+        if end is not None:
+            return pages.where(F.col("page") < end)
+        first_page, wave = first_page + wave, 2 * wave
 
 
 def scan_rest_offset(spark: SparkSession, url: str, selector: str, limit: int = 100,

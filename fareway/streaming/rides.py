@@ -22,19 +22,19 @@ def _text(records: DataFrame) -> DataFrame:
     return records.withColumn("_text", F.col("value").cast("string"))
 
 
-def decode_rides(records: DataFrame) -> DataFrame:
+def decode_rides(records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Ride messages that are JSON objects, typed; pickup epoch milliseconds become a UTC instant.
 
     Fields are read by name; a missing or wrongly typed field is NULL.
     Columns: partition, offset, PULocationID, DOLocationID, trip_distance,
-    total_amount, pickup_datetime.
+    total_amount, pickup_datetime, and those of the record named in ``keep``.
     """
     t = _text(records.filter(F.col("topic") == RIDES))
     ok = t.filter(J.is_json_object(F.col("_text")))
-    d = ok.select("partition", "offset", J.decode_json(F.col("_text"), RIDE_EVENT).alias("e"))
+    d = ok.select("partition", "offset", *keep, J.decode_json(F.col("_text"), RIDE_EVENT).alias("e"))
     return d.select("partition", "offset", "e.PULocationID", "e.DOLocationID", "e.trip_distance",
                     "e.total_amount",
-                    S.instant_from_millis(F.col("e.tpep_pickup_datetime")).alias("pickup_datetime"))
+                    S.instant_from_millis(F.col("e.tpep_pickup_datetime")).alias("pickup_datetime"), *keep)
 
 
 def quarantine(records: DataFrame, topic: str = RIDES) -> DataFrame:

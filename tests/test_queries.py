@@ -2,7 +2,7 @@
 
 import pytest
 
-from fareway.plans import api_loads, elt, models, streams, trip_models, trip_reports
+from fareway.plans import api_loads, book_catalog, elt, models, streams, trip_models, trip_reports
 from tests.helpers import ALL_TABLES, duckdb_over, rows
 
 CASES = {
@@ -52,6 +52,9 @@ CASES = {
     "document_context_retrieval": (models.document_context_retrieval, models.DOCUMENT_CONTEXT_RETRIEVAL_SQL),
     "daily_report_upsert": (elt.daily_report_upsert, elt.DAILY_REPORT_UPSERT_SQL),
     "base_code_labels": (trip_reports.base_code_labels, trip_reports.BASE_CODE_LABELS_SQL),
+    "book_catalog_sync": (book_catalog.book_catalog_sync, book_catalog.BOOK_CATALOG_SQL),
+    "late_trip_restatements": (trip_reports.late_trip_restatements, trip_reports.LATE_TRIP_RESTATEMENTS_SQL),
+    "watermark_delay_report": (streams.watermark_delay_report, streams.WATERMARK_DELAY_SQL),
     "longest_distance_days": (trip_reports.longest_distance_days, trip_reports.LONGEST_DISTANCE_DAYS_SQL),
     "zone_revenue_ranking_by_day": (trip_reports.zone_revenue_ranking_by_day,
                                     trip_reports.ZONE_REVENUE_RANKING_BY_DAY_SQL),

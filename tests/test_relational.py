@@ -3,6 +3,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from fareway.operators import relational as R
@@ -102,3 +103,14 @@ def test_percentile_of_a_hot_group_equals_the_plain_one(spark):
         plain = {r.g: -1 if r.p is None else r.p for r in rows.groupBy("g").agg(F.percentile("x", p).alias("p")).collect()}
         got = {r.g: -1 if r.p is None else r.p for r in W.group_percentiles(rows, "x", p, ["g"], "p", accuracy=200, margin=margin).collect()}
         assert got == pytest.approx(plain, rel=1e-12)
+
+
+def test_running_totals_over_a_whole_table(spark):
+    rows = spark.range(5000).selectExpr("xxhash64(id) AS k", "IF(id % 9 = 0, NULL, id % 100) AS v").repartition(7)
+    w = Window.orderBy("k").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    plain = rows.select("k", "v", F.row_number().over(Window.orderBy("k")).alias("n"), F.sum("v").over(w).alias("s"), F.max("v").over(w).alias("m"))
+    got = W.run_over_all(rows, ["k"], {"n": ("sum", F.lit(1)), "s": ("sum", F.col("v")), "m": ("max", F.col("v"))})
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, plain.collect()))
+    earlier = W.run_over_all(rows, ["k"], {"n": ("sum", F.lit(1))}, before=True).select(F.coalesce("n", F.lit(0)).alias("n"))
+    assert sorted(r.n for r in earlier.collect()) == list(range(5000))
+    assert W.run_over_all(rows.limit(0), ["k"], {"n": ("sum", F.lit(1))}).count() == 0

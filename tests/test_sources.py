@@ -1,7 +1,9 @@
 import datetime as dt
 import gzip
+import io
 import json
 import os
+import urllib.error
 
 import pytest
 from pyspark.sql import functions as F
@@ -109,3 +111,40 @@ def test_offset_pages_until_total(spark, scratch):
             json.dump({"numFound": 25, "docs": [{"n": i} for i in range(off, min(off + 10, 25))]}, f)
     df = rest.scan_rest_offset(spark, "file://" + os.path.join(folder, "o_{offset}.json"), "docs", limit=10)
     assert df.count() == 25
+
+
+def test_pages_behind_an_empty_one_do_not_count(spark, scratch):
+    folder = scratch.removeprefix("file:")
+    _pages(folder, 9, 2)
+    with open(os.path.join(folder, "page_6.json"), "w") as f:
+        json.dump({"data": []}, f)
+    got = rest.scan_rest_pages(spark, "file://" + os.path.join(folder, "page_{page}.json"), selector="data").collect()
+    assert sorted((r.page, r.position) for r in got) == [(p, i) for p in range(1, 6) for i in range(2)]
+
+
+def test_requests_are_repeated_on_passing_errors_only(monkeypatch):
+    # A made-up service that is busy twice, then answers; another that refuses.
+    answers = [429, 503, b"[1]"]
+
+    def service(request, timeout):
+        answer = answers.pop(0)
+        if isinstance(answer, int):
+            raise urllib.error.HTTPError(request.full_url, answer, "", None, None)
+        return io.BytesIO(answer)
+
+    monkeypatch.setattr(rest.urllib.request, "urlopen", service)
+    assert rest.fetch_json("http://api/1", backoff=0) == [1]
+    answers[:] = [404, b"[1]"]
+    with pytest.raises(urllib.error.HTTPError):
+        rest.fetch_json("http://api/1", backoff=0)
+
+
+def test_types_are_those_that_all_values_are_written_in(spark):
+    # Made-up columns: each has one value that rules the narrower type out.
+    columns = {"whole": ["1", "-20", None], "long": ["1", "3000000000", None], "number": ["1", "2.50", "-0.5"], "zeros": ["7", "007", None],
+               "plus": ["1", "+1", None], "power": ["1", "1e3", None], "space": ["1", " 12", None], "blank": ["1", "", None],
+               "time": ["2024-01-01 00:00:00", "2024-01-01 00:00:00.5", None], "day": ["2024-01-01", "2024-01-02", None],
+               "no_time": ["2024-13-01 00:00:00", None, None], "nothing": [None, None, None]}
+    strings = spark.createDataFrame(list(zip(*columns.values())), ", ".join(f"{c} string" for c in columns))
+    kinds = {f.name: f.dataType.simpleString() for f in FS.infer_types(strings)}
+    assert kinds == {**dict.fromkeys(columns, "string"), "whole": "int", "long": "bigint", "number": "double", "time": "timestamp_ntz"}
