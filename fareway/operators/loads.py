@@ -203,22 +203,6 @@ def load_delete_insert(df: DataFrame, target: VersionedTable, key: str,
     target.replace(kept.unionByName(batch))
 
 
-def load_time_interval(df: DataFrame, target: VersionedTable, time_col: str, start, end,
-                       schema: T.StructType | None = None,
-                       partition_by: Sequence[str] = ()) -> None:
-    """Replace the target's rows with ``start <= time_col < end`` by the batch's rows in that range.
-
-    Rows outside the interval are kept; an empty batch clears the interval;
-    rerunning the same interval gives the same table.
-    """
-    lo, hi = F.lit(start).cast("timestamp_ntz"), F.lit(end).cast("timestamp_ntz")
-    current = target.read(schema or df.schema)
-    inside = (F.col(time_col) >= lo) & (F.col(time_col) < hi)
-    kept = current.filter(~inside | F.col(time_col).isNull())
-    new = df.select(*current.columns).filter(inside)
-    target.replace(kept.unionByName(new), partition_by)
-
-
 def load_snapshot_scd2(snapshot: DataFrame, history: VersionedTable, key: str,
                        tracked: Sequence[str], as_of: str,
                        valid_from: str = "valid_from", valid_to: str = "valid_to") -> None:
@@ -253,23 +237,6 @@ def load_snapshot_scd2(snapshot: DataFrame, history: VersionedTable, key: str,
     history.replace(closed.unionByName(unchanged).unionByName(ended).unionByName(opened))
 
 
-def backfill_insert_only(batch: DataFrame, target_path: str, key: str, order: str) -> None:
-    """Load several files at once exactly as if they were merged one at a time in ``order``.
-
-    Loading files in order with an insert-only merge keeps, for every key, all
-    copies from the earliest file that holds it (and nothing if the target
-    already has the key).  That is computed in one pass: the earliest file per
-    key (an aggregate that combines before the shuffle), a join back, and an
-    anti join against the target's keys.
-    """
-    spark = batch.sparkSession
-    first = batch.groupBy(key).agg(F.min(order).alias("_first"))
-    earliest = (batch.join(first, key)
-                .filter(F.col(order) == F.col("_first")).drop("_first"))
-    load_merge_insert(earliest, target_path, key) if path_exists(spark, target_path) else \
-        earliest.write.mode("append").parquet(target_path)
-
-
 # ------------------------------------------------------- day-partitioned tables
 
 class DayPartitionedTable:

@@ -106,9 +106,3 @@ def record_loads(spark: SparkSession, rows: Sequence[tuple], log_path: str) -> N
 def add_row_ids(df: DataFrame, id_cols: Sequence[str], name: str = "row_id") -> DataFrame:
     """Deterministic row id from a row's identifying columns (stable across reruns)."""
     return df.withColumn(name, F.md5(F.to_json(F.struct(*id_cols), {"ignoreNullFields": "false"})))
-
-
-def widen_schema(old: T.StructType, new: T.StructType) -> T.StructType:
-    """Union of two struct schemas by field name; existing fields keep their place and type."""
-    have = {f.name for f in old.fields}
-    return T.StructType(list(old.fields) + [f for f in new.fields if f.name not in have])

@@ -176,14 +176,6 @@ def expect_row_count_between(lo: int, hi: int | None = None) -> Column:
     return F.when(bad, 1).otherwise(0)
 
 
-def expect_between(col: str, lo, hi) -> Column:
-    return F.count_if(~F.col(col).between(lo, hi))
-
-
-def expect_approx_equal(a: Column, b: Column, tolerance: float) -> Column:
-    return F.count_if(F.abs(a - b) > tolerance)
-
-
 def check_contract(df: DataFrame, schema, checks: Sequence[Check] = ()) -> DataFrame:
     """Refuse (raise) unless names and types match ``schema`` and ``checks`` pass; returns ``df``."""
     want = [(f.name, f.dataType.simpleString()) for f in schema.fields]

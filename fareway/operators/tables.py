@@ -109,10 +109,6 @@ def table_describe(spark: SparkSession, database: str | None = None) -> DataFram
     return spark.createDataFrame(rows, "table_name string, ordinal int, column_name string, data_type string")
 
 
-def with_columns_in_order(df: DataFrame, columns: Sequence[str | Column]) -> DataFrame:
-    return df.select(*columns)
-
-
 def sink_dataset_layout(tables: Mapping[str, DataFrame], root: str, dataset: str,
                         mode: str = "overwrite") -> dict[str, str]:
     """Write several named tables as Parquet under ``<root>/<dataset>/<table>``; returns their paths."""

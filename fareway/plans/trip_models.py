@@ -132,6 +132,27 @@ def fact_trips_model(spark: SparkSession, data_dir: str, root: str | None = None
     return fact
 
 
+#: The fact without its ids.
+FACT_TRIPS_SQL = """
+WITH y AS (SELECT DISTINCT * EXCLUDE (source_file) FROM yellow_trips WHERE VendorID IS NOT NULL),
+g AS (SELECT DISTINCT * EXCLUDE (source_file) FROM green_trips WHERE VendorID IS NOT NULL),
+t AS (SELECT 'Yellow' AS service_type, VendorID, tpep_pickup_datetime AS pickup_datetime, tpep_dropoff_datetime AS dropoff_datetime,
+             PULocationID, DOLocationID, passenger_count, trip_distance, fare_amount, tip_amount, total_amount, payment_type,
+             1 AS trip_type, 0.0 AS ehail_fee FROM y
+      UNION ALL
+      SELECT 'Green', VendorID, lpep_pickup_datetime, lpep_dropoff_datetime, PULocationID, DOLocationID, passenger_count,
+             trip_distance, fare_amount, tip_amount, total_amount, payment_type, trip_type, ehail_fee FROM g)
+SELECT service_type, VendorID AS vendor_id, pickup_datetime, dropoff_datetime, PULocationID AS pickup_location_id,
+       p.Borough AS pickup_borough, p.Zone AS pickup_zone, DOLocationID AS dropoff_location_id, d.Borough AS dropoff_borough,
+       d.Zone AS dropoff_zone, passenger_count, trip_distance + 0 AS trip_distance, fare_amount + 0 AS fare_amount,
+       tip_amount + 0 AS tip_amount, total_amount + 0 AS total_amount, payment_type,
+       payment_type_name AS payment_type_description, trip_type, ehail_fee + 0 AS ehail_fee
+FROM t JOIN taxi_zones p ON PULocationID = p.LocationID AND p.Borough <> 'Unknown'
+JOIN taxi_zones d ON DOLocationID = d.LocationID AND d.Borough <> 'Unknown'
+LEFT JOIN payment_types ON payment_type = payment_type_id
+"""
+
+
 # ------------------------------------------------------ columnar conversion
 
 CONVERTED_COLUMNS = ["service_type", "file_year", "file_month", "source_file", "VendorID",

@@ -50,19 +50,6 @@ def test_delete_insert_replaces_every_row_of_a_key(spark, scratch):
     assert _rows(t.read()) == [("f1", 9), ("f2", 2)]
 
 
-def test_time_interval_replace_is_idempotent_and_clears_empty_intervals(spark, scratch):
-    schema = "ts timestamp_ntz, v int"
-    t = L.VersionedTable(spark, f"{scratch}/i")
-    d = dt.datetime
-    t.replace(spark.createDataFrame([(d(2022, 1, 5), 1), (d(2022, 2, 5), 2), (d(2022, 3, 1), 3)], schema))
-    batch = spark.createDataFrame([(d(2022, 2, 7), 20), (d(2022, 4, 1), 99)], schema)
-    for _ in range(2):
-        L.load_time_interval(batch, t, "ts", "2022-02-01 00:00:00", "2022-03-01 00:00:00")
-        assert _rows(t.read()) == [(d(2022, 1, 5), 1), (d(2022, 2, 7), 20), (d(2022, 3, 1), 3)]
-    L.load_time_interval(spark.createDataFrame([], schema), t, "ts", "2022-02-01 00:00:00", "2022-03-01 00:00:00")
-    assert _rows(t.read()) == [(d(2022, 1, 5), 1), (d(2022, 3, 1), 3)]
-
-
 def test_incremental_loads_only_newer_records(spark, scratch):
     path = f"{scratch}/c"
     full = spark.createDataFrame([(1, "a"), (2, "b"), (3, "c"), (3, "c2"), (4, "d")], "n int, s string")
@@ -84,19 +71,6 @@ def test_history_snapshot_opens_and_closes_versions(spark, scratch):
     assert got == {(1, t1): None, (2, t1): t2, (2, t2): None, (3, t1): t2}
 
 
-def test_backfill_equals_loading_files_one_by_one(spark, scratch):
-    rows = [("h1", 1, "f1"), ("h1", 1, "f1"), ("h2", 2, "f1"), ("h1", 1, "f2"), ("h3", 3, "f2"),
-            ("h3", 3, "f3"), ("h4", 4, "f3")]
-    df = spark.createDataFrame(rows, "k string, v int, f string")
-    seq = f"{scratch}/seq"
-    spark.createDataFrame([("h4", 0, "f0")], "k string, v int, f string").write.parquet(seq)
-    spark.read.parquet(seq).write.parquet(f"{scratch}/set")
-    for f in ("f1", "f2", "f3"):
-        L.load_merge_insert(df.filter(F.col("f") == f), seq, "k")
-    L.backfill_insert_only(df, f"{scratch}/set", "k", "f")
-    assert _rows(spark.read.parquet(seq)) == _rows(spark.read.parquet(f"{scratch}/set"))
-
-
 def test_monthly_backfill_in_batches_equals_all_at_once(spark, sf001, scratch):
     from fareway.plans import elt
     a, b = f"{scratch}/a", f"{scratch}/b"

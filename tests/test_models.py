@@ -104,3 +104,12 @@ def test_approx_distinct_routes_close_to_exact(spark, sf01):
             assert approx[m] == n
         else:
             assert abs(approx[m] - n) <= 0.05 * n
+
+
+def test_explained_tips_name_three_features_for_every_trip(spark, sf001):
+    got = models.tip_model_predict_explain(spark, sf001)
+    trips = models.tip_rows(spark, sf001)
+    assert got.select("fare_amount", "trip_distance").exceptAll(trips.select("fare_amount", "trip_distance")).count() == 0
+    rows = got.collect()
+    assert len(rows) == trips.count() > 0
+    assert all(len(set(r.top_features)) == 3 and set(r.top_features) <= set(models.TIP_SPEC.sources) for r in rows)

@@ -54,3 +54,11 @@ def test_a_failed_check_blocks_publishing(spark, scratch):
     for trips, passed in ((good, True), (bad, False)):
         assert [r.passed for r in publish_checked(trips, [Q.positive("fare_amount")], scratch).collect()] == [passed]
         assert [r.fare_amount for r in VersionedTable(spark, f"{scratch}/checked_trips").read().collect()] == [1.0]
+
+
+def test_custom_scalar_and_named_query(spark):
+    from fareway.operators.tables import table_view
+    table_view(spark.range(3), "three_rows")
+    assert Q.check_custom_scalar(spark.sql("SELECT count(*) FROM three_rows"), 3)
+    assert Q.check_custom_scalar(spark.sql("SELECT max(id) = 2 FROM three_rows"), 1)
+    assert not Q.check_custom_scalar(spark.sql("SELECT max(id) FROM three_rows"), 3)

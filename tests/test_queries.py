@@ -71,3 +71,12 @@ def test_matches_sql(name, spark, sf001, duck):
     fn, sql = CASES[name]
     got = fn(spark, sf001)
     assert rows(got.collect()) == rows(duck.execute(sql).fetchall())
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_trip_fact_matches_sql_and_ids_stay(folder, spark, data_root):
+    data = f"{data_root}/{folder}"
+    fact = trip_models.fact_trips_model(spark, data)
+    assert rows(fact.drop("trip_id").collect()) == rows(duckdb_over(data, ALL_TABLES).execute(trip_models.FACT_TRIPS_SQL).fetchall())
+    ids = {r.trip_id for r in fact.collect()}
+    assert len(ids) == fact.count() > 0 and ids == {r.trip_id for r in trip_models.fact_trips_model(spark, data).collect()}
