@@ -106,3 +106,16 @@ def record_loads(spark: SparkSession, rows: Sequence[tuple], log_path: str) -> N
 def add_row_ids(df: DataFrame, id_cols: Sequence[str], name: str = "row_id") -> DataFrame:
     """Deterministic row id from a row's identifying columns (stable across reruns)."""
     return df.withColumn(name, F.md5(F.to_json(F.struct(*id_cols), {"ignoreNullFields": "false"})))
+
+
+def identify_rows(tables: Mapping[str, DataFrame], root: str, place: Sequence[str], load_id: str) -> dict[str, DataFrame]:
+    """Give every row of normalized tables its load's id, an id of its own, and its parent's in child tables.
+
+    ``place`` lists the columns that place a row, outermost first; a table has those down to its own depth.
+    """
+    out = {}
+    for name, rows in tables.items():
+        at = [c for c in place if c in rows.columns]
+        rows = add_row_ids(rows.withColumn("load_id", F.lit(load_id)), at)
+        out[name] = rows if name == root else add_row_ids(rows, at[:-1], "parent_row_id")
+    return out

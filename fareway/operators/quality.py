@@ -187,10 +187,38 @@ def check_contract(df: DataFrame, schema, checks: Sequence[Check] = ()) -> DataF
     return df
 
 
-def check_table_diff(actual: DataFrame, expected: DataFrame) -> DataFrame:
-    """Rows only in ``actual`` or only in ``expected`` (multiset difference both ways)."""
+def row_digest(columns: Sequence[str]) -> Column:
+    """A number for the row's values; NULLs count by their place."""
+    return F.xxhash64(*[x for c in columns for x in (F.col(c), F.col(c).isNull())])
+
+
+def differing_groups(left: DataFrame, right: DataFrame, groups: Sequence[Column], names: Sequence[str]) -> DataFrame:
+    """Row counts of every group on both sides, and whether their rows differ.
+
+    A group is summed up by how many rows it has and the sum of their digests, which do not depend on the
+    rows' order.  Columns: ``names``, left_rows, right_rows, differs.
+    """
+    def side(frame: DataFrame, sign: int) -> DataFrame:
+        digest = row_digest(left.columns).cast("decimal(38,0)") * sign
+        return frame.select(*[g.alias(n) for g, n in zip(groups, names)], digest.alias("digest"),
+                            F.lit(int(sign > 0)).alias("l"), F.lit(int(sign < 0)).alias("r"))
+
+    return (side(left, 1).unionByName(side(right, -1)).groupBy(*names)
+            .agg(F.sum("l").alias("left_rows"), F.sum("r").alias("right_rows"), F.sum("digest").alias("digest"))
+            .select(*names, "left_rows", "right_rows", ((F.col("left_rows") != F.col("right_rows")) | (F.col("digest") != 0)).alias("differs")))
+
+
+def check_table_diff(actual: DataFrame, expected: DataFrame, groups: int = 4096) -> DataFrame:
+    """Rows only in ``actual`` or only in ``expected`` (multiset difference both ways).
+
+    Rows are dealt into ``groups`` by their content; only groups whose digests differ are
+    compared row by row, so equal tables are never shuffled.
+    """
     if sorted(actual.columns) != sorted(expected.columns):
         raise CheckFailed(f"columns differ: {actual.columns} vs {expected.columns}")
     e = expected.select(*actual.columns)
-    return (actual.exceptAll(e).withColumn("side", F.lit("unexpected"))
-            .unionByName(e.exceptAll(actual).withColumn("side", F.lit("missing"))))
+    group = F.pmod(row_digest(actual.columns), F.lit(groups))
+    suspect = F.broadcast(differing_groups(actual, e, [group], ["_group"]).where("differs").select("_group"))
+    a, e = (side.join(suspect, group == F.col("_group"), "left_semi") for side in (actual, e))
+    return (a.exceptAll(e).withColumn("side", F.lit("unexpected"))
+            .unionByName(e.exceptAll(a).withColumn("side", F.lit("missing"))))

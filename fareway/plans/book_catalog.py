@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fareway.operators import loads as L
-from fareway.operators.normalize import add_row_ids, normalize_child_tables, write_tables_tracked
+from fareway.operators.normalize import add_row_ids, identify_rows, normalize_child_tables, write_tables_tracked
 from fareway.session import work_dir
 from fareway.sources.tables import BOOK_PAGES, read_table
 
@@ -45,16 +45,12 @@ def merge_books(spark: SparkSession, pages: DataFrame, root: str) -> None:
     add_row_ids(incoming.select("key", "version.*", "replaced", F.array("doc").alias("docs")), ["key", *VERSION], "book_id").write.parquet(staged)
     brought = spark.read.parquet(staged)
 
-    tables = normalize_child_tables(brought.withColumn("load_id", F.lit(load)), "docs", ["book_id", "load_id", *VERSION], "books",
-                                    {"books": "doc_index", "books__editions__docs": "edition_index"})
+    tables = identify_rows(normalize_child_tables(brought, "docs", ["book_id", *VERSION], "books",
+                                                  {"books": "doc_index", "books__editions__docs": "edition_index"}), "books", PLACE, load)
     gone = brought.select(F.explode(F.array("book_id", "replaced")).alias("gone")).where("gone IS NOT NULL")
     store, merged = {}, {}
     for name in sorted(tables, reverse=True):
-        rows = tables[name]
-        place = [c for c in PLACE if c in rows.columns]
-        rows = add_row_ids(rows, place)
-        if name != "books":
-            rows = add_row_ids(rows, place[:-1], "parent_row_id").drop(*VERSION)
+        rows = tables[name] if name == "books" else tables[name].drop(*VERSION)
         store[name] = L.VersionedTable(spark, f"{root}/{name}")
         if store[name].exists():
             rows = store[name].read().join(gone, F.col("book_id") == F.col("gone"), "left_anti").unionByName(rows)

@@ -436,13 +436,21 @@ def reconcile_files(source: DataFrame, loaded: DataFrame) -> DataFrame:
     source = source.withColumnRenamed("source_file", "filename")
     if sorted(source.dtypes) != sorted(target.dtypes):
         raise Q.CheckFailed(f"columns differ: {source.dtypes} in the files, {target.dtypes} in the target")
-    sides = (source.withColumn("in_source", F.lit(1)).withColumn("in_target", F.lit(0))
-             .unionByName(target.withColumn("in_source", F.lit(0)).withColumn("in_target", F.lit(1))))
-    rows = sides.groupBy(*target.columns).agg(F.sum("in_source").alias("s"), F.sum("in_target").alias("t"))
-    return (rows.groupBy(F.col("filename").alias("source_file"))
-            .agg(F.sum("s").alias("source_rows"), F.sum("t").alias("target_rows"),
-                 F.sum(F.greatest(F.col("s") - F.col("t"), F.lit(0))).alias("missing_rows"),
-                 F.sum(F.greatest(F.col("t") - F.col("s"), F.lit(0))).alias("extra_rows"))
+    target = target.select(*source.columns)
+    # Rows are compared one by one only where a day of a file differs.
+    day = F.to_date("tpep_pickup_datetime")
+    path = f"{work_dir(source.sparkSession, 'file-days')}/table"
+    Q.differing_groups(source, target, [F.col("filename"), day], ["source_file", "day"]).write.parquet(path)
+    days = source.sparkSession.read.parquet(path)
+    suspect = days.where("differs").select("source_file", "day")
+    sides = (source.withColumn("n", F.lit(1)).unionByName(target.withColumn("n", F.lit(-1)))
+             .join(suspect, (F.col("filename") == F.col("source_file")) & day.eqNullSafe(F.col("day")), "left_semi"))
+    unmatched = (sides.groupBy(*source.columns).agg(F.sum("n").alias("n")).groupBy(F.col("filename").alias("in_file"))
+                 .agg(F.sum(F.greatest("n", F.lit(0))).alias("missing"), F.sum(F.greatest(-F.col("n"), F.lit(0))).alias("extra")))
+    files = days.groupBy("source_file").agg(F.sum("left_rows").alias("source_rows"), F.sum("right_rows").alias("target_rows"))
+    return (files.join(unmatched, F.col("source_file") == F.col("in_file"), "left")
+            .select("source_file", "source_rows", "target_rows", F.coalesce("missing", F.lit(0)).alias("missing_rows"),
+                    F.coalesce("extra", F.lit(0)).alias("extra_rows"))
             .withColumn("matches", (F.col("missing_rows") == 0) & (F.col("extra_rows") == 0)))
 
 
