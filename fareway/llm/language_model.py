@@ -136,31 +136,42 @@ class ContextTree:
         return chance
 
 
-def gram_scores(grams: DataFrame) -> DataFrame:
+def gram_scores(grams: DataFrame, rows: int = 1 << 18) -> DataFrame:
     """log10 probability of each gram's last byte: (key, value) from counts (key, n).
 
-    The trees below the contexts of one byte are built in parallel.  Their totals,
-    one row per decision, give the weight of the root.
+    Trees below the contexts of two bytes are built in parallel, in bins of about ``rows`` grams.
+    Their totals, at most 65,536 rows, give the weights of the shorter contexts.
     """
-    by_context = grams.withColumn("context", F.shiftright("key", 8 * DEPTH)).groupBy("context")
+    nearest = F.xxhash64(F.shiftright("key", 8 * (DEPTH - 1)))
+    by_context = grams.withColumn("bin", F.pmod(nearest, F.lit(1 + grams.count() // rows))).groupBy("bin")
 
-    def summary(rows: pd.DataFrame) -> pd.DataFrame:
-        ids, zeros, ones, _, whole = ContextTree(rows["key"].to_numpy(), rows["n"].to_numpy(), 1).levels[1]
-        return pd.DataFrame({"node": ids & 255, "zeros": zeros, "ones": ones, "whole": whole})
+    def summary(part: pd.DataFrame) -> pd.DataFrame:
+        ids, zeros, ones, _, whole = ContextTree(part["key"].to_numpy(), part["n"].to_numpy(), 2).levels[2]
+        node, at = np.unique(((ids >> 16) << 8) | (ids & 255), return_inverse=True)
+        return pd.DataFrame({"node": node, **{name: np.bincount(at, values, len(node))
+                                              for name, values in (("zeros", zeros), ("ones", ones), ("whole", whole))}})
 
-    root = (by_context.applyInPandas(summary, "node bigint, zeros double, ones double, whole double")
+    sums = (by_context.applyInPandas(summary, "node bigint, zeros double, ones double, whole double")
             .groupBy("node").agg(F.sum("zeros").alias("zeros"), F.sum("ones").alias("ones"), F.sum("whole").alias("whole"))
-            .toPandas().set_index("node").reindex(range(256), fill_value=0.0))
-    zeros, ones = root["zeros"].to_numpy(), root["ones"].to_numpy()
-    alone = estimate(zeros, ones)
-    stop = np.exp(alone - np.logaddexp(alone, root["whole"].to_numpy()))
-
-    def score(rows: pd.DataFrame) -> pd.DataFrame:
-        keys = rows["key"].to_numpy()
-        below = ContextTree(keys, rows["n"].to_numpy(), 1).chances(keys)
-        nodes, bits = decisions(keys, 0)
-        own = (np.where(bits, ones[nodes], zeros[nodes]) + 0.5) / (zeros[nodes] + ones[nodes] + 1)
-        chance = np.where(np.isnan(below), own, stop[nodes] * own + (1 - stop[nodes]) * below)
+            .toPandas().set_index("node").reindex(range(1 << 16), fill_value=0.0))
+    short = []
+    zeros, ones, below = (sums[c].to_numpy() for c in ("zeros", "ones", "whole"))
+    for _ in range(2):
+        alone = estimate(zeros, ones)
+        both = np.logaddexp(alone, below)
+        short.append((zeros, ones, np.exp(alone - both)))
+        # One byte of context less: the nodes of all nearest bytes are added up.
+        zeros, ones, below = (x.reshape(-1, 256).sum(0) for x in (zeros, ones, both + np.log(0.5)))
+
+    def score(part: pd.DataFrame) -> pd.DataFrame:
+        keys = part["key"].to_numpy()
+        chance = ContextTree(keys, part["n"].to_numpy(), 2).chances(keys)
+        for depth, (zeros, ones, stop) in zip((1, 0), short):
+            nodes, bits = decisions(keys, depth)
+            times = zeros[nodes] + ones[nodes]
+            own = (np.where(bits, ones[nodes], zeros[nodes]) + 0.5) / (times + 1)
+            mixed = np.where(np.isnan(chance), own, stop[nodes] * own + (1 - stop[nodes]) * chance)
+            chance = np.where((times > 0) | (depth == 0), mixed, chance)
         return pd.DataFrame({"key": keys, "value": np.log10(chance).sum(0)})
 
     return by_context.applyInPandas(score, "key bigint, value double")
