@@ -11,6 +11,7 @@ import re
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -101,24 +102,28 @@ class KeyNetwork(NamedTuple):
         return np.maximum.reduceat(scores, np.cumsum([0, *map(len, keys[:-1])])) >= self.threshold
 
 
-def fit_network(windows: list[str], secret: np.ndarray, recall: float = 0.98, channels: int = 24,
-                rounds: int = 30, seed: int = 5) -> KeyNetwork | None:
-    """Train on labelled windows; every fifth is held back to set the threshold.
+def shuffled(n: int, seed: int) -> tuple[np.random.Generator, np.ndarray, np.ndarray]:
+    """A generator, the order that it gives ``n`` examples, and which places in it are held back: every fifth."""
+    draw = np.random.Generator(np.random.PCG64(seed))
+    return draw, draw.permutation(n), np.arange(n) % 5 == 0
+
 
-    The threshold finds at least the share ``recall`` of the held-back secrets; where
-    all other strings score lower, it lies midway between the two.  None if either
-    label has under ten examples.
+def fit_network(windows: list[str], secret: np.ndarray, start: KeyNetwork | None = None, channels: int = 24,
+                rounds: int = 30, rate: float = 0.01, seed: int = 5) -> KeyNetwork | None:
+    """Train on labelled windows, from the weights of ``start`` if given; held-back ones are left out.
+
+    None if either label has under ten examples.
     """
     if min(secret.sum(), (~secret).sum()) < 10:
         return None
-    draw = np.random.Generator(np.random.PCG64(seed))
-    order = draw.permutation(len(windows))
+    draw, order, held = shuffled(len(windows), seed)
     codes, truth = encoded(windows)[order], secret[order].astype(float)
-    held = np.arange(len(codes)) % 5 == 0
     single = np.float32
     net = KeyNetwork(draw.normal(0, 0.3, (96, 8)).astype(single),
                      draw.normal(0, 0.2, (KeyNetwork.SPAN * 8, channels)).astype(single),
                      np.zeros(channels, single), np.zeros(channels + 1, single), 0.0)
+    if start:
+        net = KeyNetwork(*(w.copy() for w in start[:4]), 0.0)
     weights = [net.embed, net.filters, net.bias, net.output]
     means, squares, steps = [np.zeros_like(w) for w in weights], [np.zeros_like(w) for w in weights], 0
     balance = np.where(truth > 0, 0.5 / truth.mean(), 0.5 / (1 - truth.mean()))
@@ -141,32 +146,107 @@ def fit_network(windows: list[str], secret: np.ndarray, recall: float = 0.98, ch
             for w, slope, mean, square in zip(weights, slopes, means, squares):
                 mean += 0.1 * (slope - mean)
                 square += 0.01 * (slope**2 - square)
-                w -= 0.01 * (mean / (1 - 0.9**steps)) / (np.sqrt(square / (1 - 0.99**steps)) + 1e-8)
-    real, other = net.logits(codes[held & (truth > 0)]), net.logits(codes[held & (truth == 0)])
-    if not len(real):
-        return net
-    highest = np.quantile(real, 1 - recall)
-    return net._replace(threshold=float((highest + min(highest, other.max(initial=-np.inf))) / 2 if len(other) else highest))
+                w -= rate * (mean / (1 - 0.9**steps)) / (np.sqrt(square / (1 - 0.99**steps)) + 1e-8)
+    return net
 
 
-def clear_labels(windows: np.ndarray, secret: np.ndarray, recall: float) -> np.ndarray:
+def clear_labels(windows: np.ndarray, secret: np.ndarray) -> np.ndarray:
     """Which examples to learn from: all but unfound keys that a network from the other half takes for secrets."""
     half, keep = np.arange(len(windows)) % 2 == 0, np.ones(len(windows), bool)
     for part in (half, ~half):
-        judge = fit_network(list(windows[~part]), secret[~part], recall, rounds=10)
+        judge = fit_network(list(windows[~part]), secret[~part], rounds=10)
         if judge:
             keep[part] = secret[part] | (judge.logits(encoded(list(windows[part]))) < 0)
     return keep
 
 
+def in_shares(keys: DataFrame, size: int) -> tuple[DataFrame, int]:
+    """Deal keys by hash into shares of about ``size``; returns them and the number of shares, 0 with too few keys.
+
+    Keys of a rare label go into several shares, so that each has an eighth of ``size`` of them, or all.
+    """
+    n = dict(keys.groupBy("secret").count().collect())
+    if min(n.get(True, 0), n.get(False, 0)) < 10:
+        return keys, 0
+    shares = -(-sum(n.values()) // size)
+    copies = {real: min(shares, -(-shares * size // (8 * n[real]))) for real in n}
+    turn = F.explode(F.sequence(F.lit(0), F.when(F.col("secret"), copies[True]).otherwise(copies[False]) - 1))
+    return (keys.select("*", turn.alias("turn"))
+            .select("window", "secret", F.pmod(F.xxhash64("window") + F.col("turn"), F.lit(shares)).alias("share")), shares)
+
+
+def learn_keys(keys: DataFrame, recall: float, size: int, passes: int = 4) -> KeyNetwork | None:
+    """A network trained on all of ``keys`` (window, secret), a share of them in each task.
+
+    The first share gives the weights to start from.  Then, in each pass, every share
+    trains on from the same weights and the results are averaged.  The threshold finds at
+    least the share ``recall`` of all held-back secrets; where all other strings score lower,
+    it lies midway between the two.  None if either label has under ten examples.
+    """
+    dealt, shares = in_shares(keys, size)
+    if not shares:
+        return None
+
+    def examples(share: pa.Table) -> tuple[list[str], np.ndarray]:
+        return share["window"].to_pylist(), np.array(share["secret"].to_pylist(), bool)
+
+    def cleared(share: pa.Table) -> pa.Table:
+        # Each is shown once more without what stands before it, so that a bare key is known by its own form.
+        shown, secret = examples(share.sort_by([("secret", "descending"), ("place", "ascending"), ("window", "ascending")]))
+        shown, bare = np.array(shown, object), np.array([" " * BEFORE + w[BEFORE:] for w in shown], object)
+        clear = clear_labels(bare, secret)
+        windows = [*shown[clear], *bare[clear]]
+        return pa.table({"share": pa.array([share["share"][0].as_py()] * len(windows), pa.int64()), "turn": pa.array(range(len(windows)), pa.int64()),
+                         "window": windows, "secret": np.tile(secret[clear], 2)})
+
+    clear = staged(dealt.withColumn("place", F.xxhash64("window")).groupBy("share")
+                   .applyInArrow(cleared, "share bigint, turn bigint, window string, secret boolean"), "clear-keys")
+
+    def trained(part: DataFrame, start: KeyNetwork | None, **how) -> KeyNetwork | None:
+        def train(share: pa.Table) -> pa.Table:
+            net = fit_network(*examples(share.sort_by("turn")), start, **how)
+            flat = np.concatenate([w.ravel() for w in net[:4]]) if net else np.zeros(0)
+            return pa.table({"place": pa.array(range(len(flat)), pa.int32()), "weight": flat.astype(float)})
+
+        # Decimals add up to the same sum in any order.
+        means = (part.groupBy("share").applyInArrow(train, "place int, weight double")
+                 .groupBy("place").agg(F.avg(F.col("weight").cast("decimal(24,14)")).cast("double").alias("weight")))
+        flat = np.array([r["weight"] for r in means.orderBy("place").collect()], np.float32)
+        if not len(flat):
+            return start
+        channels = (len(flat) - 96 * 8 - 1) // (KeyNetwork.SPAN * 8 + 2)
+        embed, filters, bias, output = np.split(flat, np.cumsum([96 * 8, KeyNetwork.SPAN * 8 * channels, channels]))
+        return KeyNetwork(embed.reshape(96, 8), filters.reshape(-1, channels), bias, output, 0.0)
+
+    network = trained(clear.where("share = 0"), None)
+    for _ in range(passes if shares > 1 else 0):
+        network = trained(clear, network, rounds=1, rate=0.003)
+    if not network:
+        return None
+
+    def held_scores(share: pa.Table) -> pa.Table:
+        windows, secret = examples(share.sort_by("turn"))
+        _, order, held = shuffled(len(windows), 5)
+        kept = order[held]
+        return pa.table({"score": network.logits(encoded([windows[i] for i in kept])).astype(float), "secret": secret[kept]})
+
+    # Scores are rounded, so that their distinct values stay few.
+    scores = clear.groupBy("share").applyInArrow(held_scores, "score double, secret boolean").withColumn("score", F.round("score", 4))
+    real, other = scores.agg(F.percentile(F.when(F.col("secret"), F.col("score")), F.lit(1 - recall)),
+                             F.max(F.when(~F.col("secret"), F.col("score")))).first()
+    if real is None:
+        return network
+    return network._replace(threshold=real if other is None else (real + min(real, other)) / 2)
+
+
 def scan_secrets(documents: DataFrame, document: str = "doc_id", text: str = "text",
-                 examples: int = 4000, recall: float = 0.98) -> DataFrame:
+                 recall: float = 0.98, share: int = 8000) -> DataFrame:
     """Spans of secrets in every whole text.
 
     A first pass finds the possible keys of each text, a second one judges them; only
-    the keys are stored between the two.  The network learns from at most ``examples`` keys that a pattern found and as many
-    that none did, drawn by hash of their surroundings, then judges every key that
-    no pattern covers.  Real secrets among the unfound ones are set aside before training.
+    the keys are stored between the two.  The network learns from all different keys, about ``share`` of
+    them in a task, then judges every key that no pattern covers.  Real secrets among the unfound ones are
+    set aside before training.
 
     Result: document, spans (kind, start, end in characters, end exclusive, by start;
     kind ``learned`` for the network's).  Every row is answered; null and empty texts
@@ -181,14 +261,7 @@ def scan_secrets(documents: DataFrame, document: str = "doc_id", text: str = "te
     texts = documents.select(F.col(text).alias("text"))
     keys = staged(answered(texts, ["text"], possible, "keys array<struct<window: string, secret: boolean>>")
                   .select(F.inline("keys")).distinct(), "secret-keys")
-    drawn = [keys.where(F.col("secret") == real).orderBy(F.xxhash64("window"), "window").limit(examples).collect()
-             for real in (True, False)]
-    known = drawn[0] + drawn[1]
-    # Each is shown once more without what stands before it, so that a bare key is known by its own form.
-    shown, secret = np.array([r["window"] for r in known], object), np.array([r["secret"] for r in known], bool)
-    bare = np.array([" " * BEFORE + w[BEFORE:] for w in shown], object)
-    clear = clear_labels(bare, secret, recall)
-    network = fit_network([*shown[clear], *bare[clear]], np.tile(secret[clear], 2), recall)
+    network = learn_keys(keys, recall, share)
 
     def judge(texts: list) -> dict[str, list]:
         spans = []
