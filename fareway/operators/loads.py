@@ -20,12 +20,14 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from fareway.llm.staging import staged
+
 
 _VERSION_PREFIX = "v"
 
@@ -133,16 +135,23 @@ def load_truncate(df: DataFrame, staging: VersionedTable, schema: T.StructType)
     staging.replace(_align(df, schema))
 
 
-def load_merge_insert(df: DataFrame, target_path: str, key: str) -> None:
+def load_merge_insert(df: DataFrame, target_path: str, key: str, keys: DataFrame | None = None,
+                      packed: Callable[[str], Column] = F.col) -> None:
     """Insert rows whose ``key`` is not yet in the target; never update.
 
-    Rows of one batch sharing a new key all land (no in-batch dedup).  The
-    anti join ships only the target's key column.
+    Rows of one batch sharing a new key all land (no in-batch dedup).  The new
+    keys are found first, from the key columns alone; whole rows are computed and
+    moved only if there are any.  ``keys`` is a frame with the keys of ``df`` that takes
+    less work, repeats allowed; ``packed`` gives keys a shorter form to compare, such
+    as ``F.unhex`` for hexadecimal ones.
     """
     spark = df.sparkSession
-    if path_exists(spark, target_path):
-        seen = spark.read.parquet(target_path).select(key).distinct()
-        df = df.join(seen, key, "left_anti")
+    if path_exists(spark, target_path) and not (target := spark.read.parquet(target_path)).isEmpty():
+        batch, seen = (side.select(packed(key).alias("_new")).distinct() for side in (df if keys is None else keys, target))
+        new = staged(batch.join(seen, "_new", "left_anti"), "new-keys")
+        if new.isEmpty():
+            return
+        df = df.join(new, packed(key).eqNullSafe(F.col("_new")), "left_semi")
     df.write.mode("append").parquet(target_path)
 
 

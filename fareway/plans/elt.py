@@ -10,7 +10,7 @@ from __future__ import annotations
 import datetime as dt
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -399,11 +399,15 @@ def _backfill_batch(spark: SparkSession, y: DataFrame, target_path: str, staging
     staging = L.VersionedTable(spark, f"{staging_root}/yellow_staging")
     L.load_truncate(staged, staging, staged.schema)
     batch = staging.read()
-    first = batch.groupBy("unique_row_id").agg(F.min(F.struct("file_month", "filename")).alias("_first"))
-    earliest = (batch.join(first, "unique_row_id")
-                .filter(F.col("filename") == F.col("_first.filename"))
-                .select(*MERGE_TARGET_COLUMNS))
-    L.load_merge_insert(earliest, target_path, "unique_row_id")
+    # Files are numbered in month order, and ids travel in binary form: both keep the shuffles small.
+    files = batch.select("file_month", F.col("filename").alias("_file")).distinct().select(
+        "_file", F.row_number().over(Window.orderBy("file_month", "_file")).alias("_order"))
+    numbered = (batch.join(F.broadcast(files), F.col("filename").eqNullSafe(F.col("_file")))
+                .select(F.unhex("unique_row_id").alias("_id"), "_order", *MERGE_TARGET_COLUMNS[1:]))
+    first = numbered.groupBy("_id").agg(F.min("_order").alias("_first"))
+    earliest = (numbered.join(first, "_id").filter((F.col("_order") == F.col("_first")) & F.col("filename").isNotNull())
+                .select(F.lower(F.hex("_id")).alias("unique_row_id"), *MERGE_TARGET_COLUMNS[1:]))
+    L.load_merge_insert(earliest, target_path, "unique_row_id", batch, F.unhex)
 
 
 def idempotent_monthly_trip_load(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:

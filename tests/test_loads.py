@@ -141,3 +141,14 @@ def test_a_failed_afternoon_keeps_the_morning(spark, scratch, monkeypatch):
     assert _rows(table.read()) == [(d(2022, 1, 5, 9), 1), (d(2022, 1, 5, 15), 2)]
     L.load_time_interval_by_day(day.where("v = 2"), table, "ts", "2022-01-06 00:00:00", "2022-01-07 00:00:00")
     assert _rows(table.read()) == [(d(2022, 1, 5, 9), 1), (d(2022, 1, 5, 15), 2)]
+
+
+def test_insert_without_new_keys_leaves_the_target_untouched(spark, scratch):
+    batch = spark.createDataFrame([("0a", 1), ("0a", 2), ("0b", 3)], "k string, v int")
+    files = lambda: sorted(r[0] for r in spark.read.format("binaryFile").load(f"{scratch}/t/*.parquet").select("path").collect())
+    L.load_merge_insert(batch, f"{scratch}/t", "k", packed=F.unhex)
+    before = files()
+    L.load_merge_insert(batch, f"{scratch}/t", "k", packed=F.unhex)
+    assert files() == before
+    L.load_merge_insert(batch.union(spark.createDataFrame([("0c", 4), ("0c", 4)], batch.schema)), f"{scratch}/t", "k", packed=F.unhex)
+    assert sorted(map(tuple, spark.read.parquet(f"{scratch}/t").collect())) == [("0a", 1), ("0a", 2), ("0b", 3), ("0c", 4), ("0c", 4)]
