@@ -83,14 +83,16 @@ FACT_COLUMNS = ["trip_id", "service_type", "vendor_id", "pickup_datetime", "drop
                 "ehail_fee"]
 
 
-def fact_trips(green: DataFrame, yellow: DataFrame, zones: DataFrame, payments: DataFrame) -> DataFrame:
+def fact_trips(green: DataFrame, yellow: DataFrame, zones: DataFrame, payments: DataFrame,
+               copies: bool = False) -> DataFrame:
     """One row per distinct trip across both services with a stable ``trip_id``.
 
     Yellow rows get the street-hail trip type and no e-hail fee; trips without a
     vendor are dropped; rows equal in every column except their file are one
     trip (``dropDuplicates`` combines copies inside each task before the
     shuffle).  Trips with a pickup or dropoff zone missing from the lookup, or
-    in the 'Unknown' borough, are removed.
+    in the 'Unknown' borough, are removed.  With ``copies`` every copy of a trip
+    stays, under the same id: enough to list the ids without a shuffle of whole rows.
     """
     trips = R.union_with_defaults(
         {"Green": _shared_names(green, "lpep"), "Yellow": _shared_names(yellow, "tpep")},
@@ -101,7 +103,7 @@ def fact_trips(green: DataFrame, yellow: DataFrame, zones: DataFrame, payments:
     doubles = [f.name for f in trips.schema.fields if f.dataType.typeName() == "double"]
     trips = trips.withColumns({c: F.when(F.col(c) == 0, F.lit(0.0)).otherwise(F.col(c)) for c in doubles})
     identity = [c for c in trips.columns if c != "source_file"]
-    trips = trips.dropDuplicates(identity).withColumn("trip_id", S.surrogate_key(*identity))
+    trips = (trips if copies else trips.dropDuplicates(identity)).withColumn("trip_id", S.surrogate_key(*identity))
     known = zones.filter(F.col("Borough") != "Unknown").select("LocationID", "Borough", "Zone")
     j = R.join_role_playing(trips, known, "LocationID",
                             {"PULocationID": "pickup_", "DOLocationID": "dropoff_"}, "inner")
@@ -124,11 +126,11 @@ def fact_trips_model(spark: SparkSession, data_dir: str, root: str | None = None
     base = root or work_dir(spark, "fact_trips_model")
     path = f"{base}/fct_trips"
     for _ in range(2):
-        batch = fact_trips(read_table(spark, data_dir, GREEN), read_table(spark, data_dir, YELLOW),
-                           read_table(spark, data_dir, ZONES), read_table(spark, data_dir, PAYMENTS))
-        L.load_merge_insert(batch, path, "trip_id")
+        tables = [read_table(spark, data_dir, name) for name in (GREEN, YELLOW, ZONES, PAYMENTS)]
+        L.load_merge_insert(fact_trips(*tables), path, "trip_id", fact_trips(*tables, copies=True), F.unhex)
     fact = spark.read.parquet(path).select(*FACT_COLUMNS)
-    Q.require_passed(Q.check_suite(fact, [Q.not_null("trip_id"), Q.unique("trip_id")]), "fct_trips")
+    ids = fact.select(F.unhex("trip_id").alias("trip_id"))
+    Q.require_passed(Q.check_suite(ids, [Q.not_null("trip_id"), Q.unique("trip_id")]), "fct_trips")
     return fact
 
 
