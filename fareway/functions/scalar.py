@@ -30,19 +30,15 @@ def concat_strict(*cols: ColumnOrName) -> Column:
     return F.concat(*[_col(c) for c in cols])
 
 
+# A number pattern with as many places as any double has.
+_ALL_PLACES = "0." + "#" * 340
+
+
 def _plain_decimal(c: Column) -> Column:
     """Every digit of a floating-point number's shortest text, without an exponent."""
     text = c.cast("string")
-    sign = F.when(text.startswith("-"), F.lit("-")).otherwise(F.lit(""))
-    digits = F.rtrim(F.replace(F.regexp_extract(text, r"^-?([0-9.]+)E", 1), F.lit("."), F.lit("")), F.lit("0"))
-    power = F.regexp_extract(text, r"E(-?[0-9]+)$", 1).try_cast("int")
-    whole = power + 1
-    expanded = (F.when(power < 0, F.concat(F.lit("0."), F.repeat(F.lit("0"), -power - 1), digits))
-                .when(F.length(digits) <= whole, F.rpad(digits, whole, F.lit("0")))
-                .otherwise(F.concat(F.substring(digits, F.lit(1), whole), F.lit("."),
-                                    F.substring(digits, whole + 1, F.length(digits)))))
-    # Few numbers have an exponent; only those are taken apart.
-    return (F.when(c == 0, F.lit("0")).when(F.contains(text, F.lit("E")), F.coalesce(F.concat(sign, expanded), text))
+    return (F.when(c == 0, F.lit("0"))
+            .when(F.contains(text, F.lit("E")), F.call_function("format_number", c, F.lit(_ALL_PLACES)))
             .otherwise(F.rtrim(F.rtrim(text, F.lit("0")), F.lit("."))))
 
 

@@ -135,24 +135,28 @@ def load_truncate(df: DataFrame, staging: VersionedTable, schema: T.StructType)
     staging.replace(_align(df, schema))
 
 
-def load_merge_insert(df: DataFrame, target_path: str, key: str, keys: DataFrame | None = None,
+def load_merge_insert(df: DataFrame | Callable[[], DataFrame], target_path: str, key: str, keys: DataFrame | None = None,
                       packed: Callable[[str], Column] = F.col) -> None:
     """Insert rows whose ``key`` is not yet in the target; never update.
 
     Rows of one batch sharing a new key all land (no in-batch dedup).  The new
     keys are found first, from the key columns alone; whole rows are computed and
     moved only if there are any.  ``keys`` is a frame with the keys of ``df`` that takes
-    less work, repeats allowed; ``packed`` gives keys a shorter form to compare, such
-    as ``F.unhex`` for hexadecimal ones.
+    less work, repeats allowed; with it, ``df`` may be a function that gives the frame and is
+    called only then.  ``packed`` gives keys a shorter form to compare, such as
+    ``F.unhex`` for hexadecimal ones.
     """
-    spark = df.sparkSession
+    keys = df if keys is None else keys
+    spark, new = keys.sparkSession, None
     if path_exists(spark, target_path) and not (target := spark.read.parquet(target_path)).isEmpty():
-        batch, seen = (side.select(packed(key).alias("_new")).distinct() for side in (df if keys is None else keys, target))
+        batch, seen = (side.select(packed(key).alias("_new")).distinct() for side in (keys, target))
         new = staged(batch.join(seen, "_new", "left_anti"), "new-keys")
         if new.isEmpty():
             return
-        df = df.join(new, packed(key).eqNullSafe(F.col("_new")), "left_semi")
-    df.write.mode("append").parquet(target_path)
+    rows = df() if callable(df) else df
+    if new is not None:
+        rows = rows.join(new, packed(key).eqNullSafe(F.col("_new")), "left_semi")
+    rows.write.mode("append").parquet(target_path)
 
 
 def load_incremental(df: DataFrame, path: str, cursor: str, full_refresh: bool = False) -> None:

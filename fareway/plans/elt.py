@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 
 from fareway import schemas
 from fareway.functions import scalar as S
+from fareway.llm.staging import staged
 from fareway.operators import loads as L
 from fareway.operators import quality as Q
 from fareway.operators import relational as R
@@ -392,22 +393,32 @@ def file_month_key(name: str) -> str:
 
 
 def _backfill_batch(spark: SparkSession, y: DataFrame, target_path: str, staging_root: str) -> None:
-    staged = y.select(S.row_hash(YELLOW_HASH_COLUMNS).alias("unique_row_id"),
-                      F.col("source_file").alias("filename"),
-                      S.file_month_start("source_file").alias("file_month"),
+    loaded = y.select(S.row_hash(YELLOW_HASH_COLUMNS).alias("unique_row_id"), F.col("source_file").alias("filename"),
                       *MERGE_TARGET_COLUMNS[2:])
     staging = L.VersionedTable(spark, f"{staging_root}/yellow_staging")
-    L.load_truncate(staged, staging, staged.schema)
+    L.load_truncate(loaded, staging, loaded.schema)
     batch = staging.read()
+    L.load_merge_insert(lambda: earliest_copies(batch), target_path, "unique_row_id", batch, F.unhex)
+
+
+def earliest_copies(batch: DataFrame, most_sent: int = 2_000_000) -> DataFrame:
+    """For every row id, its rows in the earliest monthly file that has it.
+
+    Most ids are in one file only.  The others are found from the ids alone; up to ``most_sent`` of
+    them are sent to every task, so that whole rows stay where they are.
+    """
     # Files are numbered in month order, and ids travel in binary form: both keep the shuffles small.
-    files = batch.select("file_month", F.col("filename").alias("_file")).distinct().select(
-        "_file", F.row_number().over(Window.orderBy("file_month", "_file")).alias("_order"))
+    files = batch.select(F.col("filename").alias("_file")).distinct().select(
+        "_file", F.row_number().over(Window.orderBy(S.file_month_start("_file"), "_file")).alias("_order"))
     numbered = (batch.join(F.broadcast(files), F.col("filename").eqNullSafe(F.col("_file")))
                 .select(F.unhex("unique_row_id").alias("_id"), "_order", *MERGE_TARGET_COLUMNS[1:]))
-    first = numbered.groupBy("_id").agg(F.min("_order").alias("_first"))
-    earliest = (numbered.join(first, "_id").filter((F.col("_order") == F.col("_first")) & F.col("filename").isNotNull())
-                .select(F.lower(F.hex("_id")).alias("unique_row_id"), *MERGE_TARGET_COLUMNS[1:]))
-    L.load_merge_insert(earliest, target_path, "unique_row_id", batch, F.unhex)
+    shared = staged(numbered.groupBy("_id").agg(F.min("_order").alias("_first"), F.max("_order").alias("_last"))
+                    .where("_first < _last").drop("_last"), "shared-ids")
+    if shared.count() <= most_sent:
+        shared = F.broadcast(shared)
+    return (numbered.join(shared, "_id", "left")
+            .where((F.col("_order") == F.coalesce("_first", "_order")) & F.col("filename").isNotNull())
+            .select(F.lower(F.hex("_id")).alias("unique_row_id"), *MERGE_TARGET_COLUMNS[1:]))
 
 
 def idempotent_monthly_trip_load(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:

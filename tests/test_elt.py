@@ -58,3 +58,23 @@ def test_reconciliation_explains_every_row_of_every_file(spark, sf001):
     assert {r.source_file: r.source_rows for r in got} == {r[0]: r[1] for r in source.groupBy("source_file").count().collect()}
     assert all(r.extra_rows == 0 and r.source_rows - r.missing_rows == r.target_rows for r in got)
     assert any(r.missing_rows for r in got) and all(r.matches == (r.missing_rows == 0) for r in got)
+
+
+def test_rows_of_an_id_come_from_its_earliest_file_and_are_not_moved(spark, capsys):
+    # Made-up ids and files; "a" is in three files, twice in the earliest, and "b" also in a nameless one.
+    files = {"a": ["t_2022-03", "t_2022-01", "t_2022-01", "t_2022-02"], "b": ["t_2022-02", None], "c": ["t_2022-02", "t_2022-02"]}
+    rows = [(i.encode().hex(), f, n) for i, names in files.items() for n, f in enumerate(names)]
+    batch = spark.createDataFrame(rows, "unique_row_id string, filename string, VendorID int").select(
+        *[F.col(f.name) if f.name in ("unique_row_id", "filename", "VendorID") else F.lit(None).cast(f.dataType).alias(f.name)
+          for f in elt.MERGE_TARGET_SCHEMA])
+    want = [("61", "t_2022-01", 1), ("61", "t_2022-01", 2), ("63", "t_2022-02", 0), ("63", "t_2022-02", 1)]
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        for most_sent, moved in ((10, False), (0, True)):
+            got = elt.earliest_copies(batch, most_sent)
+            assert sorted((r.unique_row_id, r.filename, r.VendorID) for r in got.collect()) == want
+            capsys.readouterr()
+            got.explain()
+            assert ("Exchange hashpartitioning(_id" in capsys.readouterr().out) == moved
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
